@@ -7,6 +7,7 @@ Factors are returned keyed by the original ids.
 
 from __future__ import annotations
 
+import math
 import time
 from dataclasses import dataclass
 
@@ -15,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee.functions.columns import pair_hash
-from marquee.operators.numbering import numbered
+from marquee.operators.numbering import dense_ids
 
 
 @dataclass(frozen=True)
@@ -34,21 +35,15 @@ def dense_index(ids: DataFrame, id_col: str, existing: DataFrame | None = None)
     """(id, idx) for the distinct ids of ``ids`` that ``existing`` lacks.
 
     New ids get the next unused indices after those in ``existing`` (id, idx),
-    in ascending id order, so extending an index never renumbers an old id.
+    so extending an index never renumbers an old id and no two ids share one.
     """
     distinct = ids.select(F.col(id_col).alias("id")).filter(F.col("id").isNotNull()).distinct()
-    start = F.lit(0)
+    start = 0
     if existing is not None:
         distinct = distinct.join(existing.select("id"), "id", "left_anti")
-        start = None
-    fresh = numbered(distinct, "id", "_pos")
-    if start is None:
-        top = existing.agg(F.coalesce(F.max("idx") + 1, F.lit(0)).alias("_start"))
-        fresh = fresh.crossJoin(F.broadcast(top))
-        idx = F.col("_start") + F.col("_pos") - 1
-    else:
-        idx = F.col("_pos") - 1
-    return fresh.select("id", idx.cast("int").alias("idx"))
+        top = existing.agg(F.max("idx")).collect()[0][0]
+        start = 0 if top is None else top + 1
+    return dense_ids(distinct, "id", "idx", start).select("id", F.col("idx").cast("int").alias("idx"))
 
 
 def dot(a: Column, b: Column) -> Column:
@@ -57,23 +52,36 @@ def dot(a: Column, b: Column) -> Column:
     return F.aggregate(prods, F.lit(0.0), lambda acc, x: acc + x)
 
 
-def fit_als(train: DataFrame, params: AlsParams = AlsParams()) -> tuple[ALSModel, DataFrame, DataFrame, float]:
+# Ratings per ALS block: the block count grows with the input, up to the cluster's parallelism.
+ROWS_PER_BLOCK = 20_000
+
+
+def als_blocks(spark, rows: int) -> int:
+    return max(1, min(spark.sparkContext.defaultParallelism, math.ceil(rows / ROWS_PER_BLOCK)))
+
+
+def fit_als(train: DataFrame, params: AlsParams = AlsParams(), blocks: int | None = None) -> tuple[ALSModel, DataFrame, DataFrame, float]:
     """Fit ALS on (user_id, movie_id, rating) rows.
 
     Returns the MLlib model, user factors (user_id, features), movie factors
     (movie_id, features) and the fit time in seconds. The dense indices used
-    for training are built from the train rows themselves.
+    for training are built from the train rows themselves. ``blocks`` sets
+    MLlib's user and item block counts; by default it follows the input size.
     """
     rows = train.select("user_id", "movie_id", F.col("rating").cast("float").alias("rating"))
+    if blocks is None:
+        blocks = als_blocks(train.sparkSession, rows.count())
     users = dense_index(rows, "user_id").withColumnRenamed("id", "user_id").withColumnRenamed("idx", "u")
     movies = dense_index(rows, "movie_id").withColumnRenamed("id", "movie_id").withColumnRenamed("idx", "m")
-    indexed = rows.join(users, "user_id").join(movies, "movie_id").select("u", "m", "rating")
+    # ALS scans its input more than once; keep the indexed rows instead of re-joining
+    indexed = rows.join(users, "user_id").join(movies, "movie_id").select("u", "m", "rating").persist()
     als = ALS(rank=params.rank, maxIter=params.max_iter, regParam=params.reg_param, seed=params.seed,
               implicitPrefs=params.implicit, userCol="u", itemCol="m", ratingCol="rating",
-              coldStartStrategy="drop", nonnegative=False)
+              coldStartStrategy="drop", nonnegative=False, numUserBlocks=blocks, numItemBlocks=blocks)
     started = time.perf_counter()
     model = als.fit(indexed)
     seconds = time.perf_counter() - started
+    indexed.unpersist()
     uf = model.userFactors.join(users, F.col("id") == F.col("u")).select("user_id", "features")
     mf = model.itemFactors.join(movies, F.col("id") == F.col("m")).select("movie_id", "features")
     return model, uf, mf, seconds

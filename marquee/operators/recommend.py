@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from marquee.functions.columns import display_score, short_title, star_count, stars
-from marquee.operators.numbering import numbered
 from marquee.operators.scoring import blocked_top_k
 from marquee.operators.topk import top_n, top_per_group
 
@@ -80,8 +79,9 @@ def rated_pairs_in_lists(lists: DataFrame, train_pairs: DataFrame) -> DataFrame:
 
 def sample_users(profiles: DataFrame, positions=SAMPLE_USER_POSITIONS) -> DataFrame:
     """The users at the given 1-based positions in user_id order."""
-    ids = profiles.select("user_id").distinct()
-    return numbered(ids, "user_id", "_pos").filter(F.col("_pos").isin(*positions)).select("user_id")
+    first = profiles.select("user_id").distinct().orderBy("user_id").limit(max(positions))
+    ranked = first.withColumn("_pos", F.row_number().over(Window.orderBy("user_id")))
+    return ranked.filter(F.col("_pos").isin(*positions)).select("user_id")
 
 
 def sample_recommendations(lists: DataFrame, profiles: DataFrame, positions=SAMPLE_USER_POSITIONS) -> DataFrame:
