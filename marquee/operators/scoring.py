@@ -21,15 +21,21 @@ large the inputs grow.
 from __future__ import annotations
 
 import math
+import sys
 
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marquee.operators.topk import top_per_group
 
+# The Arrow kernel runs in executor Python workers, which need not have this
+# package installed: ship this module's code with the task instead of a reference.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 QUERY_BLOCK_ROWS = 1024
 CANDIDATE_BLOCK_ROWS = 4096
 
