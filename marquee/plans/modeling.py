@@ -130,7 +130,8 @@ def trained_factors(spark: SparkSession, data_dir: str, params: AlsParams = DEFA
     later calls load the stored factors.
     """
     ratings = table_path(data_dir, "movie_ratings")
-    folder = job_folder(spark, "als_model", ratings, input_fingerprint(spark, ratings), params.key())
+    layout = f"b{m.ROWS_PER_BLOCK}_p{spark.sparkContext.defaultParallelism}"
+    folder = job_folder(spark, "als_model", ratings, input_fingerprint(spark, ratings), params.key(), layout)
     location = registry.latest(spark, folder)
     if location is None:
         train = fixed_train(spark, common.hash_split(spark, data_dir))
