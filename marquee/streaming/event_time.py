@@ -104,3 +104,12 @@ def stream_watermarked_hourly_counts(spark: SparkSession, data_dir: str) -> Data
          .trigger(availableNow=True).start())
     q.awaitTermination()
     return spark.read.parquet(f"{folder}/windows")
+
+
+STREAM_DAILY_VOLUME_SQL = """
+SELECT CAST(ts AS DATE) AS day, count(*) AS ratings, avg(rating) AS avg_rating
+FROM (SELECT DISTINCT user_id, movie_id, rating, ts, loaded_at FROM movie_ratings
+      WHERE rating IN (1, 2, 3, 4, 5) AND NOT isnan(rating)) t
+WHERE ts IS NOT NULL AND loaded_at - ts <= INTERVAL 7 DAY
+GROUP BY 1
+"""

@@ -60,3 +60,13 @@ def stream_serve_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     lists = stored_lists(spark, data_dir).checkpoint(eager=True)
     sink = serve_stream(spark, read_stream(spark, data_dir, "lookups"), lists, job_folder(spark, "serve_stream", data_dir))
     return sink.result()
+
+
+def _reference_sql():
+    from marquee.plans import serving
+
+    return serving.SERVE_RECOMMENDATIONS_SQL
+
+
+# After the whole request log has streamed in, the answers equal the batch answers.
+STREAM_SERVE_REQUESTS_SQL = _reference_sql()
