@@ -53,7 +53,7 @@ def item_catalog(catalog: DataFrame, genre_names: DataFrame) -> DataFrame:
 def title_options(catalog: DataFrame) -> DataFrame:
     """Distinct non-null titles, compared exactly, numbered in code-point order."""
     titles = catalog.filter(F.col("title").isNotNull()).select("title").distinct()
-    return numbered(titles, "title", "position")
+    return numbered(titles, "title", "position").select("position", "title")
 
 
 def duplicate_titles(catalog: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from marquee.functions.columns import pair_hash
 from marquee.operators.numbering import dense_ids
+from marquee.sources.workspace import materialize
 
 
 @dataclass(frozen=True)
@@ -60,33 +61,57 @@ def als_blocks(spark, rows: int) -> int:
     return max(1, min(spark.sparkContext.defaultParallelism, math.ceil(rows / ROWS_PER_BLOCK)))
 
 
-def fit_als(train: DataFrame, params: AlsParams = AlsParams(), blocks: int | None = None) -> tuple[ALSModel, DataFrame, DataFrame, float]:
-    """Fit ALS on (user_id, movie_id, rating) rows.
+@dataclass(frozen=True)
+class AlsInput:
+    """Train rows with dense indices, ready for MLlib, and the index tables."""
 
-    Returns the MLlib model, user factors (user_id, features), movie factors
-    (movie_id, features) and the fit time in seconds. The dense indices used
-    for training are built from the train rows themselves. ``blocks`` sets
-    MLlib's user and item block counts; by default it follows the input size.
+    indexed: DataFrame  # u, m, rating
+    users: DataFrame  # user_id, u
+    movies: DataFrame  # movie_id, m
+    rows: int
+
+
+def prepare_als_input(train: DataFrame) -> AlsInput:
+    """Index (user_id, movie_id, rating) rows densely and write them once.
+
+    Refits (iteration counts, parameter grids) reuse one prepared input, so
+    indices and rows are computed once and every fit sees the same rows.
     """
     rows = train.select("user_id", "movie_id", F.col("rating").cast("float").alias("rating"))
+    users = materialize(dense_index(rows, "user_id").withColumnRenamed("id", "user_id").withColumnRenamed("idx", "u"))
+    movies = materialize(dense_index(rows, "movie_id").withColumnRenamed("id", "movie_id").withColumnRenamed("idx", "m"))
+    indexed = materialize(rows.join(users, "user_id").join(movies, "movie_id").select("u", "m", "rating"))
+    return AlsInput(indexed, users, movies, indexed.count())
+
+
+def fit_prepared(prepared: AlsInput, params: AlsParams = AlsParams(), blocks: int | None = None
+                 ) -> tuple[ALSModel, DataFrame, DataFrame, float]:
+    """Fit ALS on a prepared input; factors come back keyed by the original ids."""
     if blocks is None:
-        blocks = als_blocks(train.sparkSession, rows.count())
-    users = dense_index(rows, "user_id").withColumnRenamed("id", "user_id").withColumnRenamed("idx", "u")
-    movies = dense_index(rows, "movie_id").withColumnRenamed("id", "movie_id").withColumnRenamed("idx", "m")
-    # ALS scans its input more than once; keep the indexed rows instead of re-joining
-    indexed = rows.join(users, "user_id").join(movies, "movie_id").select("u", "m", "rating").persist()
+        blocks = als_blocks(prepared.indexed.sparkSession, prepared.rows)
     als = ALS(rank=params.rank, maxIter=params.max_iter, regParam=params.reg_param, seed=params.seed,
               implicitPrefs=params.implicit, userCol="u", itemCol="m", ratingCol="rating",
               coldStartStrategy="drop", nonnegative=False, numUserBlocks=blocks, numItemBlocks=blocks)
     started = time.perf_counter()
-    model = als.fit(indexed)
+    model = als.fit(prepared.indexed)
     seconds = time.perf_counter() - started
-    indexed.unpersist()
-    uf = model.userFactors.join(users, F.col("id") == F.col("u")).select("user_id", "features")
-    mf = model.itemFactors.join(movies, F.col("id") == F.col("m")).select("movie_id", "features")
+    uf = model.userFactors.join(prepared.users, F.col("id") == F.col("u")).select("user_id", "features")
+    mf = model.itemFactors.join(prepared.movies, F.col("id") == F.col("m")).select("movie_id", "features")
     return model, uf, mf, seconds
 
 
+def fit_als(train: DataFrame, params: AlsParams = AlsParams(), blocks: int | None = None
+            ) -> tuple[ALSModel, DataFrame, DataFrame, float]:
+    """Fit ALS on (user_id, movie_id, rating) rows.
+
+    Returns the MLlib model, user factors (user_id, features), movie factors
+    (movie_id, features) and the fit time in seconds (the fit alone, on
+    prepared input). ``blocks`` sets MLlib's user and item block counts; by
+    default it follows the input size.
+    """
+    return fit_prepared(prepare_als_input(train), params, blocks)
+
+
 def factor_table(user_factors: DataFrame, movie_factors: DataFrame) -> DataFrame:
     """Both factor sets as one table: side ('user' or 'movie'), id, features."""
     return (user_factors.select(F.lit("user").alias("side"), F.col("user_id").alias("id"), "features")

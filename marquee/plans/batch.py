@@ -16,9 +16,9 @@ from marquee.operators import stats
 from marquee.operators.model import AlsParams
 from marquee.plans import common
 from marquee.plans.recommending import top_n_lists
-from marquee.sources.results import publish
+from marquee.sources.results import MissingResultsError, publish, read_results
 from marquee.sources.tables import read_table
-from marquee.sources.workspace import checkpoint_root, job_folder
+from marquee.sources.workspace import materialize, checkpoint_root, job_folder
 
 RESULT_TABLES = ("all_recommendations", "sample_recommendations", "top_movies", "genre_stats",
                  "rating_distribution", "user_stats", "movies", "users", "model_metrics")
@@ -54,14 +54,14 @@ def run_pipeline(spark: SparkSession, data_dir: str, results_folder: str, params
     from marquee.operators import catalog as cat
     from marquee.operators import cleaning
 
-    clean = cleaning.clean_ratings(feed).checkpoint(eager=True)
-    items = cat.item_catalog(catalog, genre_names).checkpoint(eager=True)
-    profiles = cleaning.current_profiles(viewers).checkpoint(eager=True)
+    clean = materialize(cleaning.clean_ratings(feed))
+    items = materialize(cat.item_catalog(catalog, genre_names))
+    profiles = materialize(cleaning.current_profiles(viewers))
 
-    split = splits.random_split(clean, params.seed, train_fraction).checkpoint(eager=True)
+    split = materialize(splits.random_split(clean, params.seed, train_fraction))
     train = split.filter("is_train").select("user_id", "movie_id", "rating")
     model, uf, mf, seconds = m.fit_als(train, params)
-    uf, mf = uf.checkpoint(eager=True), mf.checkpoint(eager=True)
+    uf, mf = materialize(uf), materialize(mf)
     metrics = m.error_metrics(m.predict(splits.scorable_test(split), uf, mf))
 
     counts = (stats.one_row_counts(num_ratings=clean, num_users=profiles, num_movies=items)
@@ -69,7 +69,7 @@ def run_pipeline(spark: SparkSession, data_dir: str, results_folder: str, params
                                    F.count(F.when(~F.col("is_train"), 1)).alias("test_ratings"))))
     record = run_record(metrics, counts, params, seconds)
 
-    lists = rec.recommend_top_n(uf, mf, items, list_length, params.rank).checkpoint(eager=True)
+    lists = materialize(rec.recommend_top_n(uf, mf, items, list_length, params.rank))
     item_stats = stats.item_stats(clean)
     tables = {
         "all_recommendations": lists,
@@ -89,7 +89,16 @@ def run_pipeline(spark: SparkSession, data_dir: str, results_folder: str, params
 def batch_recommender_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The batch run over ``data_dir``; results go to a folder under the shared checkpoint folder."""
     record = run_pipeline(spark, data_dir, job_folder(spark, "batch_results", data_dir))
-    return record.checkpoint(eager=True)
+    return materialize(record)
+
+
+def latest_run_record(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The run record of the newest batch run of ``data_dir``, running the batch if there is none."""
+    folder = job_folder(spark, "batch_results", data_dir)
+    try:
+        return read_results(spark, folder, required=["model_metrics"])["model_metrics"]
+    except MissingResultsError:
+        return run_pipeline(spark, data_dir, folder)
 
 
 def publish_result_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,7 +111,7 @@ def publish_result_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     clean = common.clean_ratings(spark, data_dir)
     profiles = common.profiles(spark, data_dir)
     lists = top_n_lists(spark, data_dir)
-    record = run_pipeline(spark, data_dir, job_folder(spark, "batch_results", data_dir))
+    record = latest_run_record(spark, data_dir)
     item_stats = stats.item_stats(clean)
     tables = {
         "all_recommendations": lists,

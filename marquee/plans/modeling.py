@@ -21,7 +21,7 @@ from marquee.plans import common
 from marquee.plans.common import CLEAN_RATINGS_CTE, HASH_SPLIT_CTE, with_views
 from marquee.sources import registry
 from marquee.sources.tables import table_path
-from marquee.sources.workspace import checkpoint_root, input_fingerprint, job_folder
+from marquee.sources.workspace import materialize, checkpoint_root, input_fingerprint, job_folder
 
 DEFAULT_PARAMS = AlsParams()
 SPLIT_VIEWS = with_views(CLEAN_RATINGS_CTE, HASH_SPLIT_CTE)
@@ -120,7 +120,7 @@ def fixed_train(spark: SparkSession, split: DataFrame) -> DataFrame:
     the same order and executor loss never re-derives them.
     """
     checkpoint_root(spark)
-    return split.filter("is_train").select("user_id", "movie_id", "rating").checkpoint(eager=True)
+    return materialize(split.filter("is_train").select("user_id", "movie_id", "rating"))
 
 
 def trained_factors(spark: SparkSession, data_dir: str, params: AlsParams = DEFAULT_PARAMS) -> tuple[DataFrame, DataFrame]:
@@ -168,22 +168,23 @@ def convergence_curve(spark: SparkSession, data_dir: str, max_iterations: int =
     """Measured train and test RMSE after each iteration count 1..max_iterations.
 
     MLlib exposes no per-iteration state, so each count is a refit with the
-    same seed on the same fixed train rows.
+    same seed on one prepared, written copy of the train rows.
     """
     split = common.hash_split(spark, data_dir)
     train = fixed_train(spark, split)
-    test = splits.scorable_test(split)
+    prepared = m.prepare_als_input(train)
+    test = materialize(splits.scorable_test(split))
     rows = []
     for k in range(1, max_iterations + 1):
-        _, uf, mf, _ = m.fit_als(train, replace(DEFAULT_PARAMS, max_iter=k))
-        uf, mf = uf.checkpoint(eager=True), mf.checkpoint(eager=True)
+        _, uf, mf, _ = m.fit_prepared(prepared, replace(DEFAULT_PARAMS, max_iter=k))
+        uf, mf = materialize(uf), materialize(mf)
         tr = m.error_metrics(m.predict(train, uf, mf)).select(F.col("rmse").alias("train_rmse"))
         te = m.error_metrics(m.predict(test, uf, mf)).select(F.col("rmse").alias("test_rmse"))
         rows.append(tr.crossJoin(te).select(F.lit(k).alias("iterations"), "train_rmse", "test_rmse"))
     out = rows[0]
     for r in rows[1:]:
         out = out.unionByName(r)
-    return out
+    return materialize(out)
 
 
 # The grid of the validation search: ranks and regularisation values.
@@ -199,19 +200,20 @@ def tune_als(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     split = common.hash_split(spark, data_dir).filter("is_train")
     inner = split.withColumn("is_train", pair_hash(43, F.col("user_id"), F.col("movie_id")) % 100 >= 20)
-    fit_rows = fixed_train(spark, inner)
-    val = splits.scorable_test(inner)
+    prepared = m.prepare_als_input(fixed_train(spark, inner))
+    val = materialize(splits.scorable_test(inner))
     results = []
     for rank in TUNE_RANKS:
         for reg in TUNE_REGS:
-            _, uf, mf, _ = m.fit_als(fit_rows, replace(DEFAULT_PARAMS, rank=rank, reg_param=reg))
-            uf, mf = uf.checkpoint(eager=True), mf.checkpoint(eager=True)
+            _, uf, mf, _ = m.fit_prepared(prepared, replace(DEFAULT_PARAMS, rank=rank, reg_param=reg))
+            uf, mf = materialize(uf), materialize(mf)
             met = m.error_metrics(m.predict(val, uf, mf))
             results.append(met.select(F.lit(rank).alias("rank"), F.lit(float(reg)).alias("reg_param"),
                                       F.col("rmse").alias("val_rmse"), F.col("rows").alias("val_rows")))
     grid = results[0]
     for r in results[1:]:
         grid = grid.unionByName(r)
+    grid = materialize(grid)
     best = grid.orderBy("val_rmse", "rank", "reg_param").limit(1).select("rank", "reg_param", F.lit(True).alias("best"))
     out = grid.join(best, ["rank", "reg_param"], "left")
     return out.select("rank", "reg_param", "val_rmse", "val_rows", F.coalesce("best", F.lit(False)).alias("best"))

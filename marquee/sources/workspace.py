@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -57,3 +57,16 @@ def fresh_folder(spark: SparkSession, job: str, *inputs: str) -> str:
     import uuid
 
     return f"{job_folder(spark, job, *inputs)}/run-{time.time_ns()}-{uuid.uuid4().hex[:8]}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to a new folder under the shared checkpoint folder and read it back.
+
+    This cuts the lineage like a reliable checkpoint but computes the rows only
+    once (an RDD checkpoint of an unpersisted plan computes it twice), and the
+    written table survives the loss of any executor.
+    """
+    spark = df.sparkSession
+    path = fresh_folder(spark, "materialized")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
