@@ -36,7 +36,7 @@ from marquee.operators.topk import top_per_group
 # package installed: ship this module's code with the task instead of a reference.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-QUERY_BLOCK_ROWS = 1024
+QUERY_BLOCK_ROWS = 2048
 CANDIDATE_BLOCK_ROWS = 4096
 
 
