@@ -5,7 +5,8 @@ exact top-k; it is done the way MLlib's blocked recommender does it, with a
 few additions the recommendation jobs need:
 
 1. each side is hashed into blocks of bounded size, one row per block;
-2. every query block meets every candidate block (blocks, never single rows);
+2. every query block meets every candidate block (blocks, never single rows),
+   through an equi-join on the candidate block id;
 3. pairs to exclude (for instance movies a user already rated) are grouped
    by the same (query block, candidate block) key and joined in, so each
    kernel call sees only its own exclusions;
@@ -139,7 +140,11 @@ def blocked_top_k(queries: DataFrame, candidates: DataFrame, k: int, *, rank: in
     cb = max(1, math.ceil(nc / cand_block_rows))
     qblocks = _blocks(queries, query_id, qb, "q")
     cblocks = _blocks(candidates, cand_id, cb, "c")
-    pairs = qblocks.crossJoin(cblocks)
+    # every query block meets every candidate block once: each query block is
+    # replicated once per candidate block and joined on the candidate block id,
+    # so candidate blocks are shuffled to their consumers instead of broadcast
+    pairs = (qblocks.withColumn("c_blk", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(cb - 1).cast("long"))))
+             .join(cblocks, "c_blk"))
     if exclude is not None:
         ex = (exclude.select(F.col("qid"), F.col("cid"))
               .withColumn("q_blk", F.pmod(F.xxhash64("qid"), F.lit(qb)))

@@ -6,6 +6,8 @@ evaluate it, write the lists and result tables, and return the run record.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,9 +56,10 @@ def run_pipeline(spark: SparkSession, data_dir: str, results_folder: str, params
     from marquee.operators import catalog as cat
     from marquee.operators import cleaning
 
-    clean = materialize(cleaning.clean_ratings(feed))
-    items = materialize(cat.item_catalog(catalog, genre_names))
-    profiles = materialize(cleaning.current_profiles(viewers))
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        clean, items, profiles = pool.map(materialize, [cleaning.clean_ratings(feed),
+                                                         cat.item_catalog(catalog, genre_names),
+                                                         cleaning.current_profiles(viewers)])
 
     split = materialize(splits.random_split(clean, params.seed, train_fraction))
     train = split.filter("is_train").select("user_id", "movie_id", "rating")
