@@ -208,3 +208,21 @@ def approx_distinct_raters_per_genre(clean: DataFrame, items: DataFrame, lg_k: i
     per_genre = (per_movie.join(items.select("movie_id", "primary_genre"), "movie_id")
                  .groupBy("primary_genre").agg(F.hll_union_agg("sk").alias("sk")))
     return per_genre.select("primary_genre", F.hll_sketch_estimate("sk").alias("approx_raters"))
+
+
+def never_rated(items: DataFrame, clean: DataFrame) -> DataFrame:
+    """Catalogue entries without a single clean rating."""
+    rated = clean.select("movie_id").distinct()
+    return items.join(rated, "movie_id", "left_anti").select("movie_id", "title", "primary_genre", "year")
+
+
+def arrival_delay(feed: DataFrame, late_after_days: int = 7) -> DataFrame:
+    """Per arrival day (UTC date of loaded_at): rows, rows without ts, rows later than
+    ``late_after_days`` after their ts, and the longest delay in hours."""
+    delay_h = (F.unix_micros("loaded_at") - F.unix_micros("ts")) / 3.6e9
+    late = F.col("loaded_at") > F.col("ts") + F.expr(f"INTERVAL {late_after_days} DAYS")
+    return feed.groupBy(F.to_date("loaded_at").alias("arrival_day")).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count(F.when(F.col("ts").isNull(), 1)).alias("untimed"),
+        F.count(F.when(late, 1)).alias("late"),
+        F.max(delay_h).alias("max_delay_hours"))

@@ -332,3 +332,27 @@ OCCUPATION_RATING_STATS_SQL = with_views(CLEAN_RATINGS_CTE, CURRENT_VIEWERS_CTE)
 SELECT occupation, count(DISTINCT user_id) AS raters, count(*) AS total_ratings, sum(rating) / count(*) AS avg_rating
 FROM clean_ratings JOIN current_viewers USING (user_id) GROUP BY occupation
 """
+
+
+def never_rated_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalogue entries that no clean rating names, for catalogue clean-up."""
+    return stats.never_rated(common.items(spark, data_dir), common.clean_ratings(spark, data_dir))
+
+
+NEVER_RATED_MOVIES_SQL = RATINGS_AND_ITEMS + """
+SELECT movie_id, title, primary_genre, year FROM item_catalog
+WHERE movie_id NOT IN (SELECT movie_id FROM clean_ratings)
+"""
+
+
+def rating_arrival_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late ratings arrive, per arrival day: the input for choosing stream lateness limits."""
+    return stats.arrival_delay(read_table(spark, data_dir, "movie_ratings"))
+
+
+RATING_ARRIVAL_DELAY_SQL = """
+SELECT CAST(loaded_at AS DATE) AS arrival_day, count(*) AS rows, count(*) FILTER (WHERE ts IS NULL) AS untimed,
+       count(*) FILTER (WHERE loaded_at > ts + INTERVAL 7 DAY) AS late,
+       max((epoch_us(loaded_at) - epoch_us(ts)) / 3.6e9) AS max_delay_hours
+FROM movie_ratings GROUP BY 1
+"""
