@@ -12,6 +12,10 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 
 
+# Version of the stored-table layout; stores written under another layout are left alone.
+STORAGE_LAYOUT = "layout2"
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session.
 
@@ -32,7 +36,7 @@ def checkpoint_root(spark: SparkSession) -> str:
 def job_folder(spark: SparkSession, job: str, *inputs: str) -> str:
     """A folder for one job's stored tables, keyed by the job and its input paths."""
     key = hashlib.sha1("|".join(inputs).encode()).hexdigest()[:12]
-    return f"{checkpoint_root(spark)}/marquee/{job}/{key}"
+    return f"{checkpoint_root(spark)}/marquee/{STORAGE_LAYOUT}/{job}/{key}"
 
 
 def input_fingerprint(spark: SparkSession, path: str) -> str:

@@ -48,8 +48,7 @@ class DailyVolumeSinks:
         """Fold one batch of distinct valid events into the per-day totals (idempotent per id)."""
         batch = batch.persist()
         late = is_late(F.col("loaded_at"), F.col("ts"))
-        (batch.filter(late).withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long")).write.mode("overwrite")
-              .option("partitionOverwriteMode", "dynamic").partitionBy(BATCH_COLUMN).parquet(self.side_path))
+        KeyedStore(self.spark, self.side_path, MOVIE_RATINGS, [], []).write_batch(batch.filter(late), batch_id)
         counted = batch.filter(~late).groupBy(F.to_date("ts").alias("day")).agg(
             F.count(F.lit(1)).alias("dn"), F.sum(F.col("rating").cast("double")).alias("ds"))
         before = self.days.current(below_batch=batch_id)
