@@ -148,3 +148,43 @@ def page_answers(served: DataFrame, requests: DataFrame, profiles: DataFrame, ca
                  .join(cards.select("user_id", "movie_id", "display_score", "stars"), ["user_id", "movie_id"], "left"))
     return out.select("request_id", "position", "movie_id", "title", "display_score", "stars", "age",
                       "gender_label", "occupation_title")
+
+
+def for_users(lists: DataFrame, users: DataFrame) -> DataFrame:
+    """The rows of ``lists`` whose user_id is in ``users`` (a semi-join, no list is moved)."""
+    return lists.join(users.select("user_id").distinct(), "user_id", "left_semi")
+
+
+def order_recs(lists: DataFrame, key: str = "user_id", score: str = "predicted_rating") -> DataFrame:
+    """Sort lists for writing: by ``key`` ascending, then score descending, then movie_id."""
+    return lists.orderBy(F.asc(key), F.desc(score), F.asc("movie_id"))
+
+
+def flatten_recs(nested: DataFrame, key: str, array_col: str, item_field: str, score_field: str,
+                 item_name: str, score_name: str) -> DataFrame:
+    """One row per element of an array of (item, score) structs, numbered from 1 in rank."""
+    exploded = nested.select(key, F.posexplode(array_col).alias("pos", "rec"))
+    return exploded.select(key, (F.col("pos") + 1).alias("rank"), F.col(f"rec.{item_field}").alias(item_name),
+                           F.col(f"rec.{score_field}").alias(score_name))
+
+
+def mllib_top_n(model, prepared, items: DataFrame, n: int = 10) -> DataFrame:
+    """Top ``n`` lists from MLlib's own blocked recommender, mapped back to 64-bit ids.
+
+    The same lists as :func:`recommend_top_n` up to the order of exact ties,
+    which MLlib leaves open.
+    """
+    nested = model.recommendForAllUsers(n)
+    flat = flatten_recs(nested, "u", "recommendations", "m", "rating", "m", "predicted_rating")
+    lists = flat.join(prepared.users, "u").join(prepared.movies, "m")
+    named = lists.join(items.select("movie_id", "title", "primary_genre", F.col("genres_text").alias("genres")), "movie_id")
+    return named.select("user_id", "rank", "movie_id", "title", "primary_genre", "genres", "predicted_rating")
+
+
+def mllib_top_users(model, prepared, catalog: DataFrame, n: int = 10) -> DataFrame:
+    """Top ``n`` users per movie from MLlib's recommender, with the movie's title."""
+    nested = model.recommendForAllItems(n)
+    flat = flatten_recs(nested, "m", "recommendations", "u", "rating", "u", "score")
+    out = (flat.join(prepared.movies, "m").join(prepared.users, "u")
+           .join(catalog.select("movie_id", F.col("title").alias("source_title")), "movie_id"))
+    return out.select("movie_id", "source_title", "rank", "user_id", "score")

@@ -9,13 +9,17 @@ from marquee.operators import split as splits
 from marquee.plans import common, modeling
 
 
+FITTED_MODEL = {}
+
+
 @pytest.fixture(scope="module")
 def fitted(spark, data_root):
     data_dir = f"{data_root}/sf0.01"
     split = common.hash_split(spark, data_dir)
     train = modeling.fixed_train(spark, split)
     prepared = m.prepare_als_input(train)
-    _, uf, mf, _ = m.fit_prepared(prepared, m.AlsParams())
+    model, uf, mf, _ = m.fit_prepared(prepared, m.AlsParams())
+    FITTED_MODEL["als"] = model
     return split, train, prepared, uf, mf
 
 
@@ -64,3 +68,14 @@ def test_factor_table_has_exactly_the_trained_ids(fitted):
     assert users == {r.user_id for r in train.select("user_id").distinct().collect()}
     assert movies == {r.movie_id for r in train.select("movie_id").distinct().collect()}
     assert table.filter(F.size("features") != 20).count() == 0
+
+
+def test_scorer_lists_equal_mllib_lists(spark, data_root, fitted):
+    from marquee.operators import recommend as rec
+
+    _, _, prepared, uf, mf = fitted
+    items = common.items(spark, f"{data_root}/sf0.01")
+    ours = {(r.user_id, r.movie_id): r.predicted_rating for r in rec.recommend_top_n(uf, mf, items).collect()}
+    theirs = {(r.user_id, r.movie_id): r.predicted_rating for r in rec.mllib_top_n(FITTED_MODEL["als"], prepared, items).collect()}
+    assert ours.keys() == theirs.keys()
+    assert all(abs(ours[k] - theirs[k]) < 1e-4 for k in ours)
