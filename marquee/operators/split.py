@@ -33,6 +33,24 @@ def random_split(clean: DataFrame, seed: int = SPLIT_SEED, train_fraction: float
     return ordered.withColumn("is_train", F.rand(seed) < F.lit(train_fraction))
 
 
+def shared_random_split(clean: DataFrame, seed: int = SPLIT_SEED, train_fraction: float = 0.8,
+                        accuracy: int = 100_000) -> DataFrame:
+    """Seeded random split whose train share is ``train_fraction`` up to ``1 / accuracy``.
+
+    Rows draw ``rand(seed)`` as in :func:`random_split`; instead of cutting at
+    the fraction itself, the cut is the draw's ``train_fraction`` quantile, so
+    small inputs do not drift from the wanted share. The draws are written
+    once, so the quantile and the flags see the same values.
+    """
+    from marquee.sources.workspace import materialize
+
+    ordered = clean.select("user_id", "movie_id", "rating").sortWithinPartitions("user_id", "movie_id")
+    drawn = materialize(ordered.withColumn("_r", F.rand(seed)))
+    cut = drawn.agg(F.percentile_approx("_r", train_fraction, accuracy).alias("_cut"))
+    return drawn.crossJoin(F.broadcast(cut)).select("user_id", "movie_id", "rating",
+                                                    (F.col("_r") <= F.col("_cut")).alias("is_train"))
+
+
 def stratified_split(clean: DataFrame, seed: int = SPLIT_SEED, train_percent: int = TRAIN_PERCENT,
                      bucket_bits: int = 16) -> DataFrame:
     """Per-user split: the first ceil(train% * n) of a user's ratings, by hash then movie_id, are train.

@@ -61,7 +61,7 @@ def run_pipeline(spark: SparkSession, data_dir: str, results_folder: str, params
                                                          cat.item_catalog(catalog, genre_names),
                                                          cleaning.current_profiles(viewers)])
 
-    split = materialize(splits.random_split(clean, params.seed, train_fraction))
+    split = materialize(splits.shared_random_split(clean, params.seed, train_fraction))
     train = split.filter("is_train").select("user_id", "movie_id", "rating")
     model, uf, mf, seconds = m.fit_als(train, params)
     uf, mf = materialize(uf), materialize(mf)
