@@ -8,6 +8,7 @@ refitting, and serving can load the saved MLlib model.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -164,27 +165,39 @@ def als_test_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.crossJoin(dropped).select("rmse", "mae", "r2", "rows", "dropped")
 
 
+# Independent refits submitted to the cluster at the same time.
+PARALLEL_FITS = 4
+
+
+def _union(frames: list[DataFrame]) -> DataFrame:
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
+
+
 def convergence_curve(spark: SparkSession, data_dir: str, max_iterations: int = 15) -> DataFrame:
     """Measured train and test RMSE after each iteration count 1..max_iterations.
 
     MLlib exposes no per-iteration state, so each count is a refit with the
-    same seed on one prepared, written copy of the train rows.
+    same seed on one prepared, written copy of the train rows. The refits are
+    independent and run as concurrent Spark jobs.
     """
     split = common.hash_split(spark, data_dir)
     train = fixed_train(spark, split)
     prepared = m.prepare_als_input(train)
     test = materialize(splits.scorable_test(split))
-    rows = []
-    for k in range(1, max_iterations + 1):
+
+    def point(k: int) -> DataFrame:
         _, uf, mf, _ = m.fit_prepared(prepared, replace(DEFAULT_PARAMS, max_iter=k))
         uf, mf = materialize(uf), materialize(mf)
         tr = m.error_metrics(m.predict(train, uf, mf)).select(F.col("rmse").alias("train_rmse"))
         te = m.error_metrics(m.predict(test, uf, mf)).select(F.col("rmse").alias("test_rmse"))
-        rows.append(tr.crossJoin(te).select(F.lit(k).alias("iterations"), "train_rmse", "test_rmse"))
-    out = rows[0]
-    for r in rows[1:]:
-        out = out.unionByName(r)
-    return materialize(out)
+        return materialize(tr.crossJoin(te).select(F.lit(k).alias("iterations"), "train_rmse", "test_rmse"))
+
+    with ThreadPoolExecutor(max_workers=PARALLEL_FITS) as pool:
+        rows = list(pool.map(point, range(1, max_iterations + 1)))
+    return _union(rows)
 
 
 # The grid of the validation search: ranks and regularisation values.
@@ -196,24 +209,23 @@ def tune_als(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validation RMSE over the rank x reg_param grid, with the best point marked.
 
     Train rows are split again by a pair hash with another seed; test rows are
-    never used.
+    never used. Grid points are fitted as concurrent Spark jobs.
     """
     split = common.hash_split(spark, data_dir).filter("is_train")
     inner = split.withColumn("is_train", pair_hash(43, F.col("user_id"), F.col("movie_id")) % 100 >= 20)
     prepared = m.prepare_als_input(fixed_train(spark, inner))
     val = materialize(splits.scorable_test(inner))
-    results = []
-    for rank in TUNE_RANKS:
-        for reg in TUNE_REGS:
-            _, uf, mf, _ = m.fit_prepared(prepared, replace(DEFAULT_PARAMS, rank=rank, reg_param=reg))
-            uf, mf = materialize(uf), materialize(mf)
-            met = m.error_metrics(m.predict(val, uf, mf))
-            results.append(met.select(F.lit(rank).alias("rank"), F.lit(float(reg)).alias("reg_param"),
+
+    def point(rank_reg: tuple[int, float]) -> DataFrame:
+        rank, reg = rank_reg
+        _, uf, mf, _ = m.fit_prepared(prepared, replace(DEFAULT_PARAMS, rank=rank, reg_param=reg))
+        uf, mf = materialize(uf), materialize(mf)
+        met = m.error_metrics(m.predict(val, uf, mf))
+        return materialize(met.select(F.lit(rank).alias("rank"), F.lit(float(reg)).alias("reg_param"),
                                       F.col("rmse").alias("val_rmse"), F.col("rows").alias("val_rows")))
-    grid = results[0]
-    for r in results[1:]:
-        grid = grid.unionByName(r)
-    grid = materialize(grid)
+
+    with ThreadPoolExecutor(max_workers=PARALLEL_FITS) as pool:
+        grid = _union(list(pool.map(point, [(r, g) for r in TUNE_RANKS for g in TUNE_REGS])))
     best = grid.orderBy("val_rmse", "rank", "reg_param").limit(1).select("rank", "reg_param", F.lit(True).alias("best"))
     out = grid.join(best, ["rank", "reg_param"], "left")
     return out.select("rank", "reg_param", "val_rmse", "val_rows", F.coalesce("best", F.lit(False)).alias("best"))
