@@ -51,7 +51,7 @@ class DailyVolumeSinks:
         KeyedStore(self.spark, self.side_path, MOVIE_RATINGS, [], []).write_batch(batch.filter(late), batch_id)
         counted = batch.filter(~late).groupBy(F.to_date("ts").alias("day")).agg(
             F.count(F.lit(1)).alias("dn"), F.sum(F.col("rating").cast("double")).alias("ds"))
-        before = self.days.current(below_batch=batch_id)
+        before = self.days.current_for(counted, below_batch=batch_id)
         merged = counted.join(before, "day", "left").select(
             "day", (F.coalesce("n", F.lit(0)) + F.col("dn")).cast("long").alias("n"),
             (F.coalesce("s", F.lit(0.0)) + F.col("ds")).alias("s"), F.lit(batch_id).cast("long").alias("as_of"))
