@@ -2,7 +2,7 @@
 
 MLlib's ALS needs 32-bit ids, so 64-bit user and movie ids go through a dense
 index (see :func:`dense_index`), never through a hash that could collide.
-Factors are returned keyed by the original ids.
+Factors are returned keyed by the 64-bit ids.
 """
 
 from __future__ import annotations
@@ -86,7 +86,7 @@ def prepare_als_input(train: DataFrame) -> AlsInput:
 
 def fit_prepared(prepared: AlsInput, params: AlsParams = AlsParams(), blocks: int | None = None
                  ) -> tuple[ALSModel, DataFrame, DataFrame, float]:
-    """Fit ALS on a prepared input; factors come back keyed by the original ids."""
+    """Fit ALS on a prepared input; factors come back keyed by the 64-bit ids."""
     if blocks is None:
         blocks = als_blocks(prepared.indexed.sparkSession, prepared.rows)
     als = ALS(rank=params.rank, maxIter=params.max_iter, regParam=params.reg_param, seed=params.seed,

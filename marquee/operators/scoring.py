@@ -34,7 +34,7 @@ from pyspark.sql import types as T
 from marquee.operators.topk import top_per_group
 
 # The Arrow kernel runs in executor Python workers, which need not have this
-# package installed: ship this module's code with the task instead of a reference.
+# package installed: ship this module's code with the task instead of an import by name.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 QUERY_BLOCK_ROWS = 2048

@@ -26,7 +26,7 @@ def hash_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return splits.hash_split(clean_ratings(spark, data_dir))
 
 
-# DuckDB views over the input tables that the reference SQL of the jobs shares.
+# DuckDB views over the input tables, shared by the check SQL of the jobs.
 CLEAN_RATINGS_CTE = """clean_ratings AS (
   SELECT user_id, movie_id, rating, ts FROM (
     SELECT user_id, movie_id, CAST(rating AS DOUBLE) AS rating, ts,

@@ -1,4 +1,4 @@
-"""Readers for the original headerless delimited files of a MovieLens-style dataset.
+"""Readers for the headerless delimited files of a MovieLens-style dataset.
 
 They return DataFrames in the shapes of the package's input tables, so every
 job runs unchanged on them:

@@ -62,11 +62,11 @@ def stream_serve_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return sink.result()
 
 
-def _reference_sql():
+def _batch_sql():
     from marquee.plans import serving
 
     return serving.SERVE_RECOMMENDATIONS_SQL
 
 
 # After the whole request log has streamed in, the answers equal the batch answers.
-STREAM_SERVE_REQUESTS_SQL = _reference_sql()
+STREAM_SERVE_REQUESTS_SQL = _batch_sql()

@@ -1,4 +1,4 @@
-"""Reading the original delimited files, and running the jobs on them."""
+"""Reading MovieLens-style delimited files, and running the jobs on them."""
 
 import os
 
@@ -13,7 +13,7 @@ def write(path, data: bytes):
 
 
 def test_delimited_files_feed_the_jobs(spark, scratch):
-    # small made-up rows in the original layouts
+    # small made-up rows in the MovieLens-style layouts
     write(os.path.join(scratch, "u.data"), b"1\t10\t4\t880000000\n2\t10\t5\t880000100\n1\t11\t3\t880000200\n")
     flags = "|".join(["0"] * 19)
     sci_action = "|".join(["0", "1"] + ["0"] * 13 + ["1"] + ["0"] * 3)
