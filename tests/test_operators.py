@@ -26,6 +26,7 @@ def ratings(spark, rows):
 
 
 def test_clean_ratings_rules(spark):
+    # made-up feed rows for the test, including deliberately invalid ratings
     t1, t2 = T0, T0 + dt.timedelta(days=1)
     rows = [
         (1, 10, 3.0, t1, t1), (1, 10, 4.0, t2, t2), (1, 10, 4.0, t2, t2),  # newer wins, re-delivery once
@@ -52,6 +53,7 @@ def test_quarantine_reasons_and_multiset(spark):
 
 
 def test_profile_merge_is_order_free_and_idempotent(spark):
+    # made-up profiles for the test
     a = (7, 30, "M", "engineer", "02139", T0)
     b = (7, 31, " m", "Teacher", "", T0 + dt.timedelta(days=2))
     c = (8, None, "F", "writer", None, T0)
@@ -63,6 +65,7 @@ def test_profile_merge_is_order_free_and_idempotent(spark):
 
 
 def test_profile_rules_match_exactly(spark):
+    # made-up profiles for the test, some deliberately malformed
     profiles = spark.createDataFrame([
         (1, 30, "M", "engineer", "02139", T0), (2, 0, " M", "Engineer", "", T0), (3, None, "m", "writer", None, T0),
         (4, 101, "F", None, "1", T0)], VIEWERS)

@@ -8,6 +8,7 @@ from marquee.sources.results import MissingResultsError, publish, read_results
 
 @pytest.mark.parametrize("fmt", ["csv", "parquet"])
 def test_round_trip_keeps_text_exact(spark, scratch, fmt):
+    # made-up users and titles for the test
     users = spark.createDataFrame([(1, 25, "F", "engineer", "02139"), (2, None, None, None, None)],
                                   "user_id long, age int, gender string, occupation string, zip string")
     movies = spark.createDataFrame(

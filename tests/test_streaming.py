@@ -36,6 +36,7 @@ def same(a, b):
 
 
 def hand_feed(spark):
+    # made-up feed rows for the test: re-deliveries, re-ratings, late and invalid rows
     d = dt.timedelta
     rows = [
         (1, 10, 3.0, T0, T0), (1, 10, 3.0, T0, T0),  # re-delivered
@@ -102,6 +103,7 @@ def test_daily_volume_ignores_late_rows_and_redeliveries(spark, scratch):
 
 
 def test_request_stream_answers_each_request_once(spark, scratch):
+    # made-up lists and requests for the test
     lists = spark.createDataFrame([(5, i, 100 + i, f"t{i}", "Drama", 5.0 - i / 10) for i in range(1, 11)],
                                   "user_id long, rank int, movie_id long, title string, primary_genre string, score double")
     reqs = [(1, T0, "recommend", 5, 3, None, None), (1, T0, "recommend", 5, 3, None, None),
