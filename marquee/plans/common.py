@@ -7,11 +7,28 @@ from pyspark.sql import DataFrame, SparkSession
 from marquee.operators import catalog as cat
 from marquee.operators import cleaning
 from marquee.operators import split as splits
-from marquee.sources.tables import read_table
+from marquee.sources import registry
+from marquee.sources.tables import read_table, table_path
+from marquee.sources.workspace import input_fingerprint, job_folder
+
+CLEAN_SCHEMA = "user_id bigint, movie_id bigint, rating double, ts timestamp"
 
 
 def clean_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaning.clean_ratings(read_table(spark, data_dir, "movie_ratings"))
+    """The clean fact table of ``data_dir``, derived once per version of the feed.
+
+    Cleaning shuffles the whole raw feed; the result is written once under the
+    shared checkpoint folder, keyed by the feed's size and modification time,
+    and every later job reads the stored table instead.
+    """
+    feed_path = table_path(data_dir, "movie_ratings")
+    folder = job_folder(spark, "clean_table", feed_path, input_fingerprint(spark, feed_path))
+    location = registry.latest(spark, folder)
+    if location is None:
+        location = registry.new_location(folder)
+        cleaning.clean_ratings(read_table(spark, data_dir, "movie_ratings")).write.parquet(location)
+        registry.register(spark, folder, location)
+    return spark.read.schema(CLEAN_SCHEMA).parquet(location)
 
 
 def items(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,10 +16,8 @@ from marquee.sources.workspace import fresh_folder, job_folder
 
 
 def clean_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clean rating fact table, written as its own table and read back."""
-    out = fresh_folder(spark, "clean_ratings", data_dir)
-    common.clean_ratings(spark, data_dir).write.parquet(out)
-    return spark.read.parquet(out)
+    """The clean rating fact table: written once per feed version, keyed by user and movie, and read back."""
+    return common.clean_ratings(spark, data_dir)
 
 
 CLEAN_RATINGS_SQL = with_views(CLEAN_RATINGS_CTE) + "SELECT * FROM clean_ratings"
