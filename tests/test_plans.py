@@ -2,7 +2,9 @@
 
 import pytest
 
+from marquee.operators import cleaning
 from marquee.plans import profiling, serving
+from marquee.sources.tables import read_table
 
 
 def plan(df) -> str:
@@ -16,11 +18,14 @@ def test_no_python_in_dataframe_jobs(spark, data_root, job):
     assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
 
 
-def test_scan_reads_only_needed_columns(spark, data_root):
-    df = profiling.user_stats(spark, f"{data_root}/sf0.001")
-    text = df._jdf.queryExecution().executedPlan().toString()
+def test_scans_read_only_needed_columns(spark, data_root):
+    d = f"{data_root}/sf0.001"
+    feed = cleaning.clean_ratings(read_table(spark, d, "movie_ratings"))
+    text = plan(feed)
     assert "ReadSchema: struct<user_id:bigint,movie_id:bigint,rating:float,ts:timestamp>" in text
     assert "PushedFilters" in text
+    stats_plan = plan(profiling.user_stats(spark, d))
+    assert "ReadSchema: struct<user_id:bigint,rating:double>" in stats_plan
 
 
 def test_per_user_top_k_is_cut_before_the_shuffle(spark, data_root):
