@@ -35,3 +35,12 @@ def latest(spark: SparkSession, folder: str, label: str = "") -> str | None:
     except AnalysisException:
         return None
     return rows[0]["location"] if rows else None
+
+
+def entries(spark: SparkSession, folder: str) -> list:
+    """Every registered (registered_at, location, label), oldest first; empty when none."""
+    try:
+        reg = spark.read.schema(REGISTRY_SCHEMA).parquet(f"{folder.rstrip('/')}/_registry")
+        return reg.orderBy("registered_at").collect()
+    except AnalysisException:
+        return []

@@ -49,11 +49,12 @@ def hand_feed(spark):
     return spark.createDataFrame(rows, MOVIE_RATINGS)
 
 
-def test_feed_job_survives_restart_and_replay(spark, scratch):
+@pytest.mark.parametrize("compact_every", [0, 1])
+def test_feed_job_survives_restart_and_replay(spark, scratch, compact_every):
     feed = hand_feed(spark)
     src = f"{scratch}/feed"
     write_parts(spark, feed.filter(F.col("loaded_at") < T0 + dt.timedelta(days=5)), src, [T0 + dt.timedelta(days=1)])
-    sinks = rating_feed.RatingFeedSinks(spark, f"{scratch}/out")
+    sinks = rating_feed.RatingFeedSinks(spark, f"{scratch}/out", compact_every=compact_every)
     rating_feed.run_feed(spark, feed_stream(spark, src), sinks).awaitTermination()
     # stop, new data arrives, restart from the checkpoint
     feed.filter(F.col("loaded_at") >= T0 + dt.timedelta(days=5)).coalesce(1).write.mode("append").parquet(src)
@@ -78,7 +79,7 @@ def test_feed_job_on_the_odd_tables(spark, data_root, scratch):
     cuts = [dt.datetime(1970, 1, 1) + dt.timedelta(microseconds=int(b)) for b in bounds]
     src = f"{scratch}/feed"
     write_parts(spark, feed, src, cuts)
-    sinks = rating_feed.RatingFeedSinks(spark, f"{scratch}/out")
+    sinks = rating_feed.RatingFeedSinks(spark, f"{scratch}/out", compact_every=2)
     rating_feed.run_feed(spark, feed_stream(spark, src), sinks).awaitTermination()
     clean = cleaning.clean_ratings(feed)
     assert same(sinks.clean_ratings(), clean)
