@@ -112,3 +112,33 @@ FROM (SELECT DISTINCT user_id, movie_id, rating, ts, loaded_at FROM movie_rating
 WHERE ts IS NOT NULL AND loaded_at - ts <= INTERVAL 7 DAY
 GROUP BY 1
 """
+
+
+def genre_hourly_counts(feed: DataFrame, items: DataFrame, watermark: str = HOURLY_WATERMARK) -> DataFrame:
+    """Per primary genre and event-time hour, valid ratings of catalogued movies, emitted once the hour closes.
+
+    The stream is joined with the static catalogue (movie_id, primary_genre);
+    ratings of uncatalogued movies drop out.
+    """
+    valid = cleaning.valid_ratings(feed).filter(F.col("ts").isNotNull()).select("movie_id", "ts")
+    genres = valid.join(items.select("movie_id", "primary_genre"), "movie_id")
+    counts = (genres.withWatermark("ts", watermark)
+              .groupBy(F.window("ts", "1 hour"), "primary_genre")
+              .agg(F.count(F.lit(1)).alias("ratings")))
+    return counts.select(F.col("window.start").alias("hour_start"), F.col("window.end").alias("hour_end"),
+                         "primary_genre", "ratings")
+
+
+def stream_genre_hourly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Closed hourly windows per primary genre for a live dashboard tile, appended to Parquet and read back."""
+    from marquee.plans import common
+    from marquee.sources.workspace import materialize
+
+    items = materialize(common.items(spark, data_dir))
+    folder = job_folder(spark, "genre_hourly_counts", data_dir)
+    q = (genre_hourly_counts(read_stream(spark, data_dir, "movie_ratings"), items).writeStream
+         .format("parquet").outputMode("append")
+         .option("path", f"{folder}/windows").option("checkpointLocation", f"{folder}/_checkpoint")
+         .trigger(availableNow=True).start())
+    q.awaitTermination()
+    return spark.read.parquet(f"{folder}/windows")

@@ -127,3 +127,21 @@ def test_model_refresh_republishes_lists(spark, data_root):
     last = max(log, key=lambda r: r.refit_batch)
     assert last.list_rows > 0 and last.num_ratings == cleaning.clean_ratings(
         spark.read.parquet(f"{data_root}/sf0.001/movie_ratings.parquet")).count()
+
+
+def test_genre_hours_count_catalogued_ratings(spark, scratch):
+    # made-up catalogue and feed rows for the test
+    items = spark.createDataFrame([(7, "Drama"), (8, "War")], "movie_id long, primary_genre string")
+    t0 = dt.datetime(2022, 5, 1, 10, 0)
+    h = dt.timedelta(hours=1)
+    src = f"{scratch}/feed"
+    for rows in ([(1, 7, 4.0, t0, t0), (2, 8, 5.0, t0 + dt.timedelta(minutes=9), t0), (3, 99, 5.0, t0, t0),
+                  (4, 7, 0.0, t0, t0)],
+                 [(5, 7, 4.0, t0 + 5 * h, t0 + 5 * h)]):
+        spark.createDataFrame(rows, MOVIE_RATINGS).coalesce(1).write.mode("append").parquet(src)
+    stream = spark.readStream.schema(MOVIE_RATINGS).option("maxFilesPerTrigger", 1).parquet(src)
+    q = (event_time.genre_hourly_counts(stream, items).writeStream.format("memory").queryName("genre_hours")
+         .outputMode("append").option("checkpointLocation", f"{scratch}/ck").trigger(availableNow=True).start())
+    q.awaitTermination()
+    got = sorted((r.hour_start, r.primary_genre, r.ratings) for r in spark.table("genre_hours").collect())
+    assert got == [(t0, "Drama", 1), (t0, "War", 1)]
