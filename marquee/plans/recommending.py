@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marquee.operators import recommend as rec
 from marquee.plans import common
@@ -24,9 +25,7 @@ def recommend_top_n(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recommend_unseen(spark: SparkSession, data_dir: str) -> DataFrame:
-    uf, mf = trained_factors(spark, data_dir)
-    return rec.recommend_unseen(uf, mf, common.items(spark, data_dir), common.clean_ratings(spark, data_dir),
-                                10, DEFAULT_PARAMS.rank)
+    return unseen_lists(spark, data_dir)
 
 
 def recommend_users_per_item(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,3 +49,20 @@ def sample_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     out = fresh_folder(spark, "sample_recommendations", data_dir)
     rows.write.parquet(out)
     return spark.read.parquet(out)
+
+
+def unseen_lists(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    uf, mf = trained_factors(spark, data_dir)
+    return rec.recommend_unseen(uf, mf, common.items(spark, data_dir), common.clean_ratings(spark, data_dir),
+                                n, DEFAULT_PARAMS.rank)
+
+
+def serve_unseen_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answer recommendation-page requests from each user's exact unseen top 10 instead of the stored lists.
+
+    Same rules as serving stored lists: exact primary-genre filter after the
+    cut, score order, top_n (10 when null); the score is the model's prediction.
+    """
+    lists = unseen_lists(spark, data_dir).withColumn("score", F.col("predicted_rating").cast("double"))
+    requests = rec.recommend_requests(read_table(spark, data_dir, "lookups"))
+    return rec.serve(requests, lists)

@@ -145,3 +145,21 @@ def test_genre_hours_count_catalogued_ratings(spark, scratch):
     q.awaitTermination()
     got = sorted((r.hour_start, r.primary_genre, r.ratings) for r in spark.table("genre_hours").collect())
     assert got == [(t0, "Drama", 1), (t0, "War", 1)]
+
+
+def test_unseen_serving_follows_the_serving_rules(spark, data_root):
+    d = f"{data_root}/sf0.001"
+    served = recommending.serve_unseen_requests(spark, d).collect()
+    lists = {(r.user_id, r.movie_id): r for r in recommending.unseen_lists(spark, d).collect()}
+    reqs = {r.request_id: r for r in rec.recommend_requests(spark.read.parquet(f"{d}/lookups.parquet")).collect()}
+    by_req = {}
+    for r in served:
+        by_req.setdefault(r.request_id, []).append(r)
+    for rid, rows in by_req.items():
+        q = reqs[rid]
+        assert len(rows) <= min(10, q.top_n or 10)
+        assert sorted(x.position for x in rows) == list(range(1, len(rows) + 1))
+        for x in rows:
+            assert (q.user_id, x.movie_id) in lists
+            if q.genres:
+                assert x.primary_genre in q.genres
