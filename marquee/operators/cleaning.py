@@ -51,6 +51,7 @@ def clean_ratings(feed: DataFrame) -> DataFrame:
 
 
 def quarantine_reason(rating: F.Column) -> F.Column:
+    """Why a rating fails validation: null, NaN, out of range or not whole."""
     return (F.when(rating.isNull(), NULL_RATING)
              .when(F.isnan(rating), NAN_RATING)
              .when((rating < 1) | (rating > 5), OUT_OF_RANGE)

@@ -65,10 +65,12 @@ def occupation_counts(profiles: DataFrame) -> DataFrame:
 
 
 def top_occupations(counts: DataFrame, n: int = 12) -> DataFrame:
+    """The rows of ranked occupation counts with rank 1..n."""
     return counts.filter(F.col("rank") <= n)
 
 
 def user_profiles(profiles: DataFrame) -> DataFrame:
+    """Age, gender label and title-cased occupation per profile."""
     return profiles.select("user_id", "age", gender_label(F.col("gender")).alias("gender_label"),
                            title_case(F.col("occupation")).alias("occupation_title"))
 
@@ -99,6 +101,7 @@ def genre_stats_by_age_group(clean: DataFrame, items: DataFrame, profiles: DataF
 
 
 def genre_stats_by_gender(clean: DataFrame, items: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Volume, mean and raters per (stored gender, primary genre); users reduced first."""
     per_user = user_genre_sums(clean, items).join(profiles.select("user_id", "gender"), "user_id")
     out = _group_stats(per_user, ["gender", "primary_genre"])
     return out.select("gender", "primary_genre", "total_ratings", "avg_rating", "raters")

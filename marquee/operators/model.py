@@ -58,6 +58,7 @@ ROWS_PER_BLOCK = 20_000
 
 
 def als_blocks(spark, rows: int) -> int:
+    """MLlib block count for ``rows`` ratings: grows with the input, capped by the parallelism."""
     return max(1, min(spark.sparkContext.defaultParallelism, math.ceil(rows / ROWS_PER_BLOCK)))
 
 

@@ -85,6 +85,7 @@ def sample_users(profiles: DataFrame, positions=SAMPLE_USER_POSITIONS) -> DataFr
 
 
 def sample_recommendations(lists: DataFrame, profiles: DataFrame, positions=SAMPLE_USER_POSITIONS) -> DataFrame:
+    """The list rows of the sample users."""
     return lists.join(sample_users(profiles, positions), "user_id", "left_semi")
 
 
@@ -129,6 +130,7 @@ def recommendation_cards(lists: DataFrame) -> DataFrame:
 
 
 def genre_mix(lists: DataFrame) -> DataFrame:
+    """Primary-genre counts within each user's list."""
     return lists.groupBy("user_id", "primary_genre").agg(F.count(F.lit(1)).alias("count"))
 
 

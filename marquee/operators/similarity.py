@@ -21,6 +21,7 @@ def item_audience(lists: DataFrame) -> DataFrame:
 
 
 def item_audience_members(lists: DataFrame) -> DataFrame:
+    """The (movie, user, rank) rows behind each movie's audience."""
     return lists.select("movie_id", "user_id", "rank")
 
 
@@ -44,15 +45,18 @@ def co_recommended(lists: DataFrame, seeds: DataFrame | None = None) -> DataFram
 
 
 def top_co_recommended(co: DataFrame, n: int) -> DataFrame:
+    """The ``n`` candidates per seed with most co-occurrences (ties to the lower id)."""
     return top_per_group(co, ["seed_movie_id"], [F.desc("co_count"), F.asc("movie_id")], n, rank_col="position")
 
 
 def similar_items_all(lists: DataFrame, n: int = 10) -> DataFrame:
+    """Top-``n`` co-recommended movies for every seed, with the similarity percentage."""
     top = top_co_recommended(co_recommended(lists), n)
     return top.select("seed_movie_id", "position", "movie_id", "co_count", "avg_score", "similarity_pct")
 
 
 def similar_items_notebook(lists: DataFrame, n: int = 15) -> DataFrame:
+    """Top-``n`` co-recommended movies for every seed, with mean score."""
     top = top_co_recommended(co_recommended(lists), n)
     return top.select("seed_movie_id", "position", "movie_id", "co_count", "avg_score")
 

@@ -87,6 +87,7 @@ def split_summary(split: DataFrame) -> DataFrame:
 
 
 def train_keys(split: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Distinct users and distinct movies with a train row."""
     train = split.filter("is_train")
     return train.select("user_id").distinct(), train.select("movie_id").distinct()
 

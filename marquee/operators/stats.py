@@ -18,6 +18,7 @@ from marquee.operators.topk import top_n
 
 
 def mean_of(n: Column, s: Column) -> Column:
+    """Mean from a count and a sum."""
     return s / n
 
 
@@ -64,6 +65,7 @@ def with_share(counts: DataFrame, count_col: str, name: str = "pct") -> DataFram
 
 
 def rating_shares(distribution: DataFrame) -> DataFrame:
+    """Each star value's percentage of the distribution total."""
     return with_share(distribution.select("rating", "count"), "count")
 
 
@@ -128,11 +130,13 @@ def genre_stats_all_genres(clean: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def top_genres(stats: DataFrame, n: int = 15) -> DataFrame:
+    """The ``n`` primary genres with most ratings (ties by name)."""
     ranked = top_n(stats, [F.desc("total_ratings"), F.asc("primary_genre")], n)
     return ranked.select("rank", "primary_genre", "total_ratings", "avg_rating")
 
 
 def catalog_by_genre(items: DataFrame) -> DataFrame:
+    """Catalogue entries and their share per primary genre."""
     counts = items.groupBy("primary_genre").agg(F.count(F.lit(1)).alias("num_items"))
     return with_share(counts, "num_items")
 
@@ -148,6 +152,7 @@ def genre_options(stats: DataFrame) -> DataFrame:
 
 
 def user_stats(clean: DataFrame) -> DataFrame:
+    """Count and mean of each user's clean ratings."""
     sums = rating_sums(clean, ["user_id"])
     return sums.select("user_id", F.col("n").alias("num_ratings"), mean_of(F.col("n"), F.col("s")).alias("avg_rating"))
 
@@ -194,6 +199,7 @@ def histogram(values: DataFrame, col: str, bins: int, count_name: str, extra: di
 
 
 def activity_histogram(stats: DataFrame, bins: int = 40) -> DataFrame:
+    """Equal-width histogram of ratings per user."""
     return histogram(stats, "num_ratings", bins, "users")
 
 

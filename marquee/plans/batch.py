@@ -27,6 +27,7 @@ RESULT_TABLES = ("all_recommendations", "sample_recommendations", "top_movies",
 
 
 def movies_table(items: DataFrame) -> DataFrame:
+    """The catalogue as written to results: genres as '|'-joined text."""
     return items.select("movie_id", "title", F.col("genres_text").alias("genres"), "primary_genre", "year")
 
 

@@ -32,14 +32,17 @@ def clean_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The catalogue dimension of ``data_dir``: decoded genres, primary genre and release year."""
     return cat.item_catalog(read_table(spark, data_dir, "movie_catalog"), read_table(spark, data_dir, "genre_names"))
 
 
 def profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current profile of every user of ``data_dir`` (latest version)."""
     return cleaning.current_profiles(read_table(spark, data_dir, "viewers"))
 
 
 def hash_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean ratings of ``data_dir`` with the reproducible pair-hash train flag."""
     return splits.hash_split(clean_ratings(spark, data_dir))
 
 
@@ -82,4 +85,5 @@ HASH_SPLIT_CTE = """hash_split AS (
 
 
 def with_views(*ctes: str) -> str:
+    """A WITH clause over the given common table expressions."""
     return "WITH " + ",\n".join(ctes) + "\n"

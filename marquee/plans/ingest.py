@@ -40,6 +40,7 @@ WHERE rating IS NULL OR isnan(rating) OR rating NOT IN (1, 2, 3, 4, 5)
 
 
 def orphan_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean ratings that inner joins with the dimensions would drop, flagged by the missing side."""
     return cleaning.orphan_ratings(common.clean_ratings(spark, data_dir), read_table(spark, data_dir, "viewers"),
                                    read_table(spark, data_dir, "movie_catalog"))
 
@@ -54,6 +55,7 @@ WHERE user_id NOT IN (SELECT user_id FROM viewers) OR movie_id NOT IN (SELECT mo
 
 
 def item_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The catalogue dimension: one row per entry with genre list, primary genre and year."""
     return common.items(spark, data_dir)
 
 
@@ -83,6 +85,7 @@ CURRENT_VIEWERS_SQL = with_views(CURRENT_VIEWERS_CTE) + "SELECT * FROM current_v
 
 
 def viewer_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current profiles that break a profile rule, one row per (user, rule)."""
     return cleaning.profile_violations(common.profiles(spark, data_dir), read_table(spark, data_dir, "occupation_names"))
 
 

@@ -29,6 +29,7 @@ SPLIT_VIEWS = with_views(CLEAN_RATINGS_CTE, HASH_SPLIT_CTE)
 
 
 def hash_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean ratings with a reproducible 80/20 train flag from a hash of the pair."""
     return common.hash_split(spark, data_dir)
 
 
@@ -36,10 +37,12 @@ HASH_SPLIT_SQL = SPLIT_VIEWS + "SELECT * FROM hash_split"
 
 
 def random_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean ratings with a seeded Bernoulli 80/20 train flag."""
     return splits.random_split(common.clean_ratings(spark, data_dir))
 
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-user 80/20 split in pair-hash order that keeps every user on the train side."""
     return splits.stratified_split(common.clean_ratings(spark, data_dir))
 
 
@@ -54,6 +57,7 @@ FROM h
 
 
 def split_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and percentage on each side of the hash split."""
     return splits.split_summary(common.hash_split(spark, data_dir))
 
 
@@ -65,6 +69,7 @@ GROUP BY s.side
 
 
 def cold_start_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test rows the trained model cannot score: their user or movie has no train row."""
     return splits.cold_start_rows(common.hash_split(spark, data_dir))
 
 
@@ -79,6 +84,7 @@ WHERE NOT is_train AND (user_id NOT IN (SELECT user_id FROM hash_split WHERE is_
 
 
 def baseline_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Error of the global-mean, user-mean, item-mean and random predictors on the scorable test rows."""
     split = common.hash_split(spark, data_dir)
     return m.baseline_metrics(split.filter("is_train"), splits.scorable_test(split))
 
@@ -103,6 +109,7 @@ FROM e GROUP BY predictor
 
 
 def model_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trained users, trained movies, rank and parameter count of the factor model."""
     return m.model_summary(common.hash_split(spark, data_dir).filter("is_train"), DEFAULT_PARAMS.rank)
 
 
@@ -146,17 +153,20 @@ def trained_factors(spark: SparkSession, data_dir: str, params: AlsParams = DEFA
 
 
 def als_factor_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """User and movie factor vectors of the model trained on the hash split (stored with the MLlib model)."""
     uf, mf = trained_factors(spark, data_dir)
     return m.factor_table(uf, mf)
 
 
 def als_test_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predictions of the trained model for the scorable test rows; cold rows are dropped, not scored."""
     uf, mf = trained_factors(spark, data_dir)
     test = common.hash_split(spark, data_dir).filter(~F.col("is_train")).select("user_id", "movie_id", "rating")
     return m.predict(test, uf, mf).select("user_id", "movie_id", "rating", "prediction")
 
 
 def als_test_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """RMSE, MAE and R squared of the trained model on held-out rows, with rows scored and dropped."""
     split = common.hash_split(spark, data_dir)
     uf, mf = trained_factors(spark, data_dir)
     test = split.filter(~F.col("is_train")).select("user_id", "movie_id", "rating")

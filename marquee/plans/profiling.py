@@ -16,6 +16,7 @@ ALL_VIEWS = with_views(CLEAN_RATINGS_CTE, ITEM_CATALOG_CTE, CURRENT_VIEWERS_CTE)
 
 
 def dataset_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row counts of the clean ratings and both dimensions, and the rating-matrix density."""
     return stats.dataset_summary(common.clean_ratings(spark, data_dir), common.profiles(spark, data_dir),
                                  common.items(spark, data_dir))
 
@@ -29,6 +30,7 @@ FROM (SELECT count(*) AS n FROM clean_ratings) r, (SELECT count(*) AS n FROM cur
 
 
 def rating_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean ratings per star value, with a display label."""
     return stats.rating_distribution(common.clean_ratings(spark, data_dir))
 
 
@@ -38,6 +40,7 @@ SELECT rating, count(*) AS count, printf('%.1f ★', rating) AS label FROM clean
 
 
 def rating_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each star value's percentage of all clean ratings."""
     return stats.rating_shares(stats.rating_distribution(common.clean_ratings(spark, data_dir)))
 
 
@@ -47,6 +50,7 @@ SELECT rating, count(*) AS count, count(*) / sum(count(*)) OVER () * 100.0 AS pc
 
 
 def rating_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total, mean and most common star value of the clean ratings."""
     return stats.rating_summary(stats.rating_distribution(common.clean_ratings(spark, data_dir)))
 
 
@@ -57,6 +61,7 @@ FROM (SELECT rating, count(*) AS c FROM clean_ratings GROUP BY rating) d
 
 
 def item_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, mean and sample standard deviation of each movie's clean ratings."""
     return stats.item_stats(common.clean_ratings(spark, data_dir))
 
 
@@ -69,6 +74,7 @@ SELECT movie_id, {ITEM_STATS_EXPR} FROM clean_ratings GROUP BY movie_id
 
 
 def most_rated_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten catalogued movies with most ratings, with title, primary genre and statistics."""
     return stats.most_rated(stats.item_stats(common.clean_ratings(spark, data_dir)), common.items(spark, data_dir), 10)
 
 
@@ -82,6 +88,7 @@ ORDER BY num_ratings DESC, movie_id LIMIT 10
 
 
 def most_rated_scaled(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fifteen most-rated catalogued movies with their mean scaled to 0..1 among them."""
     return stats.most_rated_scaled(stats.item_stats(common.clean_ratings(spark, data_dir)), common.items(spark, data_dir), 15)
 
 
@@ -98,6 +105,7 @@ FROM t
 
 
 def genre_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rating volume, mean, rating rows and distinct movies per primary genre."""
     return stats.genre_stats(common.clean_ratings(spark, data_dir), common.items(spark, data_dir))
 
 
@@ -109,6 +117,7 @@ FROM clean_ratings JOIN item_catalog USING (movie_id) GROUP BY primary_genre
 
 
 def genre_stats_all_genres(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rating volume, mean and distinct movies per genre, crediting every genre of a movie."""
     return stats.genre_stats_all_genres(common.clean_ratings(spark, data_dir), common.items(spark, data_dir))
 
 
@@ -120,6 +129,7 @@ GROUP BY genre
 
 
 def top_genres(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fifteen primary genres with most ratings."""
     return stats.top_genres(genre_stats(spark, data_dir), 15)
 
 
@@ -133,6 +143,7 @@ FROM g ORDER BY total_ratings DESC, primary_genre LIMIT 15
 
 
 def catalog_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalogue entries and their share per primary genre."""
     return stats.catalog_by_genre(common.items(spark, data_dir))
 
 
@@ -143,6 +154,7 @@ FROM item_catalog GROUP BY primary_genre
 
 
 def genre_options(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The primary genres with ratings, numbered in code-point order, for a genre filter."""
     return stats.genre_options(genre_stats(spark, data_dir))
 
 
@@ -153,6 +165,7 @@ FROM (SELECT DISTINCT primary_genre FROM clean_ratings JOIN item_catalog USING (
 
 
 def title_options(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct non-null titles, compared exactly and numbered in code-point order, for a title search."""
     return cat.title_options(read_table(spark, data_dir, "movie_catalog"))
 
 
@@ -163,6 +176,7 @@ FROM (SELECT DISTINCT title FROM movie_catalog WHERE title IS NOT NULL) t
 
 
 def duplicate_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Titles shared by several catalogue entries, with their ids."""
     return cat.duplicate_titles(read_table(spark, data_dir, "movie_catalog"))
 
 
@@ -173,6 +187,7 @@ FROM movie_catalog WHERE title IS NOT NULL GROUP BY title HAVING count(*) > 1
 
 
 def resolve_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each similar-movie request's title mapped to the lowest catalogue id holding exactly that title."""
     requests = read_table(spark, data_dir, "lookups").filter("page = 'similar'").dropDuplicates(["request_id"])
     return cat.resolve_titles(requests.select("request_id", "title"), read_table(spark, data_dir, "movie_catalog"))
 
@@ -185,6 +200,7 @@ SELECT r.request_id, r.title, t.movie_id, coalesce(t.matches, 0) AS matches FROM
 
 
 def user_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number and mean of clean ratings per user."""
     return stats.user_stats(common.clean_ratings(spark, data_dir))
 
 
@@ -194,6 +210,7 @@ SELECT user_id, count(*) AS num_ratings, sum(rating) / count(*) AS avg_rating FR
 
 
 def activity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Least, greatest, mean and exact median of ratings per user."""
     return stats.activity_summary(stats.user_stats(common.clean_ratings(spark, data_dir)))
 
 
@@ -204,10 +221,12 @@ FROM (SELECT user_id, count(*) AS n FROM clean_ratings GROUP BY user_id) u
 
 
 def approx_activity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """As the activity summary, with an approximate median of bounded memory."""
     return stats.approx_activity_summary(stats.user_stats(common.clean_ratings(spark, data_dir)))
 
 
 def activity_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Equal-width histogram of ratings per user in 40 bins."""
     return stats.activity_histogram(stats.user_stats(common.clean_ratings(spark, data_dir)), 40)
 
 
@@ -231,10 +250,12 @@ ACTIVITY_HISTOGRAM_SQL = with_views(CLEAN_RATINGS_CTE)[:-1] + histogram_sql(
 
 
 def approx_distinct_raters_per_genre(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct raters per primary genre from mergeable sketches."""
     return stats.approx_distinct_raters_per_genre(common.clean_ratings(spark, data_dir), common.items(spark, data_dir))
 
 
 def age_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Equal-width histogram of known ages in 20 bins, with the mean age."""
     return demo.age_histogram(common.profiles(spark, data_dir), 20)
 
 
@@ -243,6 +264,7 @@ AGE_HISTOGRAM_SQL = with_views(CURRENT_VIEWERS_CTE)[:-1] + histogram_sql(
 
 
 def age_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users per right-closed age group; every group has a row."""
     return demo.age_groups(common.profiles(spark, data_dir))
 
 
@@ -258,6 +280,7 @@ FROM range(1, 7) g(bucket) LEFT JOIN c ON c.bucket = g.bucket
 
 
 def gender_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users and share per stored gender value, with a display label."""
     return demo.gender_split(common.profiles(spark, data_dir))
 
 
@@ -270,6 +293,7 @@ FROM current_viewers GROUP BY gender
 
 
 def occupation_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users per stored occupation, ranked."""
     return demo.occupation_counts(common.profiles(spark, data_dir))
 
 
@@ -280,6 +304,7 @@ FROM current_viewers WHERE occupation IS NOT NULL GROUP BY occupation
 
 
 def top_occupations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twelve most common occupations."""
     return demo.top_occupations(demo.occupation_counts(common.profiles(spark, data_dir)), 12)
 
 
@@ -287,6 +312,7 @@ TOP_OCCUPATIONS_SQL = "SELECT * FROM (" + OCCUPATION_COUNTS_SQL + ") t WHERE ran
 
 
 def user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Display profile per user: age, gender label and title-cased occupation."""
     return demo.user_profiles(common.profiles(spark, data_dir))
 
 
@@ -298,6 +324,7 @@ SELECT user_id, age, {GENDER_LABEL_SQL} AS gender_label, {TITLE_CASE_SQL} AS occ
 
 
 def genre_stats_by_age_group(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rating volume, mean and raters per (age group, primary genre)."""
     return demo.genre_stats_by_age_group(common.clean_ratings(spark, data_dir), common.items(spark, data_dir),
                                          common.profiles(spark, data_dir))
 
@@ -312,6 +339,7 @@ GROUP BY 1, 2
 
 
 def genre_stats_by_gender(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rating volume, mean and raters per (stored gender, primary genre)."""
     return demo.genre_stats_by_gender(common.clean_ratings(spark, data_dir), common.items(spark, data_dir),
                                       common.profiles(spark, data_dir))
 
@@ -325,6 +353,7 @@ GROUP BY 1, 2
 
 
 def occupation_rating_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raters, rating volume and mean rating per stored occupation."""
     return demo.occupation_rating_stats(common.clean_ratings(spark, data_dir), common.profiles(spark, data_dir))
 
 

@@ -13,6 +13,7 @@ from marquee.sources.workspace import fresh_folder
 
 
 def top_n_lists(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """Top-``n`` lists of every trained user from the stored factor model, with titles and genres."""
     uf, mf = trained_factors(spark, data_dir)
     return rec.recommend_top_n(uf, mf, common.items(spark, data_dir), n, DEFAULT_PARAMS.rank)
 
@@ -25,20 +26,24 @@ def recommend_top_n(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recommend_unseen(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact top-10 catalogued movies per trained user among movies the user never rated."""
     return unseen_lists(spark, data_dir)
 
 
 def recommend_users_per_item(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten users the model scores highest for each catalogued trained movie."""
     uf, mf = trained_factors(spark, data_dir)
     return rec.recommend_users_per_item(uf, mf, read_table(spark, data_dir, "movie_catalog"), 10, DEFAULT_PARAMS.rank)
 
 
 def similar_by_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest trained movies by cosine of factor vectors, for every trained movie."""
     _, mf = trained_factors(spark, data_dir)
     return rec.similar_by_factors(mf, 10, DEFAULT_PARAMS.rank)
 
 
 def rated_pairs_in_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many list rows are movies the user already rated in training."""
     train = common.hash_split(spark, data_dir).filter("is_train")
     return rec.rated_pairs_in_lists(top_n_lists(spark, data_dir), train)
 
@@ -52,6 +57,7 @@ def sample_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unseen_lists(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """Exact top-``n`` unseen catalogued movies per trained user."""
     uf, mf = trained_factors(spark, data_dir)
     return rec.recommend_unseen(uf, mf, common.items(spark, data_dir), common.clean_ratings(spark, data_dir),
                                 n, DEFAULT_PARAMS.rank)

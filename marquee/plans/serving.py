@@ -21,10 +21,12 @@ from marquee.sources.tables import read_table
 
 
 def stored_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored lists used for serving: each user's ten best-rated catalogued movies."""
     return rec.standin_lists(common.clean_ratings(spark, data_dir), common.items(spark, data_dir))
 
 
 def standin_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored-list stand-ins built from ratings, with rank, title, genre and score."""
     return stored_lists(spark, data_dir)
 
 
@@ -50,6 +52,7 @@ served AS (
 
 
 def serve_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answers to the recommendation-page requests from the stored lists."""
     requests = rec.recommend_requests(read_table(spark, data_dir, "lookups"))
     return rec.serve(requests, stored_lists(spark, data_dir))
 
@@ -65,6 +68,7 @@ CARDS_CTE = """cards AS (
 
 
 def recommendation_cards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Display score, star string and short title of every stored list row."""
     return rec.recommendation_cards(stored_lists(spark, data_dir))
 
 
@@ -72,6 +76,7 @@ RECOMMENDATION_CARDS_SQL = LISTS_VIEWS + ", " + CARDS_CTE + " SELECT * FROM card
 
 
 def genre_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Primary-genre counts within each user's stored list."""
     return rec.genre_mix(stored_lists(spark, data_dir))
 
 
@@ -79,6 +84,7 @@ GENRE_MIX_SQL = LISTS_VIEWS + "SELECT user_id, primary_genre, count(*) AS count
 
 
 def genre_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recommendations beside ratings per primary genre, for the twelve most recommended genres."""
     genre_stats = stats.genre_stats(common.clean_ratings(spark, data_dir), common.items(spark, data_dir))
     return rec.genre_coverage(stored_lists(spark, data_dir), genre_stats)
 
@@ -92,6 +98,7 @@ FROM rc JOIN gs USING (primary_genre) ORDER BY rec_count DESC, primary_genre LIM
 
 
 def item_audience(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users whose stored list contains each movie."""
     return sim.item_audience(stored_lists(spark, data_dir))
 
 
@@ -99,6 +106,7 @@ ITEM_AUDIENCE_SQL = LISTS_VIEWS + "SELECT movie_id, count(DISTINCT user_id) AS a
 
 
 def item_audience_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The (movie, user) pairs behind each movie's audience, with the list position."""
     return sim.item_audience_members(stored_lists(spark, data_dir))
 
 
@@ -117,6 +125,7 @@ ranked AS (
 
 
 def similar_items_all(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten most co-recommended movies of every movie in the stored lists."""
     return sim.similar_items_all(stored_lists(spark, data_dir), 10)
 
 
@@ -126,6 +135,7 @@ SELECT seed_movie_id, position, movie_id, co_count, avg_score, similarity_pct FR
 
 
 def similar_items_notebook(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fifteen most co-recommended movies of every seed, by count, with mean score."""
     return sim.similar_items_notebook(stored_lists(spark, data_dir), 15)
 
 
@@ -135,6 +145,7 @@ SELECT seed_movie_id, position, movie_id, co_count, avg_score FROM ranked WHERE
 
 
 def similar_items_for_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answers to the similar-movie requests: co-recommended movies of the resolved seed."""
     requests = read_table(spark, data_dir, "lookups").filter("page = 'similar'").dropDuplicates(["request_id"])
     resolved = cat.resolve_titles(requests.select("request_id", "title"), read_table(spark, data_dir, "movie_catalog"))
     return sim.similar_items_for_requests(resolved, stored_lists(spark, data_dir), 10)
@@ -150,6 +161,7 @@ FROM res JOIN ranked USING (seed_movie_id) WHERE position <= 10
 
 
 def recommendation_page_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each served card beside the requesting user's display profile."""
     lists = stored_lists(spark, data_dir)
     requests = rec.recommend_requests(read_table(spark, data_dir, "lookups"))
     served = rec.serve(requests, lists)

@@ -32,6 +32,7 @@ def _csv(spark: SparkSession, schema: T.StructType, path: str, sep: str, encodin
 
 
 def read_ratings(spark: SparkSession, path: str, sep: str = "\t") -> DataFrame:
+    """Tab-separated ratings as the rating feed (loaded_at is ts)."""
     schema = T.StructType([T.StructField("user_id", T.LongType()), T.StructField("movie_id", T.LongType()),
                            T.StructField("rating", T.FloatType()), T.StructField("epoch", T.LongType())])
     raw = _csv(spark, schema, path, sep)
@@ -40,10 +41,12 @@ def read_ratings(spark: SparkSession, path: str, sep: str = "\t") -> DataFrame:
 
 
 def read_items(spark: SparkSession, path: str, sep: str = "|", encoding: str = "ISO-8859-1") -> DataFrame:
+    """The pipe-separated Latin-1 item file as the 24-field catalogue."""
     return _csv(spark, MOVIE_CATALOG, path, sep, encoding)
 
 
 def read_users(spark: SparkSession, path: str, sep: str = "|") -> DataFrame:
+    """The pipe-separated user file as one profile version per user."""
     schema = T.StructType([T.StructField("user_id", T.LongType()), T.StructField("age", T.IntegerType()),
                            T.StructField("gender", T.StringType()), T.StructField("occupation", T.StringType()),
                            T.StructField("zip", T.StringType())])
@@ -61,5 +64,6 @@ def read_genres(spark: SparkSession, path: str, sep: str = "|") -> DataFrame:
 
 
 def read_occupations(spark: SparkSession, path: str) -> DataFrame:
+    """One occupation name per line."""
     schema = T.StructType([T.StructField("occupation", T.StringType())])
     return _csv(spark, schema, path, "\t").filter(F.col("occupation").isNotNull() & (F.col("occupation") != ""))

@@ -20,15 +20,18 @@ REGISTRY_SCHEMA = "registered_at long, location string, label string"
 
 
 def new_location(folder: str) -> str:
+    """A fresh, never-used folder under ``folder``."""
     return f"{folder.rstrip('/')}/run-{time.time_ns()}-{uuid.uuid4().hex[:8]}"
 
 
 def register(spark: SparkSession, folder: str, location: str, label: str = "") -> None:
+    """Record ``location`` as the newest complete output under ``folder``."""
     row = spark.createDataFrame([(time.time_ns(), location, label)], REGISTRY_SCHEMA)
     row.coalesce(1).write.mode("append").parquet(f"{folder.rstrip('/')}/_registry")
 
 
 def latest(spark: SparkSession, folder: str, label: str = "") -> str | None:
+    """The newest registered location under ``folder`` with ``label``, or None."""
     try:
         reg = spark.read.schema(REGISTRY_SCHEMA).parquet(f"{folder.rstrip('/')}/_registry")
         rows = reg.filter(F.col("label") == label).orderBy(F.desc("registered_at")).limit(1).collect()

@@ -19,6 +19,7 @@ class MissingInputError(FileNotFoundError):
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Path of input table ``name`` in ``data_dir``."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 

@@ -33,6 +33,7 @@ def distinct_valid_events(feed: DataFrame) -> DataFrame:
 
 
 def is_late(loaded_at: F.Column, ts: F.Column) -> F.Column:
+    """True for rows without ts or arriving more than the lateness limit after ts."""
     return ts.isNull() | (loaded_at > ts + F.expr(f"INTERVAL {LATE_AFTER}"))
 
 

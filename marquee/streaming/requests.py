@@ -39,6 +39,7 @@ class RequestAnswers:
 
 
 def request_stream(lookups: DataFrame) -> DataFrame:
+    """Requests with copies of one request dropped (copies share their request time)."""
     return lookups.withWatermark("asked_at", REDELIVERY_WINDOW).dropDuplicatesWithinWatermark(["request_id"])
 
 
@@ -52,6 +53,7 @@ def serve_stream(spark: SparkSession, lookups: DataFrame, lists: DataFrame, fold
 
 
 def stream_serve_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answer streamed recommendation requests against fixed stored lists; returns all answers."""
     from marquee.plans.serving import stored_lists
 
     checkpoint_root(spark)
