@@ -95,10 +95,13 @@ def standin_lists(clean: DataFrame, items: DataFrame, n: int = 10, score_factor:
     Ordered by rating descending then movie_id; score = ``score_factor`` * rating.
     The per-user cut runs partially before the shuffle.
     """
-    rated = clean.join(items.select("movie_id", "title", "primary_genre"), "movie_id")
+    # keep catalogued movies through a join on the id column alone, cut each user's
+    # list, and only then attach titles and genres to the (at most n) kept rows
+    rated = clean.join(items.select("movie_id"), "movie_id", "left_semi")
     top = top_per_group(rated, ["user_id"], [F.desc("rating"), F.asc("movie_id")], n)
-    return top.select("user_id", "rank", "movie_id", "title", "primary_genre",
-                      (F.lit(score_factor) * F.col("rating").cast("double")).alias("score"))
+    named = top.join(items.select("movie_id", "title", "primary_genre"), "movie_id")
+    return named.select("user_id", "rank", "movie_id", "title", "primary_genre",
+                        (F.lit(score_factor) * F.col("rating").cast("double")).alias("score"))
 
 
 def recommend_requests(lookups: DataFrame) -> DataFrame:
