@@ -30,8 +30,11 @@ class RequestAnswers:
         self.store = KeyedStore(spark, self.path, ANSWER_SCHEMA, [], [])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        answered = self.store.log(below_batch=batch_id).select("request_id").distinct()
-        todo = rec.recommend_requests(batch).join(answered, "request_id", "left_anti")
+        """Answer this batch's new requests; requests answered by earlier batches are skipped."""
+        requests = rec.recommend_requests(batch)
+        answered = (self.store.log(below_batch=batch_id).select("request_id")
+                    .join(requests.select("request_id"), "request_id", "left_semi").distinct())
+        todo = requests.join(answered, "request_id", "left_anti")
         self.store.write_batch(rec.serve(todo, self.lists), batch_id)
 
     def result(self) -> DataFrame:
