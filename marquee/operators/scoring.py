@@ -93,10 +93,10 @@ def _kernel(k: int, rank: int, score_type: str, exclude_self: bool, has_exclusio
                 cids = batch.column("c_ids")[i].values.to_numpy(zero_copy_only=False).astype(np.int64)
                 qv = batch.column("q_vec")[i].values.to_numpy(zero_copy_only=False).reshape(len(qids), rank)
                 cv = batch.column("c_vec")[i].values.to_numpy(zero_copy_only=False).reshape(len(cids), rank)
+                s = qv.astype(np.float64) @ cv.astype(np.float64).T
                 if score_type == "float":
-                    s = (qv.astype(np.float64) @ cv.astype(np.float64).T).astype(np.float32).astype(np.float64)
-                else:
-                    s = qv.astype(np.float64) @ cv.astype(np.float64).T
+                    # dot products are accumulated in double and ranked as the floats they are returned as
+                    s = s.astype(np.float32)
                 if exclude_self:
                     s[qids[:, None] == cids[None, :]] = -np.inf
                 if has_exclusions:
@@ -112,7 +112,8 @@ def _kernel(k: int, rank: int, score_type: str, exclude_self: bool, has_exclusio
                 sel = s[rows, cols]
                 ok = np.isfinite(sel)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(qids[rows[ok]]), pa.array(cids[cols[ok]]), pa.array(sel[ok])], schema=out_schema)
+                    [pa.array(qids[rows[ok]]), pa.array(cids[cols[ok]]), pa.array(sel[ok].astype(np.float64))],
+                    schema=out_schema)
 
     return run
 
