@@ -31,3 +31,12 @@ def test_scans_read_only_needed_columns(spark, data_root):
 def test_per_user_top_k_is_cut_before_the_shuffle(spark, data_root):
     text = plan(serving.standin_lists(spark, f"{data_root}/sf0.001"))
     assert "WindowGroupLimit" in text and "Partial" in text
+
+
+def test_scoring_pairs_blocks_through_an_equi_join(spark):
+    from marquee.operators.scoring import blocked_top_k
+
+    vecs = spark.createDataFrame([(i, [float(i % 3), 1.0]) for i in range(50)], "id long, features array<float>")
+    text = plan(blocked_top_k(vecs, vecs, 3, rank=2, query_block_rows=8, cand_block_rows=16))
+    assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
+    assert "MapInArrow" in text or "PythonMapInArrow" in text
