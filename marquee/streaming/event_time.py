@@ -25,7 +25,9 @@ def distinct_valid_events(feed: DataFrame) -> DataFrame:
     """Valid rating events, each exact re-delivery counted once.
 
     Re-deliveries are whole-row copies with the same arrival time, so the
-    de-duplication state only has to cover a short arrival-time window.
+    de-duplication state only has to cover a short arrival-time window. The
+    feed arrives in ``loaded_at`` order; a file whose rows are more than that
+    window older than rows already seen would be treated as late by Spark.
     """
     valid = cleaning.valid_ratings(feed)
     return valid.withWatermark("loaded_at", REDELIVERY_WINDOW).dropDuplicatesWithinWatermark(
