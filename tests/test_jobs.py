@@ -163,3 +163,19 @@ def test_unseen_serving_follows_the_serving_rules(spark, data_root):
             assert (q.user_id, x.movie_id) in lists
             if q.genres:
                 assert x.primary_genre in q.genres
+
+
+def test_id_index_extends_across_inputs(spark, data_root, scratch):
+    from marquee.plans.ingest import extend_id_index
+
+    path = f"{scratch}/index"
+    small = common.clean_ratings(spark, f"{data_root}/sf0.001")
+    first = {(r.kind, r.id): r.idx for r in extend_id_index(spark, small, path).collect()}
+    again = {(r.kind, r.id): r.idx for r in extend_id_index(spark, small, path).collect()}
+    assert again == first
+    bigger = common.clean_ratings(spark, f"{data_root}/sf0.01").unionByName(small)
+    grown = {(r.kind, r.id): r.idx for r in extend_id_index(spark, bigger, path).collect()}
+    assert all(grown[k] == v for k, v in first.items())
+    for kind in ("user", "movie"):
+        idx = sorted(v for (k, _), v in grown.items() if k == kind)
+        assert idx == list(range(len(idx)))
