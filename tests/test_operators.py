@@ -241,3 +241,23 @@ def test_serving_cut_comes_before_the_filter(spark):
         got.setdefault(r.request_id, []).append((r.position, r.movie_id))
     assert len(got[1]) == 10 and [m for _, m in sorted(got[2])] == [102, 104, 106, 108, 110]
     assert 3 not in got and 4 not in got
+
+
+def test_lists_and_stats_with_one_dominant_user(spark):
+    # made-up ratings for the test: user 1 holds about a third of all rows
+    rows = [(1, m, float(1 + (m * 7) % 5)) for m in range(3000)]
+    rows += [(u, m, float(1 + (u + m) % 5)) for u in range(2, 200) for m in range(30)]
+    clean = spark.createDataFrame(rows, "user_id long, movie_id long, rating double")
+    items = spark.createDataFrame([(m, f"t{m}", "Drama") for m in range(3000)], "movie_id long, title string, primary_genre string")
+    lists = rec.standin_lists(clean, items)
+    got = {}
+    for r in lists.collect():
+        got.setdefault(r.user_id, []).append((r.rank, r.movie_id))
+    want = {}
+    for u, m, r in sorted(rows, key=lambda x: (x[0], -x[2], x[1])):
+        want.setdefault(u, [])
+        if len(want[u]) < 10:
+            want[u].append(m)
+    assert {u: [m for _, m in sorted(v)] for u, v in got.items()} == want
+    counts = {r.user_id: r.num_ratings for r in stats.user_stats(clean).collect()}
+    assert counts[1] == 3000 and counts[2] == 30
