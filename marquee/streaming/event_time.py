@@ -84,13 +84,16 @@ HOURLY_WATERMARK = "2 hours"
 
 
 def hourly_counts(feed: DataFrame, watermark: str = HOURLY_WATERMARK) -> DataFrame:
-    """Per movie and event-time hour, the number of valid ratings, emitted once the hour closes.
+    """Per movie and event-time hour, the number of distinct valid ratings, emitted once the hour closes.
 
     Ratings older than the watermark when they arrive are dropped, as a live
     dashboard would drop them; rows without a time cannot be placed.
     """
     valid = cleaning.valid_ratings(feed).filter(F.col("ts").isNotNull())
-    counts = (valid.withWatermark("ts", watermark)
+    # an exact re-delivery is the same rating event: count it once
+    events = valid.withWatermark("ts", watermark).dropDuplicatesWithinWatermark(
+        ["user_id", "movie_id", "rating", "ts", "loaded_at"])
+    counts = (events
               .groupBy(F.window("ts", "1 hour"), "movie_id")
               .agg(F.count(F.lit(1)).alias("ratings")))
     return counts.select(F.col("window.start").alias("hour_start"), F.col("window.end").alias("hour_end"),
@@ -118,14 +121,16 @@ GROUP BY 1
 
 
 def genre_hourly_counts(feed: DataFrame, items: DataFrame, watermark: str = HOURLY_WATERMARK) -> DataFrame:
-    """Per primary genre and event-time hour, valid ratings of catalogued movies, emitted once the hour closes.
+    """Per primary genre and event-time hour, distinct valid ratings of catalogued movies, emitted once the hour closes.
 
     The stream is joined with the static catalogue (movie_id, primary_genre);
     ratings of uncatalogued movies drop out.
     """
-    valid = cleaning.valid_ratings(feed).filter(F.col("ts").isNotNull()).select("movie_id", "ts")
-    genres = valid.join(items.select("movie_id", "primary_genre"), "movie_id")
-    counts = (genres.withWatermark("ts", watermark)
+    valid = cleaning.valid_ratings(feed).filter(F.col("ts").isNotNull())
+    events = valid.withWatermark("ts", watermark).dropDuplicatesWithinWatermark(
+        ["user_id", "movie_id", "rating", "ts", "loaded_at"])
+    genres = events.select("movie_id", "ts").join(items.select("movie_id", "primary_genre"), "movie_id")
+    counts = (genres
               .groupBy(F.window("ts", "1 hour"), "primary_genre")
               .agg(F.count(F.lit(1)).alias("ratings")))
     return counts.select(F.col("window.start").alias("hour_start"), F.col("window.end").alias("hour_end"),

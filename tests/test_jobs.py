@@ -103,6 +103,7 @@ def test_hourly_windows_close_behind_the_watermark(spark, scratch):
     t0 = dt.datetime(2022, 5, 1, 10, 0)
     h = dt.timedelta(hours=1)
     first = [(1, 7, 4.0, t0 + dt.timedelta(minutes=5), t0), (2, 7, 5.0, t0 + dt.timedelta(minutes=50), t0),
+             (2, 7, 5.0, t0 + dt.timedelta(minutes=50), t0),  # re-delivered
              (3, 8, 3.0, t0 + h, t0 + h), (4, 7, 2.5, t0, t0)]
     second = [(5, 7, 4.0, t0 + 5 * h, t0 + 5 * h)]
     third = [(7, 9, 4.0, t0 + 6 * h, t0 + 6 * h)]
