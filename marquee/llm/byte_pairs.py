@@ -13,12 +13,13 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm.words import read_text_table, text_slices
+from marquee.llm.words import read_text_table, text_slices, tokenizer_path
 
 # The split pattern that byte-level vocabularies of this kind are trained with.
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 # Pieces that are one word by that pattern, told without splitting them.
 PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ÿ]+$"
+VOCABULARY = "byte_bpe_50k.json"
 NO_RANK = np.iinfo(np.int64).max
 
 
@@ -238,8 +239,9 @@ def decode_tokens(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
     return encoded.select("doc_id", "tokens").mapInArrow(run, "doc_id long, tokens binary, text string")
 
 
-def byte_pair_round_trip(spark: SparkSession, data_dir: str, tokenizer_file: str) -> DataFrame:
+def byte_pair_round_trip(spark: SparkSession, data_dir: str, tokenizer_file: str | None = None) -> DataFrame:
     """Encode the documents table, decode it again, and return token counts and digests of both sides."""
+    tokenizer_file = tokenizer_file or tokenizer_path(VOCABULARY)
     encoded = encode_texts(read_text_table(spark, data_dir, "documents"), tokenizer_file)
     return decode_tokens(encoded, tokenizer_file).select(
         "doc_id", (F.length("tokens") / 4).cast("long").alias("n_tokens"),

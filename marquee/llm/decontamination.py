@@ -16,6 +16,8 @@ from marquee.llm.words import cut_lineage, read_text_table
 
 SHINGLE_WORDS = 5
 SKETCH = 32
+PUNCTUATION = ".,;:!?\"'()[]{}*_-"
+MOST_WORDS = 2**31 - 1
 #: Standard deviations by which a sketch may fall short of the threshold and still be confirmed.
 MARGIN = 4
 #: Sketches up to this many rows (about 50 MB) are broadcast; Spark shuffles larger ones.
@@ -25,15 +27,20 @@ MOST_BROADCAST_ROWS = 2_000_000
 def shingles(rows: DataFrame, key: str) -> DataFrame:
     """The five-word shingles of ``text``, hashed, one row for each: (key, shingle).
 
-    Words are in lower case and without punctuation. Texts under five words, or null, have none.
+    Words stand between white space; they are compared in lower case and without
+    punctuation around them. Texts under five words, or null, have none.
     """
+    text = F.lower("text")
+    for space in "\n\r\t":
+        text = F.replace(text, F.lit(space), F.lit(" "))
     # each step is a column of its own: an expression inside a lambda would be computed anew for every element
-    return (rows.select(key, F.split(F.lower("text"), r"[^\p{L}\p{N}]+").alias("words"))
-            .select(key, F.transform(F.array_remove("words", ""), lambda w: F.xxhash64(w)).alias("hashes"))
-            .where(F.size("hashes") >= SHINGLE_WORDS)
-            .select(key, F.explode(F.transform(
-                F.sequence(F.lit(0), F.size("hashes") - SHINGLE_WORDS),
-                lambda i: F.xxhash64(*[F.get("hashes", i + k) for k in range(SHINGLE_WORDS)]))).alias("shingle")))
+    hashes = (rows.select(key, F.split(text, " ").alias("words"))
+              .select(key, F.transform(F.array_remove("words", ""), lambda w: F.xxhash64(F.btrim(w, F.lit(PUNCTUATION))))
+                      .alias("w0")))
+    following = [F.slice("w0", k + 1, MOST_WORDS).alias(f"w{k}") for k in range(1, SHINGLE_WORDS)]
+    return (hashes.select(key, F.explode(F.arrays_zip("w0", *following)).alias("run"))
+            .where(F.col(f"run.w{SHINGLE_WORDS - 1}").isNotNull())
+            .select(key, F.xxhash64(*[F.col(f"run.w{k}") for k in range(SHINGLE_WORDS)]).alias("shingle")))
 
 
 def contaminated(docs: DataFrame, items: DataFrame, containment: float = 0.8) -> DataFrame:

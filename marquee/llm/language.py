@@ -156,6 +156,18 @@ def identify_languages(docs: DataFrame, langs: list[str], model: np.ndarray) ->
         run, "doc_id long, lang_pred string, score double, shares map<string, double>")
 
 
+def keep_identified(docs: DataFrame, langs: list[str], model: np.ndarray) -> DataFrame:
+    """The rows of ``docs``, all columns, whose text has a recognisable language; null and letterless texts go."""
+    shared = docs.sparkSession.sparkContext.broadcast((langs, model))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches):
+            _, known = mixtures(Words(batch.column("text")), shared.value[1])
+            yield batch.filter(pa.array(known))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 def is_held_out(doc_id: str = "doc_id") -> Column:
     """The third of the documents whose labels the model never sees."""
     return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % 3 == 1, F.lit(False))

@@ -214,6 +214,19 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
             .withColumn("kept", F.col("doc_id") == F.col("component_id")))
 
 
+def drop_near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
+    """``docs``, all columns, with one row left of each group of near duplicates: the one with the smallest doc_id.
+
+    Rows that share a doc_id are one document, so one of them stays. Rows with a null doc_id stay.
+    """
+    dropped = cut_lineage(near_duplicates(docs, percent).where("NOT kept").select("doc_id").distinct())
+    repeated = cut_lineage(docs.where("doc_id IS NOT NULL").groupBy("doc_id").agg(F.count("*").alias("n"))
+                           .where("n > 1").select("doc_id").join(dropped, "doc_id", "left_anti"))
+    return (docs.join(dropped.union(repeated), "doc_id", "left_anti")
+            .union(docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
+            .select(docs.columns))
+
+
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate groups of the documents table at 85 percent similarity."""
     return near_duplicates(read_text_table(spark, data_dir, "documents"))

@@ -20,9 +20,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marquee.llm.byte_pairs import byte_characters, offsets, space_pieces, spread
-from marquee.llm.words import read_text_table, text_slices
+from marquee.llm.words import read_text_table, text_slices, tokenizer_path
 from marquee.sources.workspace import fresh_folder
 
+VOCABULARY = "word_bpe_49k.json"
 SHARD_TOKENS = 4_000_000
 RANK_BLOCK = 512
 KNOWN_WORDS = 400_000
@@ -272,12 +273,13 @@ def find_token(spark: SparkSession, path: str, token: int) -> DataFrame:
         run, "doc_id long, occurrences long, first_at long")
 
 
-def token_shards(spark: SparkSession, data_dir: str, tokenizer_file: str, end_id: int = 1) -> DataFrame:
+def token_shards(spark: SparkSession, data_dir: str, tokenizer_file: str | None = None, end_id: int = 1) -> DataFrame:
     """Store the documents table as token shards in a new folder and return what the files hold.
 
     Per document: start, n_tokens (the end id included) and ids_crc32 over its ids.
     """
     path = fresh_folder(spark, "token_shards", data_dir)
-    write_token_shards(read_text_table(spark, data_dir, "documents"), tokenizer_file, end_id, path)
+    write_token_shards(read_text_table(spark, data_dir, "documents"),
+                       tokenizer_file or tokenizer_path(VOCABULARY), end_id, path)
     return read_token_shards(spark, path).select(
         "doc_id", "start", (F.length("tokens") / 4).cast("long").alias("n_tokens"), F.crc32("tokens").alias("ids_crc32"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,6 +19,11 @@ def read_text_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def tokenizer_path(name: str) -> str:
+    """A vocabulary file in the folder that the environment variable TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """A reliable checkpoint under ``spark.checkpoint.dir``; it outlives any executor."""
     checkpoint_root(df.sparkSession)
