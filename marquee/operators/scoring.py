@@ -41,8 +41,12 @@ QUERY_BLOCK_ROWS = 2048
 CANDIDATE_BLOCK_ROWS = 4096
 
 
-def _blocks(vectors: DataFrame, id_col: str, blocks: int, prefix: str) -> DataFrame:
-    keyed = vectors.select(F.col(id_col).alias("id"), F.col("features").cast("array<float>").alias("f"))
+# Candidate blocks that one task scores in turn against its query block, keeping only a running top k.
+CANDIDATE_RUN = 32
+
+
+def _blocks(vectors: DataFrame, id_col: str, blocks: int, prefix: str, element: str) -> DataFrame:
+    keyed = vectors.select(F.col(id_col).alias("id"), F.col("features").cast(f"array<{element}>").alias("f"))
     keyed = keyed.withColumn("blk", F.pmod(F.xxhash64("id"), F.lit(blocks)))
     grouped = keyed.groupBy("blk").agg(F.collect_list(F.struct("id", "f")).alias("rows"))
     return grouped.select(F.col("blk").alias(f"{prefix}_blk"),
@@ -83,12 +87,26 @@ def _positions(ids: np.ndarray, wanted: np.ndarray):
     return pos, ids[pos] == wanted
 
 
+def _best(qids: np.ndarray, cids: np.ndarray, scores: np.ndarray, k: int):
+    """The k best of several partial lists per query, ties to the lower candidate id."""
+    order = np.lexsort((cids, -scores, qids))
+    qids, cids, scores = qids[order], cids[order], scores[order]
+    keep = np.arange(len(qids)) - np.searchsorted(qids, qids) < k
+    return qids[keep], cids[keep], scores[keep]
+
+
 def _kernel(k: int, rank: int, score_type: str, exclude_self: bool, has_exclusions: bool):
     out_schema = pa.schema([("qid", pa.int64()), ("cid", pa.int64()), ("score", pa.float64())])
 
     def run(batches):
+        group, held = None, None
         for batch in batches:
             for i in range(batch.num_rows):
+                key = (batch.column("q_blk")[i].as_py(), batch.column("c_run")[i].as_py())
+                if held is not None and key != group:
+                    yield pa.RecordBatch.from_arrays([pa.array(x) for x in held], schema=out_schema)
+                    held = None
+                group = key
                 qids = batch.column("q_ids")[i].values.to_numpy(zero_copy_only=False).astype(np.int64)
                 cids = batch.column("c_ids")[i].values.to_numpy(zero_copy_only=False).astype(np.int64)
                 qv = batch.column("q_vec")[i].values.to_numpy(zero_copy_only=False).reshape(len(qids), rank)
@@ -97,6 +115,9 @@ def _kernel(k: int, rank: int, score_type: str, exclude_self: bool, has_exclusio
                 if score_type == "float":
                     # dot products are accumulated in double and ranked as the floats they are returned as
                     s = s.astype(np.float32)
+                else:
+                    # parallel vectors differ in the last bits only; they have to tie
+                    s = np.clip(np.round(s, 12), -1.0, 1.0)
                 if exclude_self:
                     s[qids[:, None] == cids[None, :]] = -np.inf
                 if has_exclusions:
@@ -111,9 +132,10 @@ def _kernel(k: int, rank: int, score_type: str, exclude_self: bool, has_exclusio
                 rows, cols = _select_top(s, cids, k)
                 sel = s[rows, cols]
                 ok = np.isfinite(sel)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(qids[rows[ok]]), pa.array(cids[cols[ok]]), pa.array(sel[ok].astype(np.float64))],
-                    schema=out_schema)
+                found = qids[rows[ok]], cids[cols[ok]], sel[ok].astype(np.float64)
+                held = found if held is None else _best(*map(np.concatenate, zip(held, found)), k)
+        if held is not None:
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in held], schema=out_schema)
 
     return run
 
@@ -139,8 +161,9 @@ def blocked_top_k(queries: DataFrame, candidates: DataFrame, k: int, *, rank: in
         return queries.sparkSession.createDataFrame([], schema)
     qb = max(1, math.ceil(nq / query_block_rows))
     cb = max(1, math.ceil(nc / cand_block_rows))
-    qblocks = _blocks(queries, query_id, qb, "q")
-    cblocks = _blocks(candidates, cand_id, cb, "c")
+    element = "double" if cosine else "float"
+    qblocks = _blocks(queries, query_id, qb, "q", element)
+    cblocks = _blocks(candidates, cand_id, cb, "c", element)
     # every query block meets every candidate block once: each query block is
     # replicated once per candidate block and joined on the candidate block id,
     # so candidate blocks are shuffled to their consumers instead of broadcast
@@ -152,8 +175,10 @@ def blocked_top_k(queries: DataFrame, candidates: DataFrame, k: int, *, rank: in
               .withColumn("c_blk", F.pmod(F.xxhash64("cid"), F.lit(cb)))
               .groupBy("q_blk", "c_blk").agg(F.collect_list("qid").alias("x_q"), F.collect_list("cid").alias("x_c")))
         pairs = pairs.join(ex, ["q_blk", "c_blk"], "left")
-    # one block pair per task, so the kernel's memory stays one block pair
-    pairs = pairs.repartition(qb * cb)
+    # a task takes one query block and a run of candidate blocks, in turn: its memory stays one
+    # block pair, and it returns k rows per query however many candidates it has seen
+    pairs = pairs.withColumn("c_run", F.floor(F.col("c_blk") / CANDIDATE_RUN))
+    pairs = pairs.repartition(qb * math.ceil(cb / CANDIDATE_RUN), "q_blk", "c_run").sortWithinPartitions("q_blk", "c_run")
     scored = pairs.mapInArrow(_kernel(k, rank, "double" if cosine else "float", exclude_self, exclude is not None),
                               T.StructType([T.StructField("qid", T.LongType()), T.StructField("cid", T.LongType()),
                                             T.StructField("score", T.DoubleType())]))

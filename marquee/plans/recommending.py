@@ -56,9 +56,11 @@ def sample_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
-def unseen_lists(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
-    """Exact top-``n`` unseen catalogued movies per trained user."""
+def unseen_lists(spark: SparkSession, data_dir: str, n: int = 10, users: DataFrame | None = None) -> DataFrame:
+    """Exact top-``n`` unseen catalogued movies per trained user, or only for those in ``users`` (user_id)."""
     uf, mf = trained_factors(spark, data_dir)
+    if users is not None:
+        uf = uf.join(users.select("user_id"), "user_id", "left_semi")
     return rec.recommend_unseen(uf, mf, common.items(spark, data_dir), common.clean_ratings(spark, data_dir),
                                 n, DEFAULT_PARAMS.rank)
 
@@ -69,6 +71,7 @@ def serve_unseen_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     Same rules as serving stored lists: exact primary-genre filter after the
     cut, score order, top_n (10 when null); the score is the model's prediction.
     """
-    lists = unseen_lists(spark, data_dir).withColumn("score", F.col("predicted_rating").cast("double"))
     requests = rec.recommend_requests(read_table(spark, data_dir, "lookups"))
+    lists = (unseen_lists(spark, data_dir, users=requests)
+             .withColumn("score", F.col("predicted_rating").cast("double")))
     return rec.serve(requests, lists)

@@ -64,3 +64,22 @@ def test_short_lists_when_few_candidates(spark):
     c = {5: np.ones(3), 6: np.ones(3) * 2}
     got = collect(blocked_top_k(as_df(spark, q), as_df(spark, c), 10, rank=3))
     assert got == {1: [6, 5]}
+
+
+def test_parallel_vectors_tie_at_a_cosine_of_one(spark):
+    # made-up vectors that differ in length only
+    vecs = as_df(spark, {i: np.array([0.1, 0.3, 0.7]) * (1 + i / 7) for i in range(1, 13)})
+    got = blocked_top_k(vecs, vecs, 5, rank=3, exclude_self=True, cosine=True, cand_block_rows=3).collect()
+    assert max(r.score for r in got) <= 1.0
+    for query in range(1, 13):
+        found = [r.cid for r in sorted(got, key=lambda r: r["rank"]) if r.qid == query]
+        assert found == [i for i in range(1, 13) if i != query][:5]
+
+
+def test_many_candidate_blocks_leave_k_rows_per_query(spark):
+    rng = np.random.default_rng(3)
+    q, c = ({i: rng.normal(size=4) for i in range(n)} for n in (9, 400))
+    got = blocked_top_k(as_df(spark, q), as_df(spark, c), 6, rank=4, query_block_rows=4, cand_block_rows=5).collect()
+    want = brute({i: v.astype(np.float32).astype(float) for i, v in q.items()},
+                 {i: v.astype(np.float32).astype(float) for i, v in c.items()}, 6)
+    assert {i: [r.cid for r in sorted(got, key=lambda r: r["rank"]) if r.qid == i] for i in q} == want
