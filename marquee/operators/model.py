@@ -53,13 +53,15 @@ def dot(a: Column, b: Column) -> Column:
     return F.aggregate(prods, F.lit(0.0), lambda acc, x: acc + x)
 
 
-# Ratings per ALS block: the block count grows with the input, up to the cluster's parallelism.
-ROWS_PER_BLOCK = 20_000
+def als_blocks(rows: int) -> int:
+    """MLlib block count for ``rows`` ratings: one per hundred times their square root.
 
-
-def als_blocks(spark, rows: int) -> int:
-    """MLlib block count for ``rows`` ratings: grows with the input, capped by the parallelism."""
-    return max(1, min(spark.sparkContext.defaultParallelism, math.ceil(rows / ROWS_PER_BLOCK)))
+    MLlib seeds the factors block by block, so the count depends on the input
+    alone and the same ratings give the same model on any machine. Blocks and
+    ratings per block grow together: ten billion ratings make a thousand blocks
+    of ten million.
+    """
+    return max(1, math.ceil(math.sqrt(rows) / 100))
 
 
 @dataclass(frozen=True)
@@ -89,7 +91,7 @@ def fit_prepared(prepared: AlsInput, params: AlsParams = AlsParams(), blocks: in
                  ) -> tuple[ALSModel, DataFrame, DataFrame, float]:
     """Fit ALS on a prepared input; factors come back keyed by the 64-bit ids."""
     if blocks is None:
-        blocks = als_blocks(prepared.indexed.sparkSession, prepared.rows)
+        blocks = als_blocks(prepared.rows)
     als = ALS(rank=params.rank, maxIter=params.max_iter, regParam=params.reg_param, seed=params.seed,
               implicitPrefs=params.implicit, userCol="u", itemCol="m", ratingCol="rating",
               coldStartStrategy="drop", nonnegative=False, numUserBlocks=blocks, numItemBlocks=blocks)

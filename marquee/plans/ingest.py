@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import hashlib
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +15,7 @@ from marquee.plans.common import CLEAN_RATINGS_CTE, CURRENT_VIEWERS_CTE, ITEM_CA
 from marquee.sources.keyed_store import KeyedStore
 from marquee.sources.schemas import VIEWERS
 from marquee.sources.tables import read_table, table_path
-from marquee.sources.workspace import fresh_folder, job_folder
+from marquee.sources.workspace import fresh_folder, input_fingerprint, job_folder
 
 
 def clean_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,8 +79,10 @@ def upsert_profiles(spark: SparkSession, versions: DataFrame, store_path: str, b
 def current_viewers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current profile per user, kept in a stored users table merged from the profile versions."""
     store_path = job_folder(spark, "users_table", data_dir)
-    # the whole versions table is one batch; its id is fixed so that a re-run replays it
-    store = upsert_profiles(spark, read_table(spark, data_dir, "viewers"), store_path, batch_id=0)
+    # a delivery is one batch, numbered by its content: a re-run replays it, another delivery adds to the table
+    delivery = input_fingerprint(spark, table_path(data_dir, "viewers"))
+    store = upsert_profiles(spark, read_table(spark, data_dir, "viewers"), store_path,
+                            batch_id=int(hashlib.sha1(delivery.encode()).hexdigest()[:15], 16))
     return store.current().select("user_id", "age", "gender", "occupation", "zip", "updated_at")
 
 
@@ -111,7 +116,9 @@ def extend_id_index(spark: SparkSession, clean: DataFrame, index_path: str) -> D
     try:
         existing = spark.read.schema(schema).parquet(index_path)
         existing.limit(1).count()
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         existing = spark.createDataFrame([], schema)
     fresh = []
     for kind, col in (("user", "user_id"), ("movie", "movie_id")):

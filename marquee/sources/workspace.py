@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 # Version of the stored-table layout; stores written under another layout are left alone.
-STORAGE_LAYOUT = "layout4"
+STORAGE_LAYOUT = "layout5"
 
 
 def checkpoint_root(spark: SparkSession) -> str:

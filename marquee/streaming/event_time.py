@@ -15,7 +15,6 @@ from marquee.sources.workspace import job_folder
 # A rating arriving more than this long after it was made is late.
 LATE_AFTER = "7 days"
 # Copies of one delivery share its arrival time; state for spotting them is kept this long.
-REDELIVERY_WINDOW = "1 day"
 
 DAY_SCHEMA = T.StructType([T.StructField("day", T.DateType()), T.StructField("n", T.LongType()),
                            T.StructField("s", T.DoubleType()), T.StructField("as_of", T.LongType())])
@@ -24,14 +23,11 @@ DAY_SCHEMA = T.StructType([T.StructField("day", T.DateType()), T.StructField("n"
 def distinct_valid_events(feed: DataFrame) -> DataFrame:
     """Valid rating events, each exact re-delivery counted once.
 
-    Re-deliveries are whole-row copies with the same arrival time, so the
-    de-duplication state only has to cover a short arrival-time window. The
-    feed arrives in ``loaded_at`` order; a file whose rows are more than that
-    window older than rows already seen would be treated as late by Spark.
+    Re-deliveries are whole-row copies. Every event is remembered, since files
+    may arrive in any order and no valid event may be lost; on long-running
+    feeds keep that state in RocksDB (``spark.sql.streaming.stateStore.providerClass``).
     """
-    valid = cleaning.valid_ratings(feed)
-    return valid.withWatermark("loaded_at", REDELIVERY_WINDOW).dropDuplicatesWithinWatermark(
-        ["user_id", "movie_id", "rating", "ts", "loaded_at"])
+    return cleaning.valid_ratings(feed).dropDuplicates(["user_id", "movie_id", "rating", "ts", "loaded_at"])
 
 
 def is_late(loaded_at: F.Column, ts: F.Column) -> F.Column:

@@ -16,7 +16,6 @@ ANSWER_SCHEMA = T.StructType([
     T.StructField("primary_genre", T.StringType()), T.StructField("score", T.DoubleType()),
 ])
 # Copies of one request share its request time; state for spotting them is kept this long.
-REDELIVERY_WINDOW = "1 day"
 
 
 class RequestAnswers:
@@ -31,7 +30,7 @@ class RequestAnswers:
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Answer this batch's new requests; requests answered by earlier batches are skipped."""
-        requests = rec.recommend_requests(batch)
+        requests = rec.recommend_requests(batch.dropDuplicates(["request_id"]))
         answered = (self.store.log(below_batch=batch_id).select("request_id")
                     .join(requests.select("request_id"), "request_id", "left_semi").distinct())
         todo = requests.join(answered, "request_id", "left_anti")
@@ -41,15 +40,10 @@ class RequestAnswers:
         return self.store.log().drop(BATCH_COLUMN)
 
 
-def request_stream(lookups: DataFrame) -> DataFrame:
-    """Requests with copies of one request dropped (copies share their request time)."""
-    return lookups.withWatermark("asked_at", REDELIVERY_WINDOW).dropDuplicatesWithinWatermark(["request_id"])
-
-
 def serve_stream(spark: SparkSession, lookups: DataFrame, lists: DataFrame, folder: str) -> RequestAnswers:
     """Run the request stream to the end of its input against fixed ``lists``."""
     sink = RequestAnswers(spark, folder, lists)
-    q = (request_stream(lookups).writeStream.foreachBatch(sink.apply)
+    q = (lookups.writeStream.foreachBatch(sink.apply)
          .option("checkpointLocation", sink.checkpoint).trigger(availableNow=True).start())
     q.awaitTermination()
     return sink

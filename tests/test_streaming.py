@@ -122,3 +122,18 @@ def test_request_stream_answers_each_request_once(spark, scratch):
     got = sorted((r.request_id, r.position) for r in sink.result().collect())
     want = sorted((r.request_id, r.position) for r in rec.serve(rec.recommend_requests(df), lists).collect())
     assert got == want and len([g for g in got if g[0] == 1]) == 3
+
+
+def test_daily_volume_keeps_events_of_files_that_arrive_out_of_order(spark, scratch):
+    # made-up ratings, one file a day, the oldest delivered last
+    src = f"{scratch}/feed"
+    for days in (60, 30, 0):
+        at = T0 + dt.timedelta(days=days)
+        rows = [(1, 10, 4.0, at, at), (2, 10, 2.0, at - dt.timedelta(days=20), at)]
+        spark.createDataFrame(rows, MOVIE_RATINGS).coalesce(1).write.mode("append").parquet(src)
+    stream = spark.readStream.schema(MOVIE_RATINGS).option("maxFilesPerTrigger", 1).parquet(src)
+    sinks = event_time.DailyVolumeSinks(spark, f"{scratch}/out")
+    (event_time.distinct_valid_events(stream).writeStream.foreachBatch(sinks.apply)
+     .option("checkpointLocation", sinks.checkpoint).trigger(availableNow=True).start().awaitTermination())
+    assert sorted((r.day - T0.date()).days for r in sinks.result().collect()) == [0, 30, 60]
+    assert sinks.side_output().count() == 3
