@@ -25,6 +25,9 @@ TRAINING_ROWS = 20_000
 #: Hashed features, and how many of them each category may bring into the chain.
 BUCKETS = 1 << 18
 CHOSEN = 1_000
+#: A feature must be in this many documents, and its frequency in a category so many standard errors from the
+#: one outside it. Otherwise rare words of single documents would explain the labels and drown the telling ones.
+LEAST_DOCS, LEAST_SCORE = 5, 5.0
 #: A word contributes itself and its first letters at these lengths.
 STEMS = (4, 5, 6)
 FOLDS = 3
@@ -147,9 +150,12 @@ def train_chain(labelled: DataFrame, categories: list[str]) -> Chain:
     chosen: set[int] = set()
     for k, total in enumerate(labels.sum(axis=0)):
         inside = counts.column(f"n{k + 1}").to_numpy()
-        inner, outer = (inside + 0.5) / (total + 1), (everywhere - inside + 0.5) / (len(labels) - total + 1)
-        gain = np.abs(inner - outer) / np.sqrt((inner + outer) / 2 + 1e-4)
-        chosen |= set(n_features[np.lexsort((n_features, -gain))[:CHOSEN]].tolist())
+        share, rest = everywhere / max(len(labels), 1), max(len(labels) - total, 1)
+        spread = np.sqrt(share * (1 - share) * (1 / max(total, 1) + 1 / rest)) + 1e-12
+        score = np.abs(inside / max(total, 1) - (everywhere - inside) / rest) / spread
+        usable = np.flatnonzero((score >= LEAST_SCORE) & (everywhere >= LEAST_DOCS))
+        best = usable[np.lexsort((n_features[usable], -score[usable]))[:CHOSEN]]
+        chosen |= set(n_features[best].tolist())
     columns = np.full(BUCKETS, -1)
     columns[sorted(chosen)] = np.arange(len(chosen))
 
