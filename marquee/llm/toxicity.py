@@ -117,18 +117,19 @@ def _of_rows(rows: np.ndarray, text: np.ndarray, feature: np.ndarray) -> tuple[n
     return (np.cumsum(rows) - 1)[text[used]], feature[used]
 
 
-def train_chain(labelled: DataFrame, categories: list[str]) -> Chain:
-    """Fit the chain on rows of (doc_id, text) with a 0/1 column for each category, in the order given.
+def train_chain(docs: DataFrame, labels: DataFrame, categories: list[str]) -> Chain:
+    """Fit the chain on ``docs`` (doc_id, text) and ``labels`` (doc_id and a 0/1 column per category), in that order.
 
     Rows with a null label or id are left out. At most ``TRAINING_ROWS`` rows are
     used. Features are chosen by how far their frequency in a category departs
     from the one outside it. Without rows every probability is near zero.
     """
-    complete = labelled.where(" AND ".join(f"`{c}` IS NOT NULL" for c in ["doc_id", *categories]))
-    sample = (complete.select("doc_id", F.col("text").cast("string"),
-                              F.array(*[F.col(c).cast("int") for c in categories]).alias("labels"))
-              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_ROWS))
-    sample = cut_lineage(sample.repartition(F.col("doc_id")))
+    complete = labels.where(" AND ".join(f"`{c}` IS NOT NULL" for c in ["doc_id", *categories]))
+    chosen_labels = (complete.select("doc_id", F.array(*[F.col(c).cast("int") for c in categories]).alias("labels"))
+                     .orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_ROWS))
+    # the sample is bounded, so it goes to the documents and only the chosen texts are moved
+    sample = cut_lineage(docs.select("doc_id", F.col("text").cast("string"))
+                         .join(F.broadcast(chosen_labels), "doc_id").repartition(F.col("doc_id")))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros((len(categories) + 1, BUCKETS), np.int64)
@@ -207,8 +208,7 @@ def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns doc_id, both probabilities and whether the document counts as toxic.
     """
     docs, labels = (read_text_table(spark, data_dir, name) for name in ("documents", "labels"))
-    labelled = docs.select("doc_id", "text").join(
-        labels.select("doc_id", (1 - F.col("quality")).alias("low_quality"), "toxic"), "doc_id")
-    scores = score_toxicity(docs, train_chain(labelled, ["low_quality", "toxic"]))
+    categories = labels.select("doc_id", (1 - F.col("quality")).alias("low_quality"), "toxic")
+    scores = score_toxicity(docs, train_chain(docs, categories, ["low_quality", "toxic"]))
     return scores.select("doc_id", F.col("low_quality").alias("p_low_quality"), F.col("toxic").alias("p_toxic"),
                          (F.col("toxic") >= 0.5).alias("toxic"))

@@ -98,7 +98,7 @@ def test_held_out_languages(spark, data_root):
 def test_toxicity_on_unseen_labels(spark, data_root):
     docs, labels = (spark.read.parquet(f"{data_root}/sf0.01/{t}.parquet") for t in ("documents", "labels"))
     rows = docs.join(labels, "doc_id").select("doc_id", "text", (1 - F.col("quality")).alias("junk"), "toxic")
-    chain = toxicity.train_chain(rows.where("doc_id % 3 > 0"), ["junk", "toxic"])
+    chain = toxicity.train_chain(docs, rows.where("doc_id % 3 > 0").drop("text"), ["junk", "toxic"])
     scored = toxicity.score_toxicity(rows.where("doc_id % 3 = 0"), chain).withColumnRenamed("toxic", "p")
     outcome = scored.join(labels, "doc_id").select((F.col("p") >= 0.5).alias("p"), "toxic").collect()
     assert np.mean([r.p == bool(r.toxic) for r in outcome]) > 0.95
