@@ -68,6 +68,32 @@ def similar_by_factors(movie_factors: DataFrame, n: int = 10, rank: int = 20) ->
                       F.col("score").alias("cosine"))
 
 
+def similar_for_requests(resolved: DataFrame, movie_factors: DataFrame, items: DataFrame, n: int = 10,
+                         rank: int = 20) -> DataFrame:
+    """Answer similar-movie requests (request_id, movie_id) with the ``n`` catalogued movies closest by cosine.
+
+    Only the requested seeds are scored, each once. A request without a movie_id,
+    or whose seed has no vector, gets no rows.
+    """
+    seeds = (resolved.filter(F.col("movie_id").isNotNull())
+             .select("request_id", F.col("movie_id").alias("seed_movie_id")))
+    asked = movie_factors.join(seeds.select(F.col("seed_movie_id").alias("movie_id")), "movie_id", "left_semi")
+    candidates = movie_factors.join(items.select("movie_id"), "movie_id", "left_semi")
+    top = blocked_top_k(_as_vectors(asked, "movie_id"), _as_vectors(candidates, "movie_id"), n, rank=rank,
+                        exclude_self=True, cosine=True)
+    answers = top.select(F.col("qid").alias("seed_movie_id"), F.col("rank").alias("position"),
+                         F.col("cid").alias("movie_id"), F.col("score").alias("cosine"))
+    return (seeds.join(answers, "seed_movie_id").join(items.select("movie_id", "title", "primary_genre"), "movie_id")
+            .select("request_id", "seed_movie_id", "position", "movie_id", "title", "primary_genre", "cosine"))
+
+
+def genre_diversity(lists: DataFrame) -> DataFrame:
+    """Per user, the distinct primary genres of the list and the share of the most common one."""
+    per_genre = lists.groupBy("user_id", "primary_genre").agg(F.count(F.lit(1)).alias("n"))
+    return per_genre.groupBy("user_id").agg(F.count(F.lit(1)).alias("num_genres"),
+                                            (F.max("n") / F.sum("n")).alias("top_genre_share"))
+
+
 def rated_pairs_in_lists(lists: DataFrame, train_pairs: DataFrame) -> DataFrame:
     """How many list rows are pairs the user already rated in training."""
     flagged = lists.select("user_id", "movie_id").join(
@@ -184,12 +210,3 @@ def mllib_top_n(model, prepared, items: DataFrame, n: int = 10) -> DataFrame:
     lists = flat.join(prepared.users, "u").join(prepared.movies, "m")
     named = lists.join(items.select("movie_id", "title", "primary_genre", F.col("genres_text").alias("genres")), "movie_id")
     return named.select("user_id", "rank", "movie_id", "title", "primary_genre", "genres", "predicted_rating")
-
-
-def mllib_top_users(model, prepared, catalog: DataFrame, n: int = 10) -> DataFrame:
-    """Top ``n`` users per movie from MLlib's recommender, with the movie's title."""
-    nested = model.recommendForAllItems(n)
-    flat = flatten_recs(nested, "m", "recommendations", "u", "rating", "u", "score")
-    out = (flat.join(prepared.movies, "m").join(prepared.users, "u")
-           .join(catalog.select("movie_id", F.col("title").alias("source_title")), "movie_id"))
-    return out.select("movie_id", "source_title", "rank", "user_id", "score")

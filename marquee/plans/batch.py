@@ -16,9 +16,7 @@ from marquee.operators import recommend as rec
 from marquee.operators import split as splits
 from marquee.operators import stats
 from marquee.operators.model import AlsParams
-from marquee.plans import common
-from marquee.plans.recommending import top_n_lists
-from marquee.sources.results import MissingResultsError, publish, read_results
+from marquee.sources.results import list_results, publish
 from marquee.sources.tables import read_table
 from marquee.sources.workspace import materialize, checkpoint_root, job_folder
 
@@ -96,36 +94,11 @@ def batch_recommender_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(record)
 
 
-def latest_run_record(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The run record of the newest batch run of ``data_dir``, running the batch if there is none."""
-    folder = job_folder(spark, "batch_results", data_dir)
-    try:
-        return read_results(spark, folder, required=["model_metrics"])["model_metrics"]
-    except MissingResultsError:
-        return run_pipeline(spark, data_dir, folder)
-
-
 def publish_result_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the nine result tables of ``data_dir`` into one folder and list them.
+    """Run the batch over ``data_dir``, publish its nine tables into one folder and list them.
 
-    The lists come from the stored factor model of the hash split; the run
-    record comes from the batch run.
+    Lists and metrics describe the same fit.
     """
-    items = common.items(spark, data_dir)
-    clean = common.clean_ratings(spark, data_dir)
-    profiles = common.profiles(spark, data_dir)
-    lists = top_n_lists(spark, data_dir)
-    record = latest_run_record(spark, data_dir)
-    item_stats = stats.item_stats(clean)
-    tables = {
-        "all_recommendations": lists,
-        "sample_recommendations": rec.sample_recommendations(lists, profiles),
-        "top_movies": stats.most_rated(item_stats, items, 10),
-        "genre_stats": stats.genre_stats(clean, items),
-        "rating_distribution": stats.rating_distribution(clean),
-        "user_stats": stats.user_stats(clean),
-        "movies": movies_table(items),
-        "users": profiles,
-        "model_metrics": record,
-    }
-    return publish(spark, job_folder(spark, "published_results", data_dir), tables)
+    folder = job_folder(spark, "published_results", data_dir)
+    run_pipeline(spark, data_dir, folder)
+    return list_results(spark, folder)

@@ -11,6 +11,7 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 
+from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -131,26 +132,37 @@ def fixed_train(spark: SparkSession, split: DataFrame) -> DataFrame:
     return materialize(split.filter("is_train").select("user_id", "movie_id", "rating"))
 
 
-def trained_factors(spark: SparkSession, data_dir: str, params: AlsParams = DEFAULT_PARAMS) -> tuple[DataFrame, DataFrame]:
-    """(user_factors, movie_factors) of the model trained on the hash split's train side.
-
-    Fitted once per input and parameters and stored with the saved MLlib model;
-    later calls load the stored factors.
-    """
+def _model_location(spark: SparkSession, data_dir: str, params: AlsParams) -> str:
+    """The folder of the model trained on the hash split's train side, fitted once per input and parameters."""
     ratings = table_path(data_dir, "movie_ratings")
     folder = job_folder(spark, "als_model", ratings, input_fingerprint(spark, ratings), params.key())
     location = registry.latest(spark, folder)
     if location is None:
-        train = fixed_train(spark, common.hash_split(spark, data_dir))
-        model, uf, mf, _ = m.fit_als(train, params)
+        prepared = m.prepare_als_input(fixed_train(spark, common.hash_split(spark, data_dir)))
+        model, uf, mf, _ = m.fit_prepared(prepared, params)
         location = registry.new_location(folder)
         model.save(f"{location}/als")
-        uf.write.parquet(f"{location}/user_factors")
-        mf.write.parquet(f"{location}/movie_factors")
+        for name, table in (("user_ids", prepared.users), ("movie_ids", prepared.movies),
+                            ("user_factors", uf), ("movie_factors", mf)):
+            table.write.parquet(f"{location}/{name}")
         registry.register(spark, folder, location)
+    return location
+
+
+def trained_factors(spark: SparkSession, data_dir: str, params: AlsParams = DEFAULT_PARAMS) -> tuple[DataFrame, DataFrame]:
+    """(user_factors, movie_factors) of the trained model, keyed by user_id and movie_id."""
+    location = _model_location(spark, data_dir, params)
     return spark.read.parquet(f"{location}/user_factors"), spark.read.parquet(f"{location}/movie_factors")
 
 
+def saved_model(spark: SparkSession, data_dir: str, params: AlsParams = DEFAULT_PARAMS
+                ) -> tuple[ALSModel, DataFrame, DataFrame]:
+    """The trained MLlib model with the ids behind its indices: (user_id, u) and (movie_id, m)."""
+    location = _model_location(spark, data_dir, params)
+    return (ALSModel.load(f"{location}/als"), spark.read.parquet(f"{location}/user_ids"),
+            spark.read.parquet(f"{location}/movie_ids"))
+
+
 def als_factor_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """User and movie factor vectors of the model trained on the hash split (stored with the MLlib model)."""
     uf, mf = trained_factors(spark, data_dir)

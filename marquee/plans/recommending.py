@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from marquee.operators import recommend as rec
 from marquee.plans import common
 from marquee.plans.modeling import DEFAULT_PARAMS, trained_factors
+from marquee.plans.profiling import resolve_titles
 from marquee.sources.tables import read_table
 from marquee.sources.workspace import fresh_folder
 
@@ -42,6 +43,18 @@ def similar_by_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     return rec.similar_by_factors(mf, 10, DEFAULT_PARAMS.rank)
 
 
+def similar_by_factors_for_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answers to the similar-movie requests: the ten catalogued movies closest to the seed by factor vectors."""
+    _, mf = trained_factors(spark, data_dir)
+    return rec.similar_for_requests(resolve_titles(spark, data_dir), mf, common.items(spark, data_dir), 10,
+                                    DEFAULT_PARAMS.rank)
+
+
+def list_genre_diversity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How varied each trained user's top-10 list is."""
+    return rec.genre_diversity(top_n_lists(spark, data_dir))
+
+
 def rated_pairs_in_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many list rows are movies the user already rated in training."""
     train = common.hash_split(spark, data_dir).filter("is_train")
@@ -52,7 +65,7 @@ def sample_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lists of the five sample users, written as the sample_recommendations table."""
     rows = rec.sample_recommendations(top_n_lists(spark, data_dir), common.profiles(spark, data_dir))
     out = fresh_folder(spark, "sample_recommendations", data_dir)
-    rows.write.parquet(out)
+    rec.order_recs(rows).write.parquet(out)
     return spark.read.parquet(out)
 
 
@@ -60,7 +73,7 @@ def unseen_lists(spark: SparkSession, data_dir: str, n: int = 10, users: DataFra
     """Exact top-``n`` unseen catalogued movies per trained user, or only for those in ``users`` (user_id)."""
     uf, mf = trained_factors(spark, data_dir)
     if users is not None:
-        uf = uf.join(users.select("user_id"), "user_id", "left_semi")
+        uf = rec.for_users(uf, users)
     return rec.recommend_unseen(uf, mf, common.items(spark, data_dir), common.clean_ratings(spark, data_dir),
                                 n, DEFAULT_PARAMS.rank)
 

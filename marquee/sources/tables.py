@@ -7,12 +7,13 @@ schema from :mod:`marquee.sources.schemas`.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 from marquee.sources.schemas import INPUT_SCHEMAS
 
+#: Files that one micro-batch of a stream takes at most; the others follow in later batches.
+MAX_FILES_PER_TRIGGER = 1000
+
 
 class MissingInputError(FileNotFoundError):
     """Raised when a required input table is absent."""
@@ -23,52 +24,42 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    if "://" not in path or path.startswith("file:"):
-        return os.path.exists(path.replace("file:", "", 1))
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
+def _file_status(spark: SparkSession, path: str):
+    """The Hadoop file status of ``path`` on its own or the default file system, or None."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
+    return fs.getFileStatus(hpath) if fs.exists(hpath) else None
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read input table ``name`` of ``data_dir`` with its declared schema."""
     path = table_path(data_dir, name)
-    if not _exists(spark, path):
+    if _file_status(spark, path) is None:
         raise MissingInputError(f"input table {name!r} not found at {path}")
     return spark.read.schema(INPUT_SCHEMAS[name]).parquet(path)
 
 
-def stream_path(data_dir: str, name: str) -> str:
+def stream_path(spark: SparkSession, data_dir: str, name: str) -> str:
     """A path for ``readStream`` that matches exactly the table's file(s).
 
     The file stream source needs a directory or a glob, so a single-file table
     is addressed through a one-character class that matches only its own name.
     """
     path = table_path(data_dir, name)
-    if os.path.isdir(path.replace("file:", "", 1)):
+    status = _file_status(spark, path)
+    if status is None:
+        raise MissingInputError(f"input table {name!r} not found at {path}")
+    if status.isDirectory():
         return path
     head, tail = path.rsplit("/", 1)
     return f"{head}/[{tail[0]}]{tail[1:]}"
 
 
-def read_stream(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Open input table ``name`` as a stream of new files, with its declared schema."""
-    reader = spark.readStream.schema(INPUT_SCHEMAS[name])
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(stream_path(data_dir, name))
-
+def read_stream(spark: SparkSession, data_dir: str, name: str,
+                max_files_per_trigger: int = MAX_FILES_PER_TRIGGER) -> DataFrame:
+    """Open input table ``name`` as a stream of new files, with its declared schema.
 
-class Inputs:
-    """Lazy accessors for the tables of one data folder."""
-
-    def __init__(self, spark: SparkSession, data_dir: str):
-        self.spark = spark
-        self.data_dir = data_dir
-
-    def __getattr__(self, name: str) -> DataFrame:
-        if name in INPUT_SCHEMAS:
-            return read_table(self.spark, self.data_dir, name)
-        raise AttributeError(name)
+    A backlog is worked off in batches of ``max_files_per_trigger`` files.
+    """
+    return (spark.readStream.schema(INPUT_SCHEMAS[name]).option("maxFilesPerTrigger", max_files_per_trigger)
+            .parquet(stream_path(spark, data_dir, name)))

@@ -10,10 +10,14 @@ from __future__ import annotations
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
+
+from marquee.sources import registry
 
 
 # Version of the stored-table layout; stores written under another layout are left alone.
-STORAGE_LAYOUT = "layout5"
+STORAGE_LAYOUT = "layout6"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -39,16 +43,42 @@ def job_folder(spark: SparkSession, job: str, *inputs: str) -> str:
     return f"{checkpoint_root(spark)}/marquee/{STORAGE_LAYOUT}/{job}/{key}"
 
 
+def input_files(spark: SparkSession, path: str) -> DataFrame:
+    """Name, size and modification time of every file of a table, listed without opening any."""
+    return (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+            .select("path", "length", "modificationTime"))
+
+
 def input_fingerprint(spark: SparkSession, path: str) -> str:
-    """Size and modification time of a file or folder, to key stored results."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
+    """A key for results stored from the files at ``path``; it changes when any of them does."""
+    try:
+        files = input_files(spark, path)
+    except AnalysisException:
         return "missing"
-    status = fs.getFileStatus(hpath)
-    summary = fs.getContentSummary(hpath)
-    return f"{summary.getLength()}-{status.getModificationTime()}"
+    row = files.agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("path", "length", "modificationTime")).alias("h")).first()
+    return f"{row.n}-{row.h}"
+
+
+def stream_folder(spark: SparkSession, job: str, path: str) -> str:
+    """The folder for the state of a streaming job over the table at ``path``.
+
+    Files that were added continue the state. If a file behind the state has
+    changed or gone, the table was replaced, and the job starts afresh in a new
+    folder.
+    """
+    base, files = job_folder(spark, job, path), input_files(spark, path)
+    location = registry.latest(spark, base)
+    if location is not None:
+        known = spark.read.schema(files.schema).parquet(f"{location}/_inputs")
+        if known.join(files, files.columns, "left_anti").isEmpty():
+            added = materialize(files.join(known, files.columns, "left_anti"))
+            if not added.isEmpty():
+                added.write.mode("append").parquet(f"{location}/_inputs")
+            return location
+    location = registry.new_location(base)
+    files.write.parquet(f"{location}/_inputs")
+    registry.register(spark, base, location)
+    return location
 
 
 def fresh_folder(spark: SparkSession, job: str, *inputs: str) -> str:

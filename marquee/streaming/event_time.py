@@ -9,8 +9,8 @@ from pyspark.sql import types as T
 from marquee.operators import cleaning
 from marquee.sources.keyed_store import BATCH_COLUMN, KeyedStore
 from marquee.sources.schemas import MOVIE_RATINGS
-from marquee.sources.tables import read_stream
-from marquee.sources.workspace import job_folder
+from marquee.sources.tables import read_stream, table_path
+from marquee.sources.workspace import stream_folder
 
 # A rating arriving more than this long after it was made is late.
 LATE_AFTER = "7 days"
@@ -67,7 +67,7 @@ class DailyVolumeSinks:
 
 def stream_daily_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily volume and mean by event time, late (over seven days) and untimed rows set aside."""
-    sinks = DailyVolumeSinks(spark, job_folder(spark, "daily_volume", data_dir))
+    sinks = DailyVolumeSinks(spark, stream_folder(spark, "daily_volume", table_path(data_dir, "movie_ratings")))
     events = distinct_valid_events(read_stream(spark, data_dir, "movie_ratings"))
     q = (events.writeStream.foreachBatch(sinks.apply).option("checkpointLocation", sinks.checkpoint)
          .trigger(availableNow=True).start())
@@ -98,7 +98,7 @@ def hourly_counts(feed: DataFrame, watermark: str = HOURLY_WATERMARK) -> DataFra
 
 def stream_watermarked_hourly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Closed hourly windows per movie, appended to a Parquet sink and read back."""
-    folder = job_folder(spark, "hourly_counts", data_dir)
+    folder = stream_folder(spark, "hourly_counts", table_path(data_dir, "movie_ratings"))
     q = (hourly_counts(read_stream(spark, data_dir, "movie_ratings")).writeStream
          .format("parquet").outputMode("append")
          .option("path", f"{folder}/windows").option("checkpointLocation", f"{folder}/_checkpoint")
@@ -139,7 +139,7 @@ def stream_genre_hourly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     from marquee.sources.workspace import materialize
 
     items = materialize(common.items(spark, data_dir))
-    folder = job_folder(spark, "genre_hourly_counts", data_dir)
+    folder = stream_folder(spark, "genre_hourly_counts", table_path(data_dir, "movie_ratings"))
     q = (genre_hourly_counts(read_stream(spark, data_dir, "movie_ratings"), items).writeStream
          .format("parquet").outputMode("append")
          .option("path", f"{folder}/windows").option("checkpointLocation", f"{folder}/_checkpoint")

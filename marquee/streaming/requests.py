@@ -7,8 +7,8 @@ from pyspark.sql import types as T
 
 from marquee.operators import recommend as rec
 from marquee.sources.keyed_store import BATCH_COLUMN, KeyedStore
-from marquee.sources.tables import read_stream
-from marquee.sources.workspace import materialize, checkpoint_root, job_folder
+from marquee.sources.tables import read_stream, table_path
+from marquee.sources.workspace import materialize, checkpoint_root, stream_folder
 
 ANSWER_SCHEMA = T.StructType([
     T.StructField("request_id", T.LongType()), T.StructField("position", T.IntegerType()),
@@ -56,7 +56,8 @@ def stream_serve_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     checkpoint_root(spark)
     # the stored lists stay fixed while the stream runs
     lists = materialize(stored_lists(spark, data_dir))
-    sink = serve_stream(spark, read_stream(spark, data_dir, "lookups"), lists, job_folder(spark, "serve_stream", data_dir))
+    sink = serve_stream(spark, read_stream(spark, data_dir, "lookups"), lists,
+                        stream_folder(spark, "serve_stream", table_path(data_dir, "lookups")))
     return sink.result()
 
 

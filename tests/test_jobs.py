@@ -87,6 +87,8 @@ def test_batch_run_record_and_published_tables(spark, data_root):
     assert tables["model_metrics"].count() == 1
     assert tables["all_recommendations"].groupBy("user_id").count().agg(F.max("count")).first()[0] <= 10
     listing = {r.table_name: r.rows for r in batch.publish_result_tables(spark, d).collect()}
+    published = read_results(spark, job_folder(spark, "published_results", d))
+    assert published["all_recommendations"].count() == listing["all_recommendations"]
     assert set(listing) == set(batch.RESULT_TABLES) and listing["movies"] == common.items(spark, d).count()
 
 
@@ -180,3 +182,37 @@ def test_id_index_extends_across_inputs(spark, data_root, scratch):
     for kind in ("user", "movie"):
         idx = sorted(v for (k, _), v in grown.items() if k == kind)
         assert idx == list(range(len(idx)))
+
+
+def test_factor_neighbours_answer_requests_by_brute_force(spark, data_root):
+    d = f"{data_root}/sf0.001"
+    _, mf = modeling.trained_factors(spark, d)
+    vectors = {r.movie_id: np.array(r.features, float) for r in mf.collect()}
+    unit = {m: v / np.linalg.norm(v) for m, v in vectors.items() if v.any()}
+    catalogued = {r.movie_id for r in common.items(spark, d).collect()}
+    got = {}
+    for r in recommending.similar_by_factors_for_lookups(spark, d).orderBy("request_id", "position").collect():
+        assert math.isclose(r.cosine, unit[r.seed_movie_id] @ unit[r.movie_id], abs_tol=1e-5) and abs(r.cosine) <= 1
+        got.setdefault((r.request_id, r.seed_movie_id), []).append(r.movie_id)
+    want = {}
+    for r in profiling.resolve_titles(spark, d).filter("movie_id IS NOT NULL").collect():
+        if r.movie_id in unit:
+            others = [m for m in unit if m in catalogued and m != r.movie_id]
+            cosine = {m: round(float(unit[r.movie_id] @ unit[m]), 12) for m in others}
+            want[r.request_id, r.movie_id] = sorted(others, key=lambda m: (-cosine[m], m))[:10]
+    assert want and got == want
+
+
+def test_genre_diversity_of_lists(spark):
+    lists = spark.createDataFrame([(1, g) for g in ("Action", "Drama", "Action", "Comedy")] + [(2, "Unknown")],
+                                  "user_id long, primary_genre string")
+    assert {tuple(r) for r in rec.genre_diversity(lists).collect()} == {(1, 3, 0.5), (2, 1, 1.0)}
+
+
+def test_saved_model_reproduces_the_test_predictions(spark, data_root):
+    d = f"{data_root}/sf0.001"
+    model, users, movies = modeling.saved_model(spark, d)
+    want = {(r.user_id, r.movie_id): r.prediction for r in modeling.als_test_predictions(spark, d).collect()}
+    test = common.hash_split(spark, d).filter("NOT is_train").join(users, "user_id").join(movies, "movie_id")
+    got = {(r.user_id, r.movie_id): r.prediction for r in model.transform(test).collect()}
+    assert want and got.keys() == want.keys() and all(math.isclose(got[k], want[k], abs_tol=1e-4) for k in want)

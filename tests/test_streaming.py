@@ -65,11 +65,12 @@ def test_feed_job_survives_restart_and_replay(spark, scratch, compact_every):
     assert same(sinks.quarantined(), cleaning.quarantine_ratings(feed))
     assert same(sinks.rating_distribution(), stats.rating_distribution(clean).select("rating", "count"))
     assert same(sinks.item_stats(), stats.item_stats(clean))
+    assert same(sinks.per_user(), stats.user_stats(clean))
 
-    before = [spark_rows(x) for x in (sinks.clean_ratings(), sinks.rating_distribution(), sinks.item_stats())]
+    before = [spark_rows(x) for x in (sinks.clean_ratings(), sinks.rating_distribution(), sinks.item_stats(), sinks.per_user())]
     last = feed.filter(F.col("loaded_at") >= T0 + dt.timedelta(days=5))
     sinks.apply(last, 2)  # the same batch id again changes nothing
-    after = [spark_rows(x) for x in (sinks.clean_ratings(), sinks.rating_distribution(), sinks.item_stats())]
+    after = [spark_rows(x) for x in (sinks.clean_ratings(), sinks.rating_distribution(), sinks.item_stats(), sinks.per_user())]
     assert [sorted(x, key=str) for x in before] == [sorted(x, key=str) for x in after]
 
 
@@ -137,3 +138,16 @@ def test_daily_volume_keeps_events_of_files_that_arrive_out_of_order(spark, scra
      .option("checkpointLocation", sinks.checkpoint).trigger(availableNow=True).start().awaitTermination())
     assert sorted((r.day - T0.date()).days for r in sinks.result().collect()) == [0, 30, 60]
     assert sinks.side_output().count() == 3
+
+
+def test_a_replaced_feed_starts_afresh_and_an_added_file_continues(spark, scratch):
+    # made-up ratings
+    def write(mode, *rows):
+        (spark.createDataFrame([(u, m, r, T0, T0) for u, m, r in rows], MOVIE_RATINGS).coalesce(1)
+         .write.mode(mode).parquet(f"{scratch}/movie_ratings.parquet"))
+        table = rating_feed.stream_clean_ratings_upsert(spark, scratch)
+        return {(r.user_id, r.movie_id, r.rating) for r in table.collect()}
+
+    assert write("overwrite", (1, 10, 3.0)) == {(1, 10, 3.0)}
+    assert write("append", (2, 10, 4.0)) == {(1, 10, 3.0), (2, 10, 4.0)}
+    assert write("overwrite", (3, 11, 5.0), (4, 11, 1.0)) == {(3, 11, 5.0), (4, 11, 1.0)}
