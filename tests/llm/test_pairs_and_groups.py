@@ -6,6 +6,7 @@ import re
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from marquee.llm import near_duplicates
 from marquee.llm.decontamination import contaminated
 from marquee.llm.groups import connected_components, spanning_links
@@ -65,6 +66,15 @@ def test_one_row_of_each_group_stays(spark):
     assert near_duplicates.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_training_text_keeps_one_of_two_copies_above_80_percent(spark):
+    words = WORDS[:104]
+    docs = [" ".join(words), " ".join(words[:94] + WORDS[120:130]), " ".join(words[:90] + WORDS[140:154])]
+    left = corpus_pipeline.drop_near_duplicates(  # 90 of 110 shingles are shared, then 86 of 114
+        spark, spark.createDataFrame([(i, t, "a", 7) for i, t in enumerate(docs)], SCHEMA), "")
+    assert sorted(r.doc_id for r in left.collect()) == [0, 2]
+    assert (1 - 0.8 ** near_duplicates.BAND_ROWS) ** near_duplicates.BANDS < 1e-4  # chance that no band joins a pair
+
+
 def test_estimate_is_close_to_the_true_similarity():
     rng = np.random.default_rng(2)
     values = rng.integers(0, 2**63, 3000).astype(np.uint64)
