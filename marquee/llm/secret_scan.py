@@ -2,13 +2,13 @@
 
 Credential assignments, access key ids and long hex strings are found by
 pattern. Base64 and hex runs that no pattern names are decoded and reported only
-if their bytes parse as a private key or a signed token.
+if their bytes parse as a private key or a signed token. A key may be broken into
+lines, indented or kept in a string literal; its own length says where it ends.
 """
 
 from __future__ import annotations
 
 import base64
-import binascii
 import json
 import re
 from collections.abc import Iterator
@@ -29,7 +29,15 @@ ASSIGNMENT = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=
                         re.IGNORECASE | re.ASCII)
 ACCESS_KEY = re.compile(r"AKIA[A-Z0-9]{14,}")
 HEX_STRING = re.compile(r"[0-9a-f]{16,}")
-ENCODED_KEY = re.compile(r"[A-Za-z0-9+/]{40,}(?:\r?\n[A-Za-z0-9+/]+)*={0,2}|(?:[0-9A-Fa-f]{2}){40,}")
+# How the bytes that open a key look in base64 or hex, at the start of a run or after an escaped line break.
+KEY_START = re.compile(r"(?=M[A-I]|b3Bl|30|6[Ff]70)(?:(?<![A-Za-z0-9+/])|(?<=\\[nrt]))"
+                       r"(?=[A-Za-z0-9+/]{40})(?:(?P<hex>[36])|[Mb])")
+# What may break an encoded key: line breaks, plain or escaped, with indentation, and the quotes between joined literals.
+BREAK = r"""(?![ \t]+[^\s\\])(?:\s|\\+[nrt]|\\(?=[/\r\n])|["'][\s+,.]*["'])*"""
+BASE64_PIECE = re.compile(BREAK + r"([A-Za-z0-9+/]+)")
+HEX_PIECE = re.compile(BREAK + r"([0-9A-Fa-f]+)")
+PADDING = re.compile(r"={0,2}")
+SSH_MAGIC = b"openssh-key-v1\0"
 SIGNED_TOKEN = re.compile(r"(eyJ[A-Za-z0-9_-]+)\.(eyJ[A-Za-z0-9_-]+)\.[A-Za-z0-9_-]+")
 # Texts without any of these hold no secret of any kind; the compiled search skips them quickly.
 WORTH_A_LOOK = r"(?i:password|passwd|secret|token|api_?key)|AKIA|eyJ|[0-9a-f]{16}|[A-Za-z0-9+/]{40}"
@@ -41,8 +49,8 @@ class Span(NamedTuple):
     end: int
 
 
-def _element(data: bytes, at: int) -> tuple[int, int, int]:
-    """Tag, content start and content end of the DER element at ``at``; ValueError if it doesn't fit."""
+def _header(data: bytes, at: int) -> tuple[int, int, int]:
+    """Tag, content start and content end that the DER element at ``at`` claims; ValueError if it has no length."""
     if at + 2 > len(data):
         raise ValueError("no element")
     length, start = data[at + 1], at + 2
@@ -51,11 +59,17 @@ def _element(data: bytes, at: int) -> tuple[int, int, int]:
         if not 1 <= width <= 4:
             raise ValueError("no definite length")
         length, start = int.from_bytes(data[start:start + width], "big"), start + width
-    if start + length > len(data):
-        raise ValueError("longer than the data")
     return data[at], start, start + length
 
 
+def _element(data: bytes, at: int) -> tuple[int, int, int]:
+    """The same for an element that must lie within the data; ValueError if it doesn't fit."""
+    tag, start, end = _header(data, at)
+    if end > len(data):
+        raise ValueError("longer than the data")
+    return tag, start, end
+
+
 def _is_der_key(data: bytes) -> bool:
     """A sequence that fills the data exactly and opens with a small version number, as private keys do."""
     try:
@@ -74,28 +88,61 @@ def _is_der_key(data: bytes) -> bool:
         return False
 
 
-def _is_ssh_key(data: bytes) -> bool:
-    """The container of OpenSSH: a magic string, then length-prefixed cipher and derivation names."""
-    magic = b"openssh-key-v1\0"
-    at = len(magic)
-    if not data.startswith(magic):
-        return False
+def _ssh_key_size(data: bytes) -> int:
+    """Bytes of the OpenSSH container that ``data`` starts with, or 0 if there is none.
+
+    A magic string, three length-prefixed names and options, the number of keys,
+    the public keys and the private part. One that is cut off after the names
+    takes all of the data.
+    """
+    at = len(SSH_MAGIC)
     for _ in range(3):
-        length = int.from_bytes(data[at:at + 4], "big")
-        at += 4 + length
+        at += 4 + int.from_bytes(data[at:at + 4], "big")
         if at > len(data):
-            return False
-    return True
+            return 0
+    parts, at = int.from_bytes(data[at:at + 4], "big") + 1, at + 4
+    while parts and at < len(data):
+        at += 4 + int.from_bytes(data[at:at + 4], "big")
+        parts -= 1
+    return min(at, len(data))
+
+
+def _decoded(text: str, at: int, size: int, in_hex: bool) -> tuple[bytes, int]:
+    """Up to ``size`` bytes of the encoded run at ``at``, whatever breaks it into lines, and where their code ends."""
+    piece, missing, parts = (HEX_PIECE, 2 * size, []) if in_hex else (BASE64_PIECE, -(-4 * size // 3), [])
+    while missing > 0 and (found := piece.match(text, at)):
+        parts.append(found[1][:missing])
+        missing -= len(parts[-1])
+        at = found.start(1) + len(parts[-1])
+    code = "".join(parts)
+    if in_hex:
+        return bytes.fromhex(code[:len(code) // 2 * 2]), at
+    code = code[:-1] if len(code) % 4 == 1 else code
+    return base64.b64decode(code + "=" * (-len(code) % 4)), PADDING.match(text, at).end()
+
+
+def _key_end(text: str, start: int, in_hex: bool) -> int | None:
+    """Where the private key encoded from ``start`` ends by its own length, or None if there is no key."""
+    head, _ = _decoded(text, start, 20, in_hex)
+    if head.startswith(SSH_MAGIC):
+        size = _ssh_key_size(_decoded(text, start, len(text), in_hex)[0])
+        return _decoded(text, start, size, in_hex)[1] if size else None
+    try:
+        _, content, size = _header(head, 0)
+    except ValueError:
+        return None
+    if head[content:content + 2] != b"\x02\x01":  # no version number: not worth decoding the rest
+        return None
+    data, end = _decoded(text, start, size, in_hex)
+    return end if _is_der_key(data) else None
 
 
-def _decoded(text: str) -> Iterator[bytes]:
-    if re.fullmatch(r"[0-9A-Fa-f]+", text) and len(text) % 2 == 0:
-        yield bytes.fromhex(text)
-    joined = re.sub(r"\s", "", text).rstrip("=")
-    try:
-        yield base64.b64decode(joined + "=" * (-len(joined) % 4), validate=True)
-    except binascii.Error:
-        return
+def _private_keys(text: str) -> Iterator[Span]:
+    done = 0
+    for found in KEY_START.finditer(text):
+        if found.start() >= done and (end := _key_end(text, found.start(), found["hex"] is not None)):
+            yield Span("private_key", found.start(), end)
+            done = end
 
 
 def _is_json_object(part: str, *fields: str) -> bool:
@@ -111,8 +158,7 @@ def find_spans(text: str) -> list[Span]:
     spans = [Span("assign", *m.span()) for m in ASSIGNMENT.finditer(text) if len(m[2]) >= 12]
     spans += [Span("access", *m.span()) for m in ACCESS_KEY.finditer(text)]
     spans += [Span("hex", *m.span()) for m in HEX_STRING.finditer(text)]
-    spans += [Span("private_key", *m.span()) for m in ENCODED_KEY.finditer(text)
-              if any(_is_der_key(d) or _is_ssh_key(d) for d in _decoded(m[0]))]
+    spans += _private_keys(text)
     spans += [Span("signed_token", *m.span()) for m in SIGNED_TOKEN.finditer(text)
               if _is_json_object(m[1], "alg") and _is_json_object(m[2])]
     return sorted(spans, key=lambda s: (s.start, KINDS.index(s.kind)))

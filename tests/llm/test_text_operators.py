@@ -121,6 +121,30 @@ def test_secrets_and_their_structure(spark):
     assert clean[0] == "é [secret] end" and clean[3] == texts[3] and clean[8] is None
 
 
+def made_up_keys():
+    """Zero bytes in the shape of a private key and of an OpenSSH container; neither is a real credential."""
+    inner = b"\x02\x01\x00" + b"\x30\x02\x05\x00" + b"\x04\x81\x90" + bytes(144)
+    part = lambda value: len(value).to_bytes(4, "big") + value
+    ssh = b"openssh-key-v1\0" + part(b"none") * 2 + part(b"") + b"\0\0\0\x01" + part(bytes(51)) + part(bytes(100))
+    return b"\x30\x81" + bytes([len(inner)]) + inner, ssh
+
+
+@pytest.mark.parametrize("raw", made_up_keys())
+def test_private_keys_in_every_layout(raw):
+    code = base64.b64encode(raw).decode()
+    lines = [code[i:i + 64] for i in range(0, len(code), 64)]
+    bare, in_hex = code.rstrip("="), raw.hex().upper()
+    layouts = [(json.dumps({"key": "-----BEGIN KEY-----\n%s\n-----END KEY-----\n"}), "\\n".join(lines)),
+               ("key: |\n    %s\n    other: 1", "\n    ".join(lines)), ("\t%s\r\n", "\r\n\t".join(lines)),
+               ('k = ("%s\\n")', '\\n"\n     "'.join(lines)), ("%s\nwords follow here", bare), ("%s\nadded words", in_hex),
+               ("%s\n" + "Q" * 50, "\n".join(lines)), ("a" * 50 + "\n%s", code)]
+    for around, key in layouts:
+        text = around % key
+        found = [text[s.start:s.end] for s in secret_scan.find_spans(text) if s.kind == "private_key"]
+        assert found == [key], around
+    assert not [s for s in secret_scan.find_spans(bare[:60] + "\nwords follow here") if s.kind == "private_key" and raw[0] == 0x30]
+
+
 def test_url_rules_and_list(spark):
     urls = ["https://WWW.Bad.test/a/?utm_source=x#y", "http://bad.test/b", "https://x.ok.test/en/1", "https://ok.test/no", None, "junk"]
     pages = spark.createDataFrame([(i, u, 0) for i, u in enumerate(urls)], "page_id long, url string, block int")
