@@ -14,7 +14,7 @@ from marquee.sources.workspace import fresh_folder
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents in which a language can be recognised."""
+    """Keep the documents in which a language can be recognised, and store that language as ``lang``."""
     return language.keep_identified(docs, *language.train_languages(docs))
 
 

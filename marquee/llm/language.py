@@ -157,12 +157,22 @@ def identify_languages(docs: DataFrame, langs: list[str], model: np.ndarray) ->
 
 
 def keep_identified(docs: DataFrame, langs: list[str], model: np.ndarray) -> DataFrame:
-    """The rows of ``docs``, all columns, whose text has a recognisable language; null and letterless texts go."""
+    """The rows of ``docs`` whose text has a letter, with the language of its largest share in the column ``lang``.
+
+    All columns stay; ``lang`` is added if there is none. A model without
+    languages can't correct anything, so it leaves ``lang`` as it is.
+    """
+    if "lang" not in docs.columns:
+        docs = docs.withColumn("lang", F.lit(None).cast("string"))
     shared = docs.sparkSession.sparkContext.broadcast((langs, model))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names, table = shared.value
         for batch in text_slices(batches):
-            _, known = mixtures(Words(batch.column("text")), shared.value[1])
+            shares, known = mixtures(Words(batch.column("text")), table)
+            if names:
+                old, place = batch.column("lang"), batch.schema.get_field_index("lang")
+                batch = batch.set_column(place, "lang", pa.array(names, old.type).take(pa.array(shares.argmax(axis=1))))
             yield batch.filter(pa.array(known))
 
     return docs.mapInArrow(run, docs.schema)

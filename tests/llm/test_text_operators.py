@@ -87,6 +87,8 @@ def test_languages_and_mixtures(spark):
     assert langs == ["aa", "bb"] and [got[i].lang_pred for i in (1, 2, 4, 5, 6)] == ["aa", "bb", "und", "und", "und"]
     assert set(got[3].shares) == {"aa", "bb"} and abs(got[3].score - 0.5) < 0.1 and got[4].score == 0
     assert sorted(r.doc_id for r in language.keep_identified(docs, langs, model).collect()) == [1, 2, 3]
+    labelled = docs.where("doc_id <> 3").withColumn("lang", F.expr("if(doc_id = 1, 'bb', null)"))  # one wrong, one missing
+    assert {r.doc_id: r.lang for r in language.keep_identified(labelled, langs, model).collect()} == {1: "aa", 2: "bb"}
 
 
 def test_held_out_languages(spark, data_root):
