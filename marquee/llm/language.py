@@ -94,10 +94,6 @@ def mixtures(words: Words, model: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     n_texts, n_langs = len(words.counts), len(model)
     lettered = np.zeros(len(words.distinct), bool)
     lettered[owner] = True
-    score = np.stack([np.bincount(owner, weights=row[buckets], minlength=len(words.distinct)) for row in model], axis=1)
-    peak = score.max(axis=1, keepdims=True) if n_langs else score
-    likelihood = np.exp(np.maximum(score - peak, -60)).astype(np.float32)
-
     used = lettered[words.codes]
     codes, text = words.codes[used], words.owner[used]
     count = np.bincount(text, minlength=n_texts)
@@ -105,6 +101,8 @@ def mixtures(words: Words, model: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     shares = np.zeros((n_texts, n_langs))
     if not has_text.any() or n_langs == 0:
         return shares, has_text
+    score = np.stack([np.bincount(owner, weights=row[buckets], minlength=len(words.distinct)) for row in model], axis=1)
+    likelihood = np.exp(np.maximum(score - score.max(axis=1, keepdims=True), -60)).astype(np.float32)
     first, row = np.searchsorted(text, np.flatnonzero(has_text)), np.repeat(np.arange(has_text.sum()), count[has_text])
     size, seen = count[has_text][:, None], likelihood[codes]
     current = np.full((len(first), n_langs), 1 / n_langs, np.float32)

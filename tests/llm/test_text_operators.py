@@ -91,6 +91,14 @@ def test_languages_and_mixtures(spark):
     assert {r.doc_id: r.lang for r in language.keep_identified(labelled, langs, model).collect()} == {1: "aa", 2: "bb"}
 
 
+def test_texts_without_any_language_label(spark):
+    docs = spark.createDataFrame([(1, "some words", None), (2, None, None), (3, "12", None)], "doc_id long, text string, lang string")
+    langs, model = language.train_languages(docs)
+    got = language.identify_languages(docs, langs, model).collect()
+    assert sorted((r.doc_id, r.lang_pred, r.score, r.shares) for r in got) == [(i, "und", 0.0, {}) for i in (1, 2, 3)]
+    assert [tuple(r) for r in language.keep_identified(docs, langs, model).collect()] == [(1, "some words", None)]
+
+
 def test_held_out_languages(spark, data_root):
     found = language.document_languages(spark, f"{data_root}/sf0.01").where("held_out")
     truth = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").select("doc_id", "lang")
