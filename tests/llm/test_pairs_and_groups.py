@@ -115,3 +115,15 @@ def test_contaminated_documents_equal_brute_force(spark):
                                                "doc_id long, text string, shingle string"),
                          spark.createDataFrame(list(enumerate(items)) + [(None, "a b c d e f")], "item_id long, text string"))
     assert {(r.doc_id, r.item_id) for r in found.collect()} == want and len(want) >= 8
+
+
+def test_short_items_and_scripts_without_spaces(spark):
+    # made-up items and documents
+    items = ["Blue whale", "one", "who was it really", "東京は日本の首都です。", "水星", "five words are enough here", "...", ""]
+    docs = ["A (blue) whale, it was.", "blue old whale", "Who was it, really? One!", "昔から東京は日本の首都ですと言う", "京東、日本", "the 水星 x",
+            "so five words are enough here", None]
+    rows = lambda texts, key: spark.createDataFrame(list(enumerate(texts)), f"{key} long, text string")
+    found = contaminated(rows(docs, "doc_id"), rows(items, "item_id")).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(0, 0), (2, 1), (2, 2), (3, 3), (5, 4), (6, 5)]
+    assert all(r.containment == 1 for r in found)
+    assert [r.doc_id for r in contaminated(rows(docs, "doc_id"), rows(items[4:5], "item_id")).collect()] == [5]
