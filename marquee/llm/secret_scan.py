@@ -31,16 +31,19 @@ ACCESS_KEY = re.compile(r"AKIA[A-Z0-9]{14,}")
 HEX_STRING = re.compile(r"[0-9a-f]{16,}")
 # How the bytes that open a key look in base64 or hex, at the start of a run or after an escaped line break.
 KEY_START = re.compile(r"(?=M[A-I]|b3Bl|30|6[Ff]70)(?:(?<![A-Za-z0-9+/])|(?<=\\[nrt]))"
-                       r"(?=[A-Za-z0-9+/]{40})(?:(?P<hex>[36])|[Mb])")
+                       r"(?=[A-Za-z0-9+/]{16})(?:(?P<hex>[36])|[Mb])")
 # What may break an encoded key: line breaks, plain or escaped, with indentation, and the quotes between joined literals.
 BREAK = r"""(?![ \t]+[^\s\\])(?:\s|\\+[nrt]|\\(?=[/\r\n])|["'][\s+,.]*["'])*"""
 BASE64_PIECE = re.compile(BREAK + r"([A-Za-z0-9+/]+)")
 HEX_PIECE = re.compile(BREAK + r"([0-9A-Fa-f]+)")
 PADDING = re.compile(r"={0,2}")
 SSH_MAGIC = b"openssh-key-v1\0"
-SIGNED_TOKEN = re.compile(r"(eyJ[A-Za-z0-9_-]+)\.(eyJ[A-Za-z0-9_-]+)\.[A-Za-z0-9_-]+")
+#: Longer than any name of a cipher or key function, or the options of one.
+SSH_NAME_BYTES = 1024
+# Only where a run starts or follows an escaped line break, so that a long run is read once.
+SIGNED_TOKEN = re.compile(r"(?:(?<![A-Za-z0-9_-])|(?<=\\[nrt]))(eyJ[A-Za-z0-9_-]+)\.(eyJ[A-Za-z0-9_-]+)\.[A-Za-z0-9_-]+")
 # Texts without any of these hold no secret of any kind; the compiled search skips them quickly.
-WORTH_A_LOOK = r"(?i:password|passwd|secret|token|api_?key)|AKIA|eyJ|[0-9a-f]{16}|[A-Za-z0-9+/]{40}"
+WORTH_A_LOOK = r"(?i:password|passwd|secret|token|api_?key)|AKIA|eyJ|[0-9a-f]{16}|[A-Za-z0-9+/]{16}"
 
 
 class Span(NamedTuple):
@@ -49,8 +52,43 @@ class Span(NamedTuple):
     end: int
 
 
-def _header(data: bytes, at: int) -> tuple[int, int, int]:
+def _decoded(text: str, at: int, size: int, in_hex: bool) -> tuple[bytes, int]:
+    """Up to ``size`` bytes of the encoded run at ``at``, whatever breaks it into lines, and where their code ends."""
+    piece, missing, parts = (HEX_PIECE, 2 * size, []) if in_hex else (BASE64_PIECE, -(-4 * size // 3), [])
+    while missing > 0 and (found := piece.match(text, at)):
+        parts.append(found[1][:missing])
+        missing -= len(parts[-1])
+        at = found.start(1) + len(parts[-1])
+    code = "".join(parts)
+    if in_hex:
+        return bytes.fromhex(code[:len(code) // 2 * 2]), at
+    code = code[:-1] if len(code) % 4 == 1 else code
+    return base64.b64decode(code + "=" * (-len(code) % 4)), PADDING.match(text, at).end()
+
+
+class EncodedRun:
+    """The bytes of an encoded run, decoded only as far as they are asked for."""
+
+    def __init__(self, text: str, start: int, in_hex: bool):
+        self.text, self.start, self.in_hex = text, start, in_hex
+        self.data, self.ended = b"", False
+
+    def upto(self, size: int) -> bytes:
+        """The first ``size`` bytes or more, fewer only if the run ends before."""
+        if size > len(self.data) and not self.ended:
+            size = max(size, 2 * len(self.data), 64)
+            self.data, _ = _decoded(self.text, self.start, size, self.in_hex)
+            self.ended = len(self.data) < size
+        return self.data
+
+    def number(self, at: int) -> int:
+        """The four-byte number at ``at``."""
+        return int.from_bytes(self.upto(at + 4)[at:at + 4], "big")
+
+
+def _element(run: EncodedRun, at: int) -> tuple[int, int, int]:
     """Tag, content start and content end that the DER element at ``at`` claims; ValueError if it has no length."""
+    data = run.upto(at + 6)
     if at + 2 > len(data):
         raise ValueError("no element")
     length, start = data[at + 1], at + 2
@@ -62,79 +100,51 @@ def _header(data: bytes, at: int) -> tuple[int, int, int]:
     return data[at], start, start + length
 
 
-def _element(data: bytes, at: int) -> tuple[int, int, int]:
-    """The same for an element that must lie within the data; ValueError if it doesn't fit."""
-    tag, start, end = _header(data, at)
-    if end > len(data):
-        raise ValueError("longer than the data")
-    return tag, start, end
-
+def _der_key_size(run: EncodedRun) -> int:
+    """Bytes of the private key in DER that ``run`` starts with, or 0 if there is none.
 
-def _is_der_key(data: bytes) -> bool:
-    """A sequence that fills the data exactly and opens with a small version number, as private keys do."""
+    A sequence that opens with a small version number. Every nested length must
+    lead to the next element, and the last one to the end of the sequence.
+    """
     try:
-        tag, start, end = _element(data, 0)
-        if tag != 0x30 or end != len(data):
-            return False
-        version, a, b = _element(data, start)
-        if version != 0x02 or b - a != 1 or data[a] > 1:
-            return False
-        at, elements = b, 0
-        while at < end:  # every nested length must lead to the next element and the last one to the end
-            _, _, at = _element(data, at)
+        tag, start, end = _element(run, 0)
+        version, a, at = _element(run, start)
+        if tag != 0x30 or version != 0x02 or at - a != 1 or run.upto(at)[a:at] > b"\x01":
+            return 0
+        elements = 0
+        while at < end:
+            _, _, at = _element(run, at)
             elements += 1
-        return elements >= 2
+        return end if at == end and elements >= 2 and len(run.upto(end)) >= end else 0
     except ValueError:
-        return False
+        return 0
 
 
-def _ssh_key_size(data: bytes) -> int:
-    """Bytes of the OpenSSH container that ``data`` starts with, or 0 if there is none.
+def _ssh_key_size(run: EncodedRun) -> int:
+    """Bytes of the OpenSSH container that ``run`` starts with, or 0 if there is none.
 
     A magic string, three length-prefixed names and options, the number of keys,
     the public keys and the private part. One that is cut off after the names
-    takes all of the data.
+    takes all of the run.
     """
     at = len(SSH_MAGIC)
     for _ in range(3):
-        at += 4 + int.from_bytes(data[at:at + 4], "big")
-        if at > len(data):
+        length = run.number(at)
+        at += 4 + length
+        if length > SSH_NAME_BYTES or at > len(run.upto(at)):
             return 0
-    parts, at = int.from_bytes(data[at:at + 4], "big") + 1, at + 4
-    while parts and at < len(data):
-        at += 4 + int.from_bytes(data[at:at + 4], "big")
+    parts, at = run.number(at) + 1, at + 4
+    while parts and at < len(run.upto(at + 4)):
+        at += 4 + run.number(at)
         parts -= 1
-    return min(at, len(data))
-
-
-def _decoded(text: str, at: int, size: int, in_hex: bool) -> tuple[bytes, int]:
-    """Up to ``size`` bytes of the encoded run at ``at``, whatever breaks it into lines, and where their code ends."""
-    piece, missing, parts = (HEX_PIECE, 2 * size, []) if in_hex else (BASE64_PIECE, -(-4 * size // 3), [])
-    while missing > 0 and (found := piece.match(text, at)):
-        parts.append(found[1][:missing])
-        missing -= len(parts[-1])
-        at = found.start(1) + len(parts[-1])
-    code = "".join(parts)
-    if in_hex:
-        return bytes.fromhex(code[:len(code) // 2 * 2]), at
-    code = code[:-1] if len(code) % 4 == 1 else code
-    return base64.b64decode(code + "=" * (-len(code) % 4)), PADDING.match(text, at).end()
+    return min(at, len(run.upto(at)))
 
 
 def _key_end(text: str, start: int, in_hex: bool) -> int | None:
     """Where the private key encoded from ``start`` ends by its own length, or None if there is no key."""
-    head, _ = _decoded(text, start, 20, in_hex)
-    if head.startswith(SSH_MAGIC):
-        size = _ssh_key_size(_decoded(text, start, len(text), in_hex)[0])
-        return _decoded(text, start, size, in_hex)[1] if size else None
-    try:
-        _, content, size = _header(head, 0)
-    except ValueError:
-        return None
-    if head[content:content + 2] != b"\x02\x01":  # no version number: not worth decoding the rest
-        return None
-    data, end = _decoded(text, start, size, in_hex)
-    return end if _is_der_key(data) else None
+    run = EncodedRun(text, start, in_hex)
+    size = (_ssh_key_size if run.upto(len(SSH_MAGIC)).startswith(SSH_MAGIC) else _der_key_size)(run)
+    return _decoded(text, start, size, in_hex)[1] if size else None
 
 
 def _private_keys(text: str) -> Iterator[Span]:

@@ -4,6 +4,7 @@ import base64
 import json
 import os
 import re
+import time
 
 import numpy as np
 import pytest
@@ -142,9 +143,9 @@ def made_up_keys():
 @pytest.mark.parametrize("raw", made_up_keys())
 def test_private_keys_in_every_layout(raw):
     code = base64.b64encode(raw).decode()
-    lines = [code[i:i + 64] for i in range(0, len(code), 64)]
+    lines, short = ([code[i:i + n] for i in range(0, len(code), n)] for n in (64, 20))
     bare, in_hex = code.rstrip("="), raw.hex().upper()
-    layouts = [(json.dumps({"key": "-----BEGIN KEY-----\n%s\n-----END KEY-----\n"}), "\\n".join(lines)),
+    layouts = [("%s\n", "\n".join(short)), (json.dumps({"key": "-----BEGIN KEY-----\n%s\n-----END KEY-----\n"}), "\\n".join(lines)),
                ("key: |\n    %s\n    other: 1", "\n    ".join(lines)), ("\t%s\r\n", "\r\n\t".join(lines)),
                ('k = ("%s\\n")', '\\n"\n     "'.join(lines)), ("%s\nwords follow here", bare), ("%s\nadded words", in_hex),
                ("%s\n" + "Q" * 50, "\n".join(lines)), ("a" * 50 + "\n%s", code)]
@@ -155,6 +156,15 @@ def test_private_keys_in_every_layout(raw):
     assert not [s for s in secret_scan.find_spans(bare[:60] + "\nwords follow here") if s.kind == "private_key" and raw[0] == 0x30]
 
 
+@pytest.mark.parametrize("piece", ["eyJ", "eyJa.", "b3BlbnNzaC1rZXktdjEA", "b3BlbnNzaC1rZXktdjEA////\n", "MIIEvAIBADANBgkqhkiG9w0B\n",
+                                   "secret ", "MIIEvAIBAD\\n", "AKIA", "0123456789abcdef "])
+def test_long_texts_of_secret_beginnings_take_seconds(piece):
+    # made up to look like the start of a credential again and again
+    started = time.perf_counter()
+    secret_scan.find_spans(piece * (1_000_000 // len(piece)))
+    assert time.perf_counter() - started < 60
+
+
 def test_url_rules_and_list(spark):
     urls = ["https://WWW.Bad.test/a/?utm_source=x#y", "http://bad.test/b", "https://x.ok.test/en/1", "https://ok.test/no", None, "junk"]
     pages = spark.createDataFrame([(i, u, 0) for i, u in enumerate(urls)], "page_id long, url string, block int")
