@@ -8,20 +8,19 @@ from pyspark.sql import functions as F
 from marquee.operators.numbering import numbered
 
 UNKNOWN = "Unknown"
-# A genre lookup is a fixed list of flag columns; refuse anything larger than this.
-MAX_GENRES = 64
 
 
-def genre_order(genre_names: DataFrame, skip_flags: tuple[str, ...] = ("unknown",)) -> list[tuple[str, str]]:
-    """(flag column, display name) pairs in genre_id order, skipping ``skip_flags``.
+def genre_order(genre_names: DataFrame, columns: list[str], skip_flags: tuple[str, ...] = ("unknown",)
+                ) -> list[tuple[str, str]]:
+    """(flag column, display name) pairs in genre_id order for the flags among ``columns``, skipping ``skip_flags``.
 
-    The lookup is a fixed table of a few rows; it is read once, with a size
-    check, to build one column expression for the catalogue.
+    The pairs are read once, to build one column expression for the catalogue;
+    there are no more of them than the catalogue has columns.
     """
-    rows = genre_names.orderBy("genre_id").limit(MAX_GENRES + 1).collect()
-    if len(rows) > MAX_GENRES:
-        raise ValueError(f"genre lookup has more than {MAX_GENRES} rows")
-    return [(r["flag_column"], r["genre"]) for r in rows if r["flag_column"] not in skip_flags]
+    flags = [c for c in columns if c not in skip_flags]
+    rows = (genre_names.filter(F.col("flag_column").isin(flags)).groupBy("flag_column")
+            .agg(F.min(F.struct("genre_id", "genre")).alias("g")).orderBy("g").collect())
+    return [(r["flag_column"], r["g"]["genre"]) for r in rows]
 
 
 def decode_genres(genres: list[tuple[str, str]]) -> F.Column:
@@ -41,7 +40,7 @@ def item_catalog(catalog: DataFrame, genre_names: DataFrame) -> DataFrame:
 
     A narrow projection of the catalogue: no shuffle.
     """
-    genres = decode_genres(genre_order(genre_names))
+    genres = decode_genres(genre_order(genre_names, catalog.columns))
     return (catalog
             .select("movie_id", "title", genres.alias("genres"), release_year(F.col("release_date")).alias("year"))
             .select("movie_id", "title", "genres",

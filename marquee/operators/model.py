@@ -145,6 +145,23 @@ def error_metrics(pred: DataFrame, label: str = "rating", prediction: str = "pre
                       F.when(F.col("var") > 0, 1 - F.col("mse") / F.col("var")).alias("r2"), "rows")
 
 
+def errors_by_group(test: DataFrame, user_factors: DataFrame, movie_factors: DataFrame, mean: DataFrame, group: str) -> DataFrame:
+    """Per value of ``group``: test ratings, those scored and cold, and the errors over the scored ones.
+
+    ``mean`` is a one-row table with the rating that the plain predictor always
+    gives (``mean_rating``). Errors are null where nothing could be scored.
+    """
+    total = test.groupBy(group).agg(F.count(F.lit(1)).alias("ratings"))
+    e = F.col("prediction").cast("double") - F.col("rating")
+    m = F.col("mean_rating") - F.col("rating")
+    errors = (predict(test, user_factors, movie_factors).crossJoin(F.broadcast(mean)).groupBy(group)
+              .agg(F.count(F.lit(1)).alias("scored"), F.sqrt(F.avg(e * e)).alias("rmse"), F.avg(F.abs(e)).alias("mae"),
+                   F.sqrt(F.avg(m * m)).alias("mean_rmse")))
+    scored = F.coalesce("scored", F.lit(0)).cast("long")
+    return total.join(errors, group, "left").select(
+        group, "ratings", scored.alias("scored"), (F.col("ratings") - scored).alias("cold"), "rmse", "mae", "mean_rmse")
+
+
 def baseline_predictions(train: DataFrame, scored: DataFrame, random_seed: int = 7) -> DataFrame:
     """Predictions of the mean baselines and a hashed uniform draw for each scored row.
 

@@ -50,6 +50,28 @@ def recommend_unseen(user_factors: DataFrame, movie_factors: DataFrame, items: D
     return named.select("user_id", "rank", "movie_id", "title", "primary_genre", "predicted_rating")
 
 
+def varied_lists(user_factors: DataFrame, movie_factors: DataFrame, items: DataFrame, rated: DataFrame, n: int = 10,
+                 rank: int = 20, penalty: float = 0.1) -> DataFrame:
+    """Top ``n`` unseen catalogued movies per trained user, where each further movie of a genre has to score higher.
+
+    Filling a list from the top, a movie loses ``penalty`` for every one of its
+    primary genre that is already in. Within a genre the best come first, so the
+    j-th best can only enter after j - 1 others: its value is known beforehand, and
+    the greedy list is the ``n`` highest values. No genre can place more than ``n``.
+    """
+    candidates = movie_factors.join(items.select("movie_id", "primary_genre"), "movie_id")
+    best = blocked_top_k(_as_vectors(user_factors, "user_id"),
+                         candidates.select(F.col("movie_id").alias("id"), "features", "primary_genre"), n, rank=rank,
+                         exclude=rated.select(F.col("user_id").alias("qid"), F.col("movie_id").alias("cid")),
+                         group="primary_genre")
+    valued = best.select("qid", "cid", "score", (F.col("score") - penalty * (F.col("rank") - 1)).alias("value"))
+    lists = top_per_group(valued, ["qid"], [F.desc("value"), F.asc("cid")], n).select(
+        F.col("qid").alias("user_id"), "rank", F.col("cid").alias("movie_id"),
+        F.col("score").cast("float").alias("predicted_rating"))
+    named = lists.join(items.select("movie_id", "title", "primary_genre"), "movie_id")
+    return named.select("user_id", "rank", "movie_id", "title", "primary_genre", "predicted_rating")
+
+
 def recommend_users_per_item(user_factors: DataFrame, movie_factors: DataFrame, catalog: DataFrame, n: int = 10,
                              rank: int = 20) -> DataFrame:
     """Top ``n`` users per catalogued trained movie, with the movie's title."""

@@ -5,18 +5,18 @@ exact top-k; it is done the way MLlib's blocked recommender does it, with a
 few additions the recommendation jobs need:
 
 1. each side is hashed into blocks of bounded size, one row per block;
-2. every query block meets every candidate block (blocks, never single rows),
-   through an equi-join on the candidate block id;
-3. pairs to exclude (for instance movies a user already rated) are grouped
-   by the same (query block, candidate block) key and joined in, so each
-   kernel call sees only its own exclusions;
-4. an Arrow kernel multiplies the two blocks with numpy and keeps, per query
-   row, the k best candidates (ties to the lower candidate id);
-5. the per-block lists are merged with a per-query top-k, whose partial
+2. the blocks form a coarse grid: every cell takes a part of the query blocks and
+   a run of the candidate blocks, so a vector moves once per row or column of
+   cells, not once per pair of blocks;
+3. pairs to exclude (for instance movies a user already rated) go to the one
+   cell that scores them, just ahead of their candidate block;
+4. an Arrow kernel holds the query blocks of its cell, multiplies each candidate
+   block that streams in with numpy and keeps, per query row, the k best
+   candidates (ties to the lower candidate id);
+5. the lists of the cells are merged with a per-query top-k, whose partial
    ``WindowGroupLimit`` runs before the shuffle.
 
-Block counts come from the input sizes, so every block stays bounded however
-large the inputs grow.
+Block and cell sizes are bounded however large the inputs grow.
 """
 
 from __future__ import annotations
@@ -27,9 +27,8 @@ import sys
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from marquee.operators.topk import top_per_group
 
@@ -41,17 +40,19 @@ QUERY_BLOCK_ROWS = 2048
 CANDIDATE_BLOCK_ROWS = 4096
 
 
-# Candidate blocks that one task scores in turn against its query block, keeping only a running top k.
+# Query blocks that one cell of the grid holds at most, and candidate blocks that stream past them.
+QUERY_PART = 64
 CANDIDATE_RUN = 32
 
+CELL_COLUMNS = ("cell", "phase", "blk", "step", "q_blk", "grp", "ids", "vec", "other")
 
-def _blocks(vectors: DataFrame, id_col: str, blocks: int, prefix: str, element: str) -> DataFrame:
-    keyed = vectors.select(F.col(id_col).alias("id"), F.col("features").cast(f"array<{element}>").alias("f"))
-    keyed = keyed.withColumn("blk", F.pmod(F.xxhash64("id"), F.lit(blocks)))
-    grouped = keyed.groupBy("blk").agg(F.collect_list(F.struct("id", "f")).alias("rows"))
-    return grouped.select(F.col("blk").alias(f"{prefix}_blk"),
-                          F.transform("rows", lambda r: r["id"]).alias(f"{prefix}_ids"),
-                          F.flatten(F.transform("rows", lambda r: r["f"])).alias(f"{prefix}_vec"))
+
+def _blocks(vectors: DataFrame, id_col: str, blocks: int, element: str, group: Column) -> DataFrame:
+    keyed = vectors.select(F.col(id_col).alias("id"), F.col("features").cast(f"array<{element}>").alias("f"), group.alias("grp"))
+    grouped = (keyed.groupBy(F.pmod(F.xxhash64("id"), F.lit(blocks)).alias("blk"), "grp")
+               .agg(F.collect_list(F.struct("id", "f")).alias("rows")))
+    return grouped.select("blk", "grp", F.transform("rows", lambda r: r["id"]).alias("ids"),
+                          F.flatten(F.transform("rows", lambda r: r["f"])).alias("vec"))
 
 
 def _normalise(vectors: DataFrame) -> DataFrame:
@@ -95,54 +96,99 @@ def _best(qids: np.ndarray, cids: np.ndarray, scores: np.ndarray, k: int):
     return qids[keep], cids[keep], scores[keep]
 
 
-def _kernel(k: int, rank: int, score_type: str, exclude_self: bool, has_exclusions: bool):
-    out_schema = pa.schema([("qid", pa.int64()), ("cid", pa.int64()), ("score", pa.float64())])
+def _kernel(k: int, rank: int, score_type: str, exclude_self: bool):
+    out_schema = pa.schema([("qid", pa.int64()), ("cid", pa.int64()), ("score", pa.float64()), ("grp", pa.string())])
+
+    def numbers(batch, column, row):
+        return batch.column(column)[row].values.to_numpy(zero_copy_only=False)
+
+    def scores(qids, qv, cids, cv, skipped):
+        s = qv @ cv.T
+        if score_type == "float":
+            # dot products are accumulated in double and ranked as the floats they are returned as
+            s = s.astype(np.float32)
+        else:
+            # parallel vectors differ in the last bits only; they have to tie
+            s = np.clip(np.round(s, 12), -1.0, 1.0)
+        if exclude_self:
+            s[qids[:, None] == cids[None, :]] = -np.inf
+        if skipped is not None:
+            (qi, qhit), (ci, chit) = _positions(qids, skipped[0]), _positions(cids, skipped[1])
+            hit = qhit & chit
+            s[qi[hit], ci[hit]] = -np.inf
+        return s
+
+    def lists(held):
+        for (_, group), found in held.items():
+            yield pa.RecordBatch.from_arrays([*map(pa.array, found), pa.array([group] * len(found[0]), pa.string())],
+                                             schema=out_schema)
 
     def run(batches):
-        group, held = None, None
+        cell, queries, held, skipped, skipped_in = None, {}, {}, {}, None
         for batch in batches:
-            for i in range(batch.num_rows):
-                key = (batch.column("q_blk")[i].as_py(), batch.column("c_run")[i].as_py())
-                if held is not None and key != group:
-                    yield pa.RecordBatch.from_arrays([pa.array(x) for x in held], schema=out_schema)
-                    held = None
-                group = key
-                qids = batch.column("q_ids")[i].values.to_numpy(zero_copy_only=False).astype(np.int64)
-                cids = batch.column("c_ids")[i].values.to_numpy(zero_copy_only=False).astype(np.int64)
-                qv = batch.column("q_vec")[i].values.to_numpy(zero_copy_only=False).reshape(len(qids), rank)
-                cv = batch.column("c_vec")[i].values.to_numpy(zero_copy_only=False).reshape(len(cids), rank)
-                s = qv.astype(np.float64) @ cv.astype(np.float64).T
-                if score_type == "float":
-                    # dot products are accumulated in double and ranked as the floats they are returned as
-                    s = s.astype(np.float32)
-                else:
-                    # parallel vectors differ in the last bits only; they have to tie
-                    s = np.clip(np.round(s, 12), -1.0, 1.0)
-                if exclude_self:
-                    s[qids[:, None] == cids[None, :]] = -np.inf
-                if has_exclusions:
-                    eq = batch.column("x_q")[i]
-                    if eq.is_valid and len(eq) > 0:
-                        xq = eq.values.to_numpy(zero_copy_only=False).astype(np.int64)
-                        xc = batch.column("x_c")[i].values.to_numpy(zero_copy_only=False).astype(np.int64)
-                        qi, qhit = _positions(qids, xq)
-                        ci, chit = _positions(cids, xc)
-                        hit = qhit & chit
-                        s[qi[hit], ci[hit]] = -np.inf
-                rows, cols = _select_top(s, cids, k)
-                sel = s[rows, cols]
-                ok = np.isfinite(sel)
-                found = qids[rows[ok]], cids[cols[ok]], sel[ok].astype(np.float64)
-                held = found if held is None else _best(*map(np.concatenate, zip(held, found)), k)
-        if held is not None:
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in held], schema=out_schema)
+            places = zip(*(batch.column(c).to_pylist() for c in CELL_COLUMNS[:6]))
+            for i, (row_cell, phase, block, step, q_block, group) in enumerate(places):
+                if row_cell != cell:
+                    yield from lists(held)
+                    cell, queries, held, skipped_in = row_cell, {}, {}, None
+                ids = numbers(batch, "ids", i).astype(np.int64)
+                if phase == 0:
+                    queries[q_block] = ids, numbers(batch, "vec", i).astype(np.float64).reshape(len(ids), rank)
+                    continue
+                if block != skipped_in:
+                    skipped, skipped_in = {}, block
+                if step == 0:
+                    skipped[q_block] = ids, numbers(batch, "other", i).astype(np.int64)
+                    continue
+                vectors = numbers(batch, "vec", i).astype(np.float64).reshape(len(ids), rank)
+                for q, (qids, qv) in queries.items():
+                    s = scores(qids, qv, ids, vectors, skipped.get(q))
+                    rows, cols = _select_top(s, ids, k)
+                    best = s[rows, cols]
+                    ok = np.isfinite(best)
+                    found, before = (qids[rows[ok]], ids[cols[ok]], best[ok].astype(np.float64)), held.get((q, group))
+                    held[q, group] = found if before is None else _best(*map(np.concatenate, zip(before, found)), k)
+        yield from lists(held)
 
     return run
 
 
+def grid_cells(queries: DataFrame, candidates: DataFrame, query_blocks: int, cand_blocks: int, element: str,
+               query_id: str, cand_id: str, exclude: DataFrame | None = None, group: str | None = None) -> DataFrame:
+    """The blocks of both sides, and the excluded pairs, sent to the cells that need them."""
+    cores = queries.sparkSession.sparkContext.defaultParallelism
+    runs = math.ceil(cand_blocks / CANDIDATE_RUN)
+    # a list per group and query takes more memory, so cells are smaller then; small inputs still occupy all cores
+    parts = query_blocks if group else math.ceil(query_blocks / QUERY_PART)
+    parts = min(query_blocks, max(parts, math.ceil(2 * cores / runs)))
+
+    def cell(part: Column, run: Column) -> Column:
+        return (part * runs + run).cast("long").alias("cell")
+
+    def everywhere(n: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+
+    numbers, none = "array<long>", F.lit(None)
+    q = _blocks(queries, query_id, query_blocks, element, none.cast("string")).withColumn("run", everywhere(runs)).select(
+        cell(F.col("blk") % parts, F.col("run")), F.lit(0).alias("phase"), F.col("blk"), F.lit(1).alias("step"),
+        F.col("blk").alias("q_blk"), "grp", "ids", "vec", none.cast(numbers).alias("other"))
+    c = _blocks(candidates, cand_id, cand_blocks, element, F.col(group) if group else none.cast("string")).withColumn(
+        "part", everywhere(parts)).select(
+        cell(F.col("part"), F.col("blk") % runs), F.lit(1).alias("phase"), F.col("blk"), F.lit(1).alias("step"),
+        none.cast("long").alias("q_blk"), "grp", "ids", "vec", none.cast(numbers).alias("other"))
+    cells = q.union(c)
+    if exclude is not None:
+        q_blk, c_blk = (F.pmod(F.xxhash64(x), F.lit(n)) for x, n in (("qid", query_blocks), ("cid", cand_blocks)))
+        pairs = exclude.groupBy(q_blk.alias("q_blk"), c_blk.alias("blk")).agg(F.collect_list(F.struct("qid", "cid")).alias("x"))
+        cells = cells.union(pairs.select(
+            cell(F.col("q_blk") % parts, F.col("blk") % runs), F.lit(1), "blk", F.lit(0), "q_blk", none.cast("string"),
+            F.transform("x", lambda p: p["qid"]), none.cast(f"array<{element}>"), F.transform("x", lambda p: p["cid"])))
+    return cells.repartition(parts * runs, "cell").sortWithinPartitions("cell", "phase", "blk", "step")
+
+
 def blocked_top_k(queries: DataFrame, candidates: DataFrame, k: int, *, rank: int,
                   query_id: str = "id", cand_id: str = "id", exclude: DataFrame | None = None,
-                  exclude_self: bool = False, cosine: bool = False,
+                  exclude_self: bool = False, cosine: bool = False, group: str | None = None,
                   query_block_rows: int = QUERY_BLOCK_ROWS, cand_block_rows: int = CANDIDATE_BLOCK_ROWS) -> DataFrame:
     """Top ``k`` candidates per query vector, as (qid, cid, score, rank).
 
@@ -150,36 +196,20 @@ def blocked_top_k(queries: DataFrame, candidates: DataFrame, k: int, *, rank: in
     (array of ``rank`` floats). Scores are dot products rounded to float, or
     cosine similarities in double when ``cosine``. ``exclude`` holds
     (qid, cid) pairs that may not be returned; ``exclude_self`` drops
-    qid == cid. Ties go to the lower candidate id.
+    qid == cid. Ties go to the lower candidate id. With ``group``, a text column
+    of the candidates, there are ``k`` for each of its values, returned as ``grp``.
     """
     if cosine:
         queries, candidates = _normalise(queries), _normalise(candidates)
     nq = queries.count()
     nc = candidates.count()
+    kept = ["qid", "cid", "score", *(["grp"] if group else [])]
     if nq == 0 or nc == 0:
-        schema = "qid long, cid long, score double, rank int"
+        schema = "qid long, cid long, score double, " + ("grp string, " if group else "") + "rank int"
         return queries.sparkSession.createDataFrame([], schema)
     qb = max(1, math.ceil(nq / query_block_rows))
     cb = max(1, math.ceil(nc / cand_block_rows))
-    element = "double" if cosine else "float"
-    qblocks = _blocks(queries, query_id, qb, "q", element)
-    cblocks = _blocks(candidates, cand_id, cb, "c", element)
-    # every query block meets every candidate block once: each query block is
-    # replicated once per candidate block and joined on the candidate block id,
-    # so candidate blocks are shuffled to their consumers instead of broadcast
-    pairs = (qblocks.withColumn("c_blk", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(cb - 1).cast("long"))))
-             .join(cblocks, "c_blk"))
-    if exclude is not None:
-        ex = (exclude.select(F.col("qid"), F.col("cid"))
-              .withColumn("q_blk", F.pmod(F.xxhash64("qid"), F.lit(qb)))
-              .withColumn("c_blk", F.pmod(F.xxhash64("cid"), F.lit(cb)))
-              .groupBy("q_blk", "c_blk").agg(F.collect_list("qid").alias("x_q"), F.collect_list("cid").alias("x_c")))
-        pairs = pairs.join(ex, ["q_blk", "c_blk"], "left")
-    # a task takes one query block and a run of candidate blocks, in turn: its memory stays one
-    # block pair, and it returns k rows per query however many candidates it has seen
-    pairs = pairs.withColumn("c_run", F.floor(F.col("c_blk") / CANDIDATE_RUN))
-    pairs = pairs.repartition(qb * math.ceil(cb / CANDIDATE_RUN), "q_blk", "c_run").sortWithinPartitions("q_blk", "c_run")
-    scored = pairs.mapInArrow(_kernel(k, rank, "double" if cosine else "float", exclude_self, exclude is not None),
-                              T.StructType([T.StructField("qid", T.LongType()), T.StructField("cid", T.LongType()),
-                                            T.StructField("score", T.DoubleType())]))
-    return top_per_group(scored, ["qid"], [F.desc("score"), F.asc("cid")], k)
+    cells = grid_cells(queries, candidates, qb, cb, "double" if cosine else "float", query_id, cand_id, exclude, group)
+    scored = cells.mapInArrow(_kernel(k, rank, "double" if cosine else "float", exclude_self),
+                              "qid long, cid long, score double, grp string").select(kept)
+    return top_per_group(scored, ["qid", "grp"] if group else ["qid"], [F.desc("score"), F.asc("cid")], k)

@@ -75,6 +75,22 @@ def stratified_split(clean: DataFrame, seed: int = SPLIT_SEED, train_percent: in
     return ranked.select("user_id", "movie_id", "rating", ((F.col("_before") + F.col("_r")) <= cut).alias("is_train"))
 
 
+def month_of(ts: F.Column) -> F.Column:
+    """First day of the UTC calendar month, whatever the session's time zone."""
+    return F.trunc(F.to_date(F.to_utc_timestamp(ts, F.current_timezone())), "month")
+
+
+def split_latest_months(clean: DataFrame, months: int = 6) -> DataFrame:
+    """The clean ratings with ``test_month``: the month of those from the latest ``months`` months that occur, else null.
+
+    Rows without ts belong to no month.
+    """
+    dated = clean.withColumn("month", month_of(F.col("ts")))
+    latest = dated.filter("month IS NOT NULL").select(F.col("month").alias("test_month")).distinct().orderBy(
+        F.desc("test_month")).limit(months)
+    return dated.join(F.broadcast(latest), F.col("month") == F.col("test_month"), "left").drop("month")
+
+
 def split_summary(split: DataFrame) -> DataFrame:
     """Rows and percentage of each side; a side with no rows has 0."""
     totals = split.agg(F.count(F.when(F.col("is_train"), 1)).alias("train"),

@@ -81,8 +81,10 @@ def current_viewers(spark: SparkSession, data_dir: str) -> DataFrame:
     store_path = job_folder(spark, "users_table", data_dir)
     # a delivery is one batch, numbered by its content: a re-run replays it, another delivery adds to the table
     delivery = input_fingerprint(spark, table_path(data_dir, "viewers"))
-    store = upsert_profiles(spark, read_table(spark, data_dir, "viewers"), store_path,
-                            batch_id=int(hashlib.sha1(delivery.encode()).hexdigest()[:15], 16))
+    batch_id = int(hashlib.sha1(delivery.encode()).hexdigest()[:15], 16)
+    store = KeyedStore(spark, store_path, VIEWERS, keys=["user_id"], order=["updated_at"])
+    if not store.has_batch(batch_id):
+        upsert_profiles(spark, read_table(spark, data_dir, "viewers"), store_path, batch_id)
     return store.current().select("user_id", "age", "gender", "occupation", "zip", "updated_at")
 
 

@@ -8,6 +8,7 @@ refitting, and serving can load the saved MLlib model.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 
@@ -17,8 +18,11 @@ from pyspark.sql import functions as F
 
 from marquee.functions.columns import pair_hash
 from marquee.operators import model as m
+from marquee.operators import ranking
+from marquee.operators import recommend as rec
 from marquee.operators import split as splits
 from marquee.operators.model import AlsParams
+from marquee.operators.scoring import blocked_top_k
 from marquee.plans import common
 from marquee.plans.common import CLEAN_RATINGS_CTE, HASH_SPLIT_CTE, with_views
 from marquee.sources import registry
@@ -134,11 +138,16 @@ def fixed_train(spark: SparkSession, split: DataFrame) -> DataFrame:
 
 def _model_location(spark: SparkSession, data_dir: str, params: AlsParams) -> str:
     """The folder of the model trained on the hash split's train side, fitted once per input and parameters."""
+    return _stored_fit(spark, data_dir, "als_model", params, lambda: fixed_train(spark, common.hash_split(spark, data_dir)))
+
+
+def _stored_fit(spark: SparkSession, data_dir: str, job: str, params: AlsParams, train: Callable[[], DataFrame]) -> str:
+    """The folder of the model that ``job`` fits on the rows of ``train``, with its ids; fitted unless it is stored."""
     ratings = table_path(data_dir, "movie_ratings")
-    folder = job_folder(spark, "als_model", ratings, input_fingerprint(spark, ratings), params.key())
+    folder = job_folder(spark, job, ratings, input_fingerprint(spark, ratings), params.key())
     location = registry.latest(spark, folder)
     if location is None:
-        prepared = m.prepare_als_input(fixed_train(spark, common.hash_split(spark, data_dir)))
+        prepared = m.prepare_als_input(train())
         model, uf, mf, _ = m.fit_prepared(prepared, params)
         location = registry.new_location(folder)
         model.save(f"{location}/als")
@@ -151,7 +160,10 @@ def _model_location(spark: SparkSession, data_dir: str, params: AlsParams) -> st
 
 def trained_factors(spark: SparkSession, data_dir: str, params: AlsParams = DEFAULT_PARAMS) -> tuple[DataFrame, DataFrame]:
     """(user_factors, movie_factors) of the trained model, keyed by user_id and movie_id."""
-    location = _model_location(spark, data_dir, params)
+    return _stored_factors(spark, _model_location(spark, data_dir, params))
+
+
+def _stored_factors(spark: SparkSession, location: str) -> tuple[DataFrame, DataFrame]:
     return spark.read.parquet(f"{location}/user_factors"), spark.read.parquet(f"{location}/movie_factors")
 
 
@@ -186,6 +198,48 @@ def als_test_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.crossJoin(dropped).select("rmse", "mae", "r2", "rows", "dropped")
 
 
+def backtest_by_month(spark: SparkSession, data_dir: str, months: int = 6, params: AlsParams = DEFAULT_PARAMS) -> DataFrame:
+    """How fast a model in service ages: fit on the past, save the model, measure its error in each later month.
+
+    The latest months with ratings are the test; everything else is the past. Ratings
+    of users or movies that the past doesn't know are counted as cold.
+    """
+    split = materialize(splits.split_latest_months(common.clean_ratings(spark, data_dir), months))
+    past = split.filter("test_month IS NULL").select("user_id", "movie_id", "rating")
+    test = split.filter("test_month IS NOT NULL").select("user_id", "movie_id", "rating", F.col("test_month").alias("month"))
+    if past.isEmpty():
+        uf, mf = (spark.createDataFrame([], f"{key} long, features array<float>") for key in ("user_id", "movie_id"))
+    else:
+        uf, mf = _stored_factors(spark, _stored_fit(spark, data_dir, f"backtest_{months}", params, lambda: past))
+    return m.errors_by_group(test, uf, mf, past.agg(F.avg("rating").alias("mean_rating")), "month")
+
+
+def ranking_metrics(spark: SparkSession, data_dir: str, n: int = 10, liked: float = 4) -> DataFrame:
+    """Precision, recall and NDCG of the model's top-``n`` lists on held-out ratings, beside lists of the most-rated movies.
+
+    Candidates are the trained movies of the catalogue that the user hasn't rated in
+    training; the relevant ones are those rated ``liked`` or better in the test rows.
+    Only users with a relevant movie are scored.
+    """
+    split = common.hash_split(spark, data_dir)
+    train = split.filter("is_train").select("user_id", "movie_id")
+    uf, mf = trained_factors(spark, data_dir)
+    candidates = mf.join(common.items(spark, data_dir).select("movie_id"), "movie_id", "left_semi")
+    relevant = materialize(split.filter(~F.col("is_train") & (F.col("rating") >= liked)).select("user_id", "movie_id")
+                           .join(uf.select("user_id"), "user_id", "left_semi")
+                           .join(candidates.select("movie_id"), "movie_id", "left_semi"))
+    users = relevant.select("user_id").distinct()
+    scored = blocked_top_k(rec.for_users(uf, users).withColumnRenamed("user_id", "id"),
+                           candidates.withColumnRenamed("movie_id", "id"), n, rank=DEFAULT_PARAMS.rank,
+                           exclude=rec.for_users(train, users).toDF("qid", "cid"))
+    counts = train.groupBy("movie_id").agg(F.count(F.lit(1)).alias("num_ratings"))
+    popular = ranking.popular_lists(users, train, counts.join(candidates, "movie_id", "left_semi"), n)
+    by_model = ranking.list_quality(scored.select(F.col("qid").alias("user_id"), "rank", F.col("cid").alias("movie_id")),
+                                    relevant, n)
+    by_count = ranking.list_quality(popular, relevant, n).drop("users")
+    return by_model.crossJoin(by_count.toDF(*(f"popular_{c}" for c in by_count.columns)))
+
+
 # Independent refits submitted to the cluster at the same time.
 PARALLEL_FITS = 4
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marquee.sources.files import file_status
 from marquee.sources.schemas import INPUT_SCHEMAS
 
 #: Files that one micro-batch of a stream takes at most; the others follow in later batches.
@@ -24,17 +25,10 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def _file_status(spark: SparkSession, path: str):
-    """The Hadoop file status of ``path`` on its own or the default file system, or None."""
-    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.getFileStatus(hpath) if fs.exists(hpath) else None
-
-
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read input table ``name`` of ``data_dir`` with its declared schema."""
     path = table_path(data_dir, name)
-    if _file_status(spark, path) is None:
+    if file_status(spark, path) is None:
         raise MissingInputError(f"input table {name!r} not found at {path}")
     return spark.read.schema(INPUT_SCHEMAS[name]).parquet(path)
 
@@ -46,7 +40,7 @@ def stream_path(spark: SparkSession, data_dir: str, name: str) -> str:
     is addressed through a one-character class that matches only its own name.
     """
     path = table_path(data_dir, name)
-    status = _file_status(spark, path)
+    status = file_status(spark, path)
     if status is None:
         raise MissingInputError(f"input table {name!r} not found at {path}")
     if status.isDirectory():

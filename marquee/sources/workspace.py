@@ -11,13 +11,13 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from marquee.sources import registry
+from marquee.sources.files import file_status
 
 
 # Version of the stored-table layout; stores written under another layout are left alone.
-STORAGE_LAYOUT = "layout6"
+STORAGE_LAYOUT = "layout7"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -51,22 +51,24 @@ def input_files(spark: SparkSession, path: str) -> DataFrame:
 
 def input_fingerprint(spark: SparkSession, path: str) -> str:
     """A key for results stored from the files at ``path``; it changes when any of them does."""
-    try:
-        files = input_files(spark, path)
-    except AnalysisException:
+    status = file_status(spark, path)
+    if status is None:
         return "missing"
-    row = files.agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("path", "length", "modificationTime")).alias("h")).first()
+    if status.isFile():
+        return f"{status.getLen()}-{status.getModificationTime()}"
+    row = input_files(spark, path).agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("path", "length", "modificationTime")).alias("h")).first()
     return f"{row.n}-{row.h}"
 
 
-def stream_folder(spark: SparkSession, job: str, path: str) -> str:
-    """The folder for the state of a streaming job over the table at ``path``.
+def stream_folder(spark: SparkSession, job: str, path: str, *lookups: str) -> str:
+    """The folder for the state of a streaming job over the table at ``path``, answered from the tables at ``lookups``.
 
     Files that were added continue the state. If a file behind the state has
     changed or gone, the table was replaced, and the job starts afresh in a new
-    folder.
+    folder. So it does whenever one of the ``lookups`` has changed.
     """
-    base, files = job_folder(spark, job, path), input_files(spark, path)
+    base = job_folder(spark, job, path, *(f"{p} {input_fingerprint(spark, p)}" for p in lookups))
+    files = input_files(spark, path)
     location = registry.latest(spark, base)
     if location is not None:
         known = spark.read.schema(files.schema).parquet(f"{location}/_inputs")

@@ -14,7 +14,6 @@ from marquee.sources.workspace import stream_folder
 
 # A rating arriving more than this long after it was made is late.
 LATE_AFTER = "7 days"
-# Copies of one delivery share its arrival time; state for spotting them is kept this long.
 
 DAY_SCHEMA = T.StructType([T.StructField("day", T.DateType()), T.StructField("n", T.LongType()),
                            T.StructField("s", T.DoubleType()), T.StructField("as_of", T.LongType())])
@@ -139,7 +138,8 @@ def stream_genre_hourly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     from marquee.sources.workspace import materialize
 
     items = materialize(common.items(spark, data_dir))
-    folder = stream_folder(spark, "genre_hourly_counts", table_path(data_dir, "movie_ratings"))
+    folder = stream_folder(spark, "genre_hourly_counts", *(table_path(data_dir, t) for t in (
+        "movie_ratings", "movie_catalog", "genre_names")))
     q = (genre_hourly_counts(read_stream(spark, data_dir, "movie_ratings"), items).writeStream
          .format("parquet").outputMode("append")
          .option("path", f"{folder}/windows").option("checkpointLocation", f"{folder}/_checkpoint")

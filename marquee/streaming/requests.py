@@ -15,7 +15,6 @@ ANSWER_SCHEMA = T.StructType([
     T.StructField("movie_id", T.LongType()), T.StructField("title", T.StringType()),
     T.StructField("primary_genre", T.StringType()), T.StructField("score", T.DoubleType()),
 ])
-# Copies of one request share its request time; state for spotting them is kept this long.
 
 
 class RequestAnswers:
@@ -57,7 +56,8 @@ def stream_serve_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     # the stored lists stay fixed while the stream runs
     lists = materialize(stored_lists(spark, data_dir))
     sink = serve_stream(spark, read_stream(spark, data_dir, "lookups"), lists,
-                        stream_folder(spark, "serve_stream", table_path(data_dir, "lookups")))
+                        stream_folder(spark, "serve_stream", *(table_path(data_dir, t) for t in (
+                            "lookups", "movie_ratings", "movie_catalog", "genre_names"))))
     return sink.result()
 
 

@@ -33,8 +33,14 @@ def test_per_user_top_k_is_cut_before_the_shuffle(spark, data_root):
     assert "WindowGroupLimit" in text and "Partial" in text
 
 
-def test_scoring_pairs_blocks_through_an_equi_join(spark):
-    from marquee.operators.scoring import blocked_top_k
+def test_scoring_moves_blocks_not_block_pairs(spark):
+    from marquee.operators.scoring import blocked_top_k, grid_cells
+
+    many = spark.range(40_000).selectExpr("id", "array(1f, cast(id % 7 AS float)) AS features")
+    cells = grid_cells(many, many, 400, 300, "float", "id", "id")
+    # 10 runs of candidate blocks meet 7 parts of the query blocks, or what occupies all cores
+    parts = max(7, -(-2 * spark.sparkContext.defaultParallelism // 10))
+    assert cells.count() == 400 * 10 + 300 * parts
 
     vecs = spark.createDataFrame([(i, [float(i % 3), 1.0]) for i in range(50)], "id long, features array<float>")
     text = plan(blocked_top_k(vecs, vecs, 3, rank=2, query_block_rows=8, cand_block_rows=16))

@@ -59,6 +59,17 @@ def test_cosine_neighbours_skip_self_and_zero_vectors(spark):
     assert got == want
 
 
+def test_top_k_of_every_group(spark):
+    rng = np.random.default_rng(9)
+    q, c = ({i: rng.normal(size=4).astype(np.float32).astype(float) for i in range(n)} for n in (30, 90))
+    group = {i: ["x", "y", None][i % 3] for i in c}
+    named = spark.createDataFrame([(i, v.tolist(), group[i]) for i, v in c.items()], "id long, features array<float>, kind string")
+    rows = blocked_top_k(as_df(spark, q), named, 4, rank=4, group="kind", query_block_rows=8, cand_block_rows=7).collect()
+    for kind in ("x", "y", None):
+        got = {i: [r.cid for r in sorted(rows, key=lambda r: r["rank"]) if r.qid == i and r.grp == kind] for i in q}
+        assert got == brute(q, {i: v for i, v in c.items() if group[i] == kind}, 4)
+
+
 def test_short_lists_when_few_candidates(spark):
     q = {1: np.ones(3)}
     c = {5: np.ones(3), 6: np.ones(3) * 2}
