@@ -5,9 +5,12 @@ import os
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from marquee.operators import model
 from marquee.plans import ingest
+from marquee.sources.keyed_store import KeyedStore
 from marquee.sources.schemas import VIEWERS
 
 
@@ -22,6 +25,20 @@ def test_an_older_delivery_leaves_newer_profiles_alone(spark, scratch):
     assert deliver((1, 29, 2)) == {1: 30, 2: 40}
 
 
+def test_a_lookup_opens_only_the_buckets_of_its_keys(spark, scratch):
+    store = KeyedStore(spark, f"{scratch}/store", T.StructType.fromDDL("user_id long, movie_id long, at long, rating long"),
+                       ["user_id", "movie_id"], ["at"], buckets=16)
+    for batch in range(4):
+        store.upsert(spark.range(1000).selectExpr("id % 100 AS user_id", "id AS movie_id", f"{batch} AS at", "id % 5 AS rating"), batch)
+        if batch == 2:
+            store.compact(1)
+    one = spark.createDataFrame([(42,)], "user_id long")
+    folders = {r[0].rsplit("/", 1)[0] for r in store.log_for(one).select(F.input_file_name()).distinct().collect()}
+    assert len(folders) == 3 and all(f.endswith(next(iter(folders)).rsplit("/", 1)[1]) for f in folders)
+    assert sorted(map(tuple, store.current_for(one).collect())) == [(42, m, 3, m % 5) for m in range(42, 1000, 100)]
+    assert store.current().count() == 1000 and store.current(below_batch=3).agg(F.max("at")).first()[0] == 2
+
+
 def test_an_unreadable_id_index_stops_the_job(spark, scratch):
     os.makedirs(f"{scratch}/index")
     with open(f"{scratch}/index/part-0.parquet", "w") as file:
