@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Tokens that an attachment takes in the model's context for each unit of its size.
@@ -56,7 +56,7 @@ def format_conversations(messages: DataFrame, learned_role: str = "assistant") -
     placeholder, in order) and attachment_tokens.
 
     Messages go by turn, then role, then content, nulls first; repeated rows
-    stay. Null roles, parts and texts count as empty, and an unknown kind of
+    stay. Messages with a null conv_id are one conversation. Null roles, parts and texts count as empty, and an unknown kind of
     part leaves the placeholder ``<other/>``. Other columns are ignored.
     """
     parts = F.coalesce(F.col("parts"), F.array().cast(f"array<{PART}>"))
@@ -65,24 +65,22 @@ def format_conversations(messages: DataFrame, learned_role: str = "assistant") -
     turns = messages.select(
         "conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"),
         F.array_join(F.transform(parts, _flat), "").alias("content"), attached.alias("attached"))
-    grouped = turns.groupBy("conv_id").agg(
-        F.sort_array(F.collect_list(F.struct("turn", "role", "content", "attached"))).alias("turns"))
-
-    def opened(t: Column) -> Column:
-        return F.concat(F.lit("<turn "), escape(t.role), F.lit(">"))
-
-    lengths = F.transform("turns", lambda t: F.struct(
-        F.length(opened(t)).alias("head"), F.length(t.content).alias("body"), (t.role == learned_role).alias("learned")))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start int, length int>>").alias("spans"))
-    walked = F.aggregate("lengths", start, lambda s, t: F.struct(
-        (s.at + t["head"] + t.body + len("</turn>")).alias("at"),
-        F.when(t.learned, F.concat(s.spans, F.array(F.struct((s.at + t["head"]).alias("start"), t.body.alias("length")))))
-        .otherwise(s.spans).alias("spans")))
-    return (grouped.withColumn("lengths", lengths)
+    def opened(role: Column) -> Column:
+        return F.concat(F.lit("<turn "), escape(role), F.lit(">"))
+
+    # a running sum over the messages tells where each content starts
+    order = ["turn", "role", "content", "attached"]
+    earlier = Window.partitionBy("conv_id").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    opening = F.length(opened(F.col("role")))
+    before = F.coalesce(F.sum(opening + F.length("content") + len("</turn>")).over(earlier), F.lit(0))
+    grouped = turns.withColumn("start", (before + opening).cast("int")).groupBy("conv_id").agg(
+        F.sort_array(F.collect_list(F.struct(*order, "start"))).alias("turns"))
+    return (grouped
             .select("conv_id",
-                    F.array_join(F.transform("turns", lambda t: F.concat(opened(t), t.content, F.lit("</turn>"))), "")
+                    F.array_join(F.transform("turns", lambda t: F.concat(opened(t.role), t.content, F.lit("</turn>"))), "")
                     .alias("formatted"),
-                    walked.spans.alias("loss_spans"),
+                    F.transform(F.filter("turns", lambda t: t.role == learned_role), lambda t: F.struct(
+                        t.start.alias("start"), F.length(t.content).alias("length"))).alias("loss_spans"),
                     F.flatten(F.transform("turns", lambda t: t.attached)).alias("attachments"))
             .withColumn("attachment_tokens", F.aggregate(
                 "attachments", F.lit(0).cast("long"), lambda n, a: n + F.coalesce(a.tokens, F.lit(0)))))

@@ -11,20 +11,23 @@ from pyspark.sql import functions as F
 
 from marquee.llm.words import cut_lineage
 
+#: Links of an id from which it counts as a hub, and hubs that there may be at most.
+HUB_LINKS, MOST_HUBS = 500, 50_000
+
 
 def comparison_units(rows: DataFrame, key: str, weight: str, limit: int) -> DataFrame:
-    """Deal the rows of every group with two or more members to units in which they meet.
+    """Deal the rows of every group to units in which they meet.
 
     A group up to ``limit`` in summed ``weight`` is one unit. A larger one is
     dealt into blocks by row id, and every pair of its blocks is a unit, so any
     two members still meet while no unit outgrows one task. Rows come sorted by
     the added column ``unit``.
     """
-    sizes = (rows.groupBy(key).agg(F.count("*").alias("members"), F.sum(weight).alias("total"))
-             .where("members > 1")
+    # at most one row for every ``limit`` of weight: small enough to broadcast at any scale
+    large = (rows.groupBy(key).agg(F.sum(weight).alias("total")).where(F.col("total") > limit)
              .select(key, F.ceil(F.col("total") / limit).cast("int").alias("blocks")))
     own, other = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"), F.col("other")
-    return (rows.join(sizes, key)
+    return (rows.join(F.broadcast(large), key, "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
             .withColumn("own", own)
             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
             .withColumn("unit", F.xxhash64(key, F.least("own", other), F.greatest("own", other)))
@@ -74,6 +77,18 @@ def _edge_state(edges: DataFrame) -> tuple[int, int]:
     return row.n, row.h
 
 
+def _beside_least(edges: DataFrame, n_edges: int) -> DataFrame:
+    """Every edge (a, b) beside m, the smallest of a and all its neighbours.
+
+    Ids with a large share of the edges, of which there can only be few, are joined
+    by broadcast, so their edges stay spread over all tasks.
+    """
+    least = edges.groupBy("a").agg(F.least("a", F.min("b")).alias("m"), F.count("*").alias("n"))
+    hubs = F.broadcast(least.where(F.col("n") > max(HUB_LINKS, 2 * n_edges // MOST_HUBS)).select("a", "m"))
+    others = edges.join(hubs.select("a"), "a", "left_anti").join(least.select("a", "m"), "a")
+    return edges.join(hubs, "a").union(others)
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """The component of every id that ``links`` (a, b) names: (id, component), the smallest id reachable.
 
@@ -87,8 +102,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     state = _edge_state(edges)
     while state[0]:
         both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
-        large = (both.where("b > a").join(least, "a")
+        large = (_beside_least(both, state[0]).where("b > a")
                  .select(F.col("b").alias("a"), F.col("m").alias("b")).distinct())
         small_least = large.groupBy("a").agg(F.min("b").alias("m"))
         small = (large.join(small_least, "a")

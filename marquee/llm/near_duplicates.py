@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.llm.groups import comparison_units, connected_components, spanning_links, whole_units
-from marquee.llm.words import Words, cut_lineage, mix, read_text_table, text_slices, window_hashes
+from marquee.llm.words import Words, all_columns, cut_lineage, mix, read_text_table, text_slices, window_hashes
 
 SHINGLE_WORDS = 5
 MINIMA, BAND_ROWS, BANDS = 128, 5, 25
@@ -224,7 +224,7 @@ def drop_near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
                            .where("n > 1").select("doc_id").join(dropped, "doc_id", "left_anti"))
     return (docs.join(dropped.union(repeated), "doc_id", "left_anti")
             .union(docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
-            .select(docs.columns))
+            .select(all_columns(docs)))
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:

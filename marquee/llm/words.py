@@ -8,7 +8,8 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marquee.sources.workspace import checkpoint_root
 
@@ -24,6 +25,11 @@ def tokenizer_path(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def all_columns(docs: DataFrame) -> list[Column]:
+    """Every column of ``docs`` in order, also where a name holds a dot."""
+    return [F.col(f"`{name.replace('`', '``')}`") for name in docs.columns]
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """A reliable checkpoint under ``spark.checkpoint.dir``; it outlives any executor."""
     checkpoint_root(df.sparkSession)

@@ -64,6 +64,8 @@ def test_one_row_of_each_group_stays(spark):
     assert left.columns == docs.columns
     assert sorted((r.doc_id or -1, r.source) for r in left.collect()) == [(-1, "d"), (2, "b"), (5, "c"), (6, None)]
     assert near_duplicates.near_duplicates(docs.limit(0)).count() == 0
+    dotted = docs.withColumnRenamed("source", "meta.source")
+    assert near_duplicates.drop_near_duplicates(dotted).columns == dotted.columns
 
 
 def test_training_text_keeps_one_of_two_copies_above_80_percent(spark):
@@ -91,6 +93,13 @@ def test_components_of_chains_and_stars(spark):
     assert connected_components(spark.createDataFrame([], "a long, b long")).count() == 0
 
 
+def test_components_of_a_hub(spark):
+    # more links than an id may have before they are spread over all tasks, some of them leading on
+    links = [(i, 5) for i in range(6, 1500)] + [(i, i + 5000) for i in range(6, 50)] + [(3, 1499), (9000, 9001)]
+    found = dict(connected_components(spark.createDataFrame(links, "a long, b long")).collect())
+    assert found == {i: 3 for i in [3, *range(5, 1500), *range(5006, 5050)]} | {9000: 9000, 9001: 9000}
+
+
 def test_spanning_links_join_what_all_pairs_join():
     at = np.array([0.0, 5.0, 1.0, 2.0, 6.5, 9.9])
     links = list(spanning_links(6, lambda i, others: abs(at[others] - at[i]) <= 1.5))
