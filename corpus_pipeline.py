@@ -9,9 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.llm import byte_pairs, decontamination, language, near_duplicates, secret_scan
-from marquee.llm.words import read_text_table, tokenizer_path
+from marquee.llm.words import all_columns, read_text_table, tokenizer_path
 from marquee.sources.workspace import fresh_folder
 
+#: Characters of the shortest benchmark item that removes documents; shorter ones, like "Yes.", stand in any text.
+SHORTEST_PASSAGE = 20
+
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents in which a language can be recognised, and store that language as ``lang``."""
@@ -24,9 +27,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that contain a passage of the benchmark table."""
-    found = decontamination.contaminated(docs, read_text_table(spark, sf_dir, "benchmark"))
-    return docs.join(found.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """Drop the documents that contain a passage of the benchmark table, if it is long enough to tell."""
+    items = read_text_table(spark, sf_dir, "benchmark").where(F.length("text") >= SHORTEST_PASSAGE)
+    found = decontamination.contaminated(docs, items)
+    return docs.join(found.select("doc_id").distinct(), "doc_id", "left_anti").select(all_columns(docs))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

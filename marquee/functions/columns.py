@@ -30,6 +30,11 @@ def pair_hash(seed: int, left: Column, right: Column) -> Column:
     return F.conv(F.substring(F.md5(text), 1, 8), 16, 10).cast("long")
 
 
+def utc_date(ts: Column) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session's time zone."""
+    return F.to_date(F.to_utc_timestamp(ts, F.current_timezone()))
+
+
 def display_score(score: Column, digits: int = 2, cap: float = 5.0) -> Column:
     """Score rounded half to even at ``digits`` decimals, then capped (no floor)."""
     return F.least(F.lit(float(cap)), F.bround(score.cast("double"), digits))

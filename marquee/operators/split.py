@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
-from marquee.functions.columns import pair_hash
+from marquee.functions.columns import pair_hash, utc_date
 
 SPLIT_SEED = 42
 TRAIN_PERCENT = 80
@@ -77,7 +77,7 @@ def stratified_split(clean: DataFrame, seed: int = SPLIT_SEED, train_percent: in
 
 def month_of(ts: F.Column) -> F.Column:
     """First day of the UTC calendar month, whatever the session's time zone."""
-    return F.trunc(F.to_date(F.to_utc_timestamp(ts, F.current_timezone())), "month")
+    return F.trunc(utc_date(ts), "month")
 
 
 def split_latest_months(clean: DataFrame, months: int = 6) -> DataFrame:

@@ -21,6 +21,7 @@ from marquee.operators import model as m
 from marquee.operators import ranking
 from marquee.operators import recommend as rec
 from marquee.operators import split as splits
+from marquee.operators.intervals import gain_intervals
 from marquee.operators.model import AlsParams
 from marquee.operators.scoring import blocked_top_k
 from marquee.plans import common
@@ -214,6 +215,17 @@ def backtest_by_month(spark: SparkSession, data_dir: str, months: int = 6, param
     return m.errors_by_group(test, uf, mf, past.agg(F.avg("rating").alias("mean_rating")), "month")
 
 
+def model_gain_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """95% ranges of the model's test RMSE and of its gain over each simple predictor, on the same test rows."""
+    split = common.hash_split(spark, data_dir)
+    scored = m.predict(m.baseline_predictions(split.filter("is_train"), splits.scorable_test(split)),
+                       *trained_factors(spark, data_dir))
+    predictors = {"als": "prediction", "global_mean": "p_global", "user_mean": "p_user", "item_mean": "p_item",
+                  "random_uniform": "p_random"}
+    return gain_intervals(scored, "rating", {name: F.col(c).cast("double") for name, c in predictors.items()},
+                          ["user_id", "movie_id"])
+
+
 def ranking_metrics(spark: SparkSession, data_dir: str, n: int = 10, liked: float = 4) -> DataFrame:
     """Precision, recall and NDCG of the model's top-``n`` lists on held-out ratings, beside lists of the most-rated movies.
 
