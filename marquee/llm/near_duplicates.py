@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from marquee.llm.groups import comparison_units, connected_components, spanning_links, whole_units
 from marquee.llm.words import Words, all_columns, cut_lineage, mix, read_text_table, text_slices, window_hashes
+from marquee.sources.workspace import materialize
 
 SHINGLE_WORDS = 5
 MINIMA, BAND_ROWS, BANDS = 128, 5, 25
@@ -219,8 +220,9 @@ def drop_near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
 
     Rows that share a doc_id are one document, so one of them stays. Rows with a null doc_id stay.
     """
-    dropped = cut_lineage(near_duplicates(docs, percent).where("NOT kept").select("doc_id").distinct())
-    repeated = cut_lineage(docs.where("doc_id IS NOT NULL").groupBy("doc_id").agg(F.count("*").alias("n"))
+    # stored as tables, so that Spark knows their sizes and leaves the texts in place while the ids are few
+    dropped = materialize(near_duplicates(docs, percent).where("NOT kept").select("doc_id").distinct())
+    repeated = materialize(docs.where("doc_id IS NOT NULL").groupBy("doc_id").agg(F.count("*").alias("n"))
                            .where("n > 1").select("doc_id").join(dropped, "doc_id", "left_anti"))
     return (docs.join(dropped.union(repeated), "doc_id", "left_anti")
             .union(docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
