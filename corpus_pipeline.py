@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from marquee.llm import byte_pairs, decontamination, language, near_duplicates, secret_scan
 from marquee.llm.words import all_columns, read_text_table, tokenizer_path
-from marquee.sources.workspace import fresh_folder
+from marquee.sources.workspace import fresh_folder, materialize
 
 #: Characters of the shortest benchmark item that removes documents; shorter ones, like "Yes.", stand in any text.
 SHORTEST_PASSAGE = 20
@@ -30,7 +30,9 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     """Drop the documents that contain a passage of the benchmark table, if it is long enough to tell."""
     items = read_text_table(spark, sf_dir, "benchmark").where(F.length("text") >= SHORTEST_PASSAGE)
     found = decontamination.contaminated(docs, items)
-    return docs.join(found.select("doc_id").distinct(), "doc_id", "left_anti").select(all_columns(docs))
+    # as a stored table of known size, so that the texts stay in place while few are to go
+    dropped = materialize(found.select("doc_id").distinct())
+    return docs.join(dropped, "doc_id", "left_anti").select(all_columns(docs))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
