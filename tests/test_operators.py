@@ -261,3 +261,13 @@ def test_lists_and_stats_with_one_dominant_user(spark):
     assert {u: [m for _, m in sorted(v)] for u, v in got.items()} == want
     counts = {r.user_id: r.num_ratings for r in stats.user_stats(clean).collect()}
     assert counts[1] == 3000 and counts[2] == 30
+
+
+def test_any_number_of_genres(spark):
+    # made-up catalogue with a hundred genre flags, and a lookup that repeats one and names one that isn't there
+    names = [(i, f"Genre {i}", f"g{i}") for i in range(100)]
+    lookup = spark.createDataFrame([*names, names[5], (200, "Absent", "absent")], "genre_id int, genre string, flag_column string")
+    catalog = spark.range(1).selectExpr("id AS movie_id", "'t' AS title", "'1999' AS release_date", *(
+        f"{int(i in (5, 90))} AS g{i}" for i in range(100)))
+    row = cat.item_catalog(catalog, lookup).first()
+    assert row.genres == ["Genre 5", "Genre 90"] and row.primary_genre == "Genre 5"

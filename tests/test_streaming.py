@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from compare import spark_rows
 from marquee.operators import cleaning, stats
 from marquee.operators import recommend as rec
+from marquee.plans import serving
 from marquee.sources.schemas import LOOKUPS, MOVIE_RATINGS
 from marquee.sources.tables import read_table
 from marquee.streaming import event_time, rating_feed, requests
@@ -151,3 +152,13 @@ def test_a_replaced_feed_starts_afresh_and_an_added_file_continues(spark, scratc
     assert write("overwrite", (1, 10, 3.0)) == {(1, 10, 3.0)}
     assert write("append", (2, 10, 4.0)) == {(1, 10, 3.0), (2, 10, 4.0)}
     assert write("overwrite", (3, 11, 5.0), (4, 11, 1.0)) == {(3, 11, 5.0), (4, 11, 1.0)}
+
+
+def test_streamed_answers_follow_replaced_ratings(spark, data_root, scratch):
+    for name in ("movie_ratings", "movie_catalog", "genre_names", "lookups"):
+        spark.read.parquet(f"{data_root}/sf0.001/{name}.parquet").coalesce(1).write.parquet(f"{scratch}/{name}.parquet")
+    first = requests.stream_serve_requests(spark, scratch).count()
+    # made-up replacement: every rating turned around
+    turned = read_table(spark, f"{data_root}/sf0.001", "movie_ratings").withColumn("rating", (6 - F.col("rating")).cast("float"))
+    turned.coalesce(1).write.mode("overwrite").parquet(f"{scratch}/movie_ratings.parquet")
+    assert first > 0 and same(requests.stream_serve_requests(spark, scratch), serving.serve_recommendations(spark, scratch))
