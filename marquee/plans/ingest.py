@@ -8,10 +8,11 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.operators import cleaning
+from marquee.operators import cleaning, films
 from marquee.operators.model import dense_index
 from marquee.plans import common
 from marquee.plans.common import CLEAN_RATINGS_CTE, CURRENT_VIEWERS_CTE, ITEM_CATALOG_CTE, with_views
+from marquee.sources import registry
 from marquee.sources.keyed_store import KeyedStore
 from marquee.sources.schemas import VIEWERS
 from marquee.sources.tables import read_table, table_path
@@ -65,6 +66,33 @@ def item_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 ITEM_CATALOG_SQL = with_views(ITEM_CATALOG_CTE) + "SELECT * FROM item_catalog"
 
 
+def film_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The film of every catalogue entry (movie_id, film_id), written as a table once per version of the catalogue."""
+    catalog = table_path(data_dir, "movie_catalog")
+    folder = job_folder(spark, "film_ids", catalog, input_fingerprint(spark, catalog))
+    location = registry.latest(spark, folder)
+    if location is None:
+        location = registry.new_location(folder)
+        films.film_ids(read_table(spark, data_dir, "movie_catalog")).write.parquet(location)
+        registry.register(spark, folder, location)
+    return spark.read.schema("movie_id bigint, film_id bigint").parquet(location)
+
+
+def ratings_by_film(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean ratings with the entries of the same film folded into one, so that a film's ratings aren't split."""
+    return films.ratings_by_film(common.clean_ratings(spark, data_dir), film_ids(spark, data_dir))
+
+
+RATINGS_BY_FILM_SQL = with_views(CLEAN_RATINGS_CTE) + """,
+films AS (
+  SELECT movie_id, CASE WHEN trim(title, ' ') <> '' THEN min(movie_id) OVER (PARTITION BY trim(title, ' ')) ELSE movie_id END AS film_id
+  FROM movie_catalog),
+folded AS (SELECT r.*, coalesce(f.film_id, r.movie_id) AS film_id FROM clean_ratings r LEFT JOIN films f USING (movie_id))
+SELECT user_id, film_id, rating, ts, count(*) OVER (PARTITION BY user_id, film_id) AS merged FROM folded
+QUALIFY row_number() OVER (PARTITION BY user_id, film_id ORDER BY ts DESC NULLS LAST, rating DESC) = 1
+"""
+
+
 def upsert_profiles(spark: SparkSession, versions: DataFrame, store_path: str, batch_id: int) -> KeyedStore:
     """Upsert profile versions into the stored users table at ``store_path``.
 

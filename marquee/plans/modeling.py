@@ -23,10 +23,12 @@ from marquee.operators import recommend as rec
 from marquee.operators import split as splits
 from marquee.operators.intervals import gain_intervals
 from marquee.operators.model import AlsParams
+from marquee.operators.neighbours import neighbour_predictions
 from marquee.operators.scoring import blocked_top_k
 from marquee.plans import common
 from marquee.plans.common import CLEAN_RATINGS_CTE, HASH_SPLIT_CTE, with_views
 from marquee.sources import registry
+from marquee.sources.results import publish, read_results
 from marquee.sources.tables import table_path
 from marquee.sources.workspace import materialize, checkpoint_root, input_fingerprint, job_folder
 
@@ -205,6 +207,13 @@ def backtest_by_month(spark: SparkSession, data_dir: str, months: int = 6, param
     The latest months with ratings are the test; everything else is the past. Ratings
     of users or movies that the past doesn't know are counted as cold.
     """
+    past, test, uf, mf = _fitted_on_past(spark, data_dir, months, params)
+    return m.errors_by_group(test, uf, mf, past.agg(F.avg("rating").alias("mean_rating")), "month")
+
+
+def _fitted_on_past(spark: SparkSession, data_dir: str, months: int, params: AlsParams
+                    ) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+    """The ratings outside the latest ``months`` months, those inside, and the factors of the model saved for the former."""
     split = materialize(splits.split_latest_months(common.clean_ratings(spark, data_dir), months))
     past = split.filter("test_month IS NULL").select("user_id", "movie_id", "rating")
     test = split.filter("test_month IS NOT NULL").select("user_id", "movie_id", "rating", F.col("test_month").alias("month"))
@@ -212,7 +221,74 @@ def backtest_by_month(spark: SparkSession, data_dir: str, months: int = 6, param
         uf, mf = (spark.createDataFrame([], f"{key} long, features array<float>") for key in ("user_id", "movie_id"))
     else:
         uf, mf = _stored_factors(spark, _stored_fit(spark, data_dir, f"backtest_{months}", params, lambda: past))
-    return m.errors_by_group(test, uf, mf, past.agg(F.avg("rating").alias("mean_rating")), "month")
+    return past, test, uf, mf
+
+
+def promote_model(spark: SparkSession, data_dir: str, params: AlsParams = DEFAULT_PARAMS) -> DataFrame:
+    """Monthly retraining: hold a candidate against the model in service, and publish the lists of the better one.
+
+    The model in service knows nothing of the latest six months, the candidate
+    only leaves out the latest one. Both are scored on that month's ratings whose
+    user and movie both models know. Without any, or on a tie, the model in
+    service stays. Its lists, or the candidate's, become the newest
+    ``all_recommendations`` table under the folder ``promoted_lists``.
+    """
+    old_past, _, *old = _fitted_on_past(spark, data_dir, 6, params)
+    new_past, test, *new = _fitted_on_past(spark, data_dir, 1, params)
+    shared = test.select("user_id", "movie_id", "rating")
+    for users, movies in (old, new):
+        shared = shared.join(users, "user_id", "left_semi").join(movies, "movie_id", "left_semi")
+    shared = materialize(shared)
+
+    def errors(name: str, past: DataFrame, factors: list[DataFrame]) -> DataFrame:
+        e = F.col("prediction").cast("double") - F.col("rating")
+        # decimals add up to the same figure in any order, so a second run gives the same rows
+        return (m.predict(shared, *factors)
+                .agg(F.count(F.lit(1)).alias("scored"), F.sqrt(F.avg((e * e).cast("decimal(20,12)")).cast("double")).alias("rmse"),
+                     F.avg(F.abs(e).cast("decimal(20,12)")).cast("double").alias("mae"))
+                .crossJoin(past.agg(F.count(F.lit(1)).alias("train_rows")))
+                .select(F.lit(name).alias("model"), "train_rows", "scored", "rmse", "mae"))
+
+    compared = materialize(errors("in_service", old_past, old).union(errors("candidate", new_past, new)))
+    rmse = {r.model: r.rmse for r in compared.collect()}
+    better = "candidate" if rmse["candidate"] is not None and rmse["candidate"] < rmse["in_service"] else "in_service"
+    lists = rec.recommend_top_n(*(new if better == "candidate" else old), common.items(spark, data_dir), 10, params.rank)
+    publish(spark, job_folder(spark, "promoted_lists", data_dir), {"all_recommendations": lists})
+    return compared.withColumn("published", F.col("model") == better)
+
+
+def item_neighbour_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict the scorable test ratings from the same user's ratings of similar movies.
+
+    The predictions are written together with ``predictor_errors``, which holds
+    their errors beside those of the factor model on the same rows.
+    """
+    split = common.hash_split(spark, data_dir)
+    train = fixed_train(spark, split)
+    found = materialize(neighbour_predictions(train, materialize(splits.scorable_test(split))))
+    by_factors = m.predict(found.drop("prediction"), *trained_factors(spark, data_dir))
+    errors = [m.error_metrics(rows).select(F.lit(name).alias("predictor"), "rmse", "mae", "rows")
+              for name, rows in (("item_neighbours", found), ("factor_model", by_factors))]
+    folder = job_folder(spark, "item_neighbours", data_dir)
+    publish(spark, folder, {"predictions": found, "predictor_errors": _union(errors)})
+    return read_results(spark, folder)["predictions"]
+
+
+ITEM_NEIGHBOUR_PREDICTIONS_SQL = SPLIT_VIEWS + """,
+train AS (SELECT user_id, movie_id, rating - avg(rating) OVER (PARTITION BY movie_id) AS d,
+                 avg(rating) OVER (PARTITION BY movie_id) AS mean FROM hash_split WHERE is_train),
+movies AS (SELECT movie_id, any_value(mean) AS mean, sum(d * d) AS q FROM train GROUP BY movie_id),
+test AS (SELECT user_id, movie_id, rating FROM hash_split
+         WHERE NOT is_train AND user_id IN (SELECT user_id FROM train) AND movie_id IN (SELECT movie_id FROM train)),
+pairs AS (SELECT a.movie_id AS i, b.movie_id AS j, sum(a.d * b.d) AS s FROM train a JOIN train b USING (user_id) GROUP BY 1, 2),
+alike AS (SELECT i, j, CASE WHEN x.q > 0 AND y.q > 0 THEN s / sqrt(x.q * y.q) ELSE 0 END AS sim
+            FROM pairs JOIN movies x ON x.movie_id = i JOIN movies y ON y.movie_id = j),
+sums AS (SELECT t.user_id, t.movie_id, sum(sim * r.d) AS n, sum(abs(sim)) AS d, count(*) AS neighbours
+         FROM test t JOIN train r USING (user_id) JOIN alike ON i = t.movie_id AND j = r.movie_id GROUP BY 1, 2)
+SELECT t.user_id, t.movie_id, t.rating, mean + coalesce(n, 0) / (0.1 + coalesce(d, 0)) AS prediction,
+       coalesce(neighbours, 0) AS neighbours
+FROM test t JOIN movies USING (movie_id) LEFT JOIN sums USING (user_id, movie_id)
+"""
 
 
 def model_gain_intervals(spark: SparkSession, data_dir: str) -> DataFrame:

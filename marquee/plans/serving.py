@@ -14,6 +14,8 @@ from marquee.operators import demographics as demo
 from marquee.operators import recommend as rec
 from marquee.operators import similarity as sim
 from marquee.operators import stats
+from marquee.operators.cleaning import valid_ratings
+from marquee.operators.uptake import rating_events, uptake
 from marquee.plans import common
 from marquee.plans.common import CLEAN_RATINGS_CTE, CURRENT_VIEWERS_CTE, ITEM_CATALOG_CTE, with_views
 from marquee.plans.profiling import GENDER_LABEL_SQL, TITLE_CASE_SQL
@@ -59,6 +61,31 @@ def serve_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 SERVE_RECOMMENDATIONS_SQL = LISTS_VIEWS + ", " + SERVE_CTE + " SELECT * FROM served"
 
+
+def recommendation_uptake(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the lists work: for each movie shown on request, the ratings that the user gave it afterwards."""
+    requests = rec.recommend_requests(read_table(spark, data_dir, "lookups"))
+    served = rec.serve(requests, stored_lists(spark, data_dir))
+    shown = served.join(requests.select("request_id", "user_id", "asked_at"), "request_id")
+    return uptake(shown, rating_events(valid_ratings(read_table(spark, data_dir, "movie_ratings"))))
+
+
+RECOMMENDATION_UPTAKE_SQL = LISTS_VIEWS + ", " + SERVE_CTE + """,
+shown AS (SELECT s.request_id, s.position, s.movie_id, l.user_id, l.asked_at
+          FROM served s JOIN (SELECT DISTINCT request_id, user_id, asked_at FROM lookups) l USING (request_id)),
+events AS (SELECT row_number() OVER () AS event, * FROM (
+  SELECT DISTINCT * FROM movie_ratings WHERE rating IN (1, 2, 3, 4, 5) AND ts IS NOT NULL) t),
+credited AS (
+  SELECT s.request_id, e.movie_id, e.ts, e.rating
+  FROM events e JOIN shown s ON s.user_id = e.user_id AND s.movie_id = e.movie_id AND s.asked_at < e.ts
+  QUALIFY row_number() OVER (PARTITION BY e.event ORDER BY s.asked_at DESC, s.request_id DESC) = 1),
+firsts AS (SELECT *, count(*) OVER (PARTITION BY request_id, movie_id) AS n FROM credited
+           QUALIFY row_number() OVER (PARTITION BY request_id, movie_id ORDER BY ts, rating DESC) = 1)
+SELECT request_id, position, movie_id, asked_at, coalesce(n, 0) AS ratings_after, ts AS first_rated_at,
+       CAST(rating AS DOUBLE) AS first_rating
+FROM shown LEFT JOIN firsts USING (request_id, movie_id)
+"""
+
 CARDS_CTE = """cards AS (
   SELECT user_id, movie_id, least(5.0, round_even(score, 2)) AS display_score,
          repeat('★', CAST(greatest(0, least(5, round_even(least(5.0, round_even(score, 2)), 0))) AS INTEGER))
