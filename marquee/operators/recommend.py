@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from marquee.functions.columns import display_score, short_title, star_count, stars
+from marquee.operators.factor_index import build_index, lists_needed, search
 from marquee.operators.scoring import blocked_top_k
 from marquee.operators.topk import top_n, top_per_group
 
@@ -85,7 +86,21 @@ def recommend_users_per_item(user_factors: DataFrame, movie_factors: DataFrame,
 def similar_by_factors(movie_factors: DataFrame, n: int = 10, rank: int = 20) -> DataFrame:
     """The ``n`` other movies closest by cosine of factor vectors (zero vectors excluded)."""
     v = _as_vectors(movie_factors, "movie_id")
-    top = blocked_top_k(v, v, n, rank=rank, exclude_self=True, cosine=True)
+    return _neighbours(blocked_top_k(v, v, n, rank=rank, exclude_self=True, cosine=True))
+
+
+def similar_by_factor_index(movie_factors: DataFrame, n: int = 10, rank: int = 20, recall: float = 0.97) -> DataFrame:
+    """As :func:`similar_by_factors`, but compared only within the nearest lists of an index.
+
+    For catalogues too large to compare all pairs. So many lists are compared that about
+    a share ``recall`` of the neighbours is found, as measured on a sample of the movies.
+    """
+    v = _as_vectors(movie_factors, "movie_id")
+    index = build_index(v, rank)
+    return _neighbours(search(index, v, n, lists_needed(index, n, recall), exclude_self=True))
+
+
+def _neighbours(top: DataFrame) -> DataFrame:
     return top.select(F.col("qid").alias("movie_id"), "rank", F.col("cid").alias("similar_movie_id"),
                       F.col("score").alias("cosine"))
 

@@ -47,15 +47,17 @@ CANDIDATE_RUN = 32
 CELL_COLUMNS = ("cell", "phase", "blk", "step", "q_blk", "grp", "ids", "vec", "other")
 
 
-def _blocks(vectors: DataFrame, id_col: str, blocks: int, element: str, group: Column) -> DataFrame:
-    keyed = vectors.select(F.col(id_col).alias("id"), F.col("features").cast(f"array<{element}>").alias("f"), group.alias("grp"))
-    grouped = (keyed.groupBy(F.pmod(F.xxhash64("id"), F.lit(blocks)).alias("blk"), "grp")
+def pack_blocks(vectors: DataFrame, id_col: str, blocks: int | Column, element: str, group: Column) -> DataFrame:
+    """The vectors of every group hashed into ``blocks`` blocks, one row each: (blk, grp, ids, vec)."""
+    keyed = vectors.select(F.col(id_col).alias("id"), F.col("features").cast(f"array<{element}>").alias("f"), group.alias("grp"),
+                           F.pmod(F.xxhash64(id_col), F.lit(blocks)).alias("blk"))
+    grouped = (keyed.groupBy("blk", "grp")
                .agg(F.collect_list(F.struct("id", "f")).alias("rows")))
     return grouped.select("blk", "grp", F.transform("rows", lambda r: r["id"]).alias("ids"),
                           F.flatten(F.transform("rows", lambda r: r["f"])).alias("vec"))
 
 
-def _normalise(vectors: DataFrame) -> DataFrame:
+def unit_vectors(vectors: DataFrame) -> DataFrame:
     """Unit-length vectors; all-zero vectors are dropped (they have no direction)."""
     f = F.col("features").cast("array<double>")
     norm = F.sqrt(F.aggregate(f, F.lit(0.0), lambda acc, x: acc + x * x))
@@ -169,10 +171,10 @@ def grid_cells(queries: DataFrame, candidates: DataFrame, query_blocks: int, can
         return F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
 
     numbers, none = "array<long>", F.lit(None)
-    q = _blocks(queries, query_id, query_blocks, element, none.cast("string")).withColumn("run", everywhere(runs)).select(
+    q = pack_blocks(queries, query_id, query_blocks, element, none.cast("string")).withColumn("run", everywhere(runs)).select(
         cell(F.col("blk") % parts, F.col("run")), F.lit(0).alias("phase"), F.col("blk"), F.lit(1).alias("step"),
         F.col("blk").alias("q_blk"), "grp", "ids", "vec", none.cast(numbers).alias("other"))
-    c = _blocks(candidates, cand_id, cand_blocks, element, F.col(group) if group else none.cast("string")).withColumn(
+    c = pack_blocks(candidates, cand_id, cand_blocks, element, F.col(group) if group else none.cast("string")).withColumn(
         "part", everywhere(parts)).select(
         cell(F.col("part"), F.col("blk") % runs), F.lit(1).alias("phase"), F.col("blk"), F.lit(1).alias("step"),
         none.cast("long").alias("q_blk"), "grp", "ids", "vec", none.cast(numbers).alias("other"))
@@ -186,6 +188,12 @@ def grid_cells(queries: DataFrame, candidates: DataFrame, query_blocks: int, can
     return cells.repartition(parts * runs, "cell").sortWithinPartitions("cell", "phase", "blk", "step")
 
 
+def best_in_cells(cells: DataFrame, k: int, rank: int, element: str, exclude_self: bool, groups: list[str] = []) -> DataFrame:
+    """Score the query and candidate blocks that meet in each cell and merge the ``k`` best per query."""
+    scored = cells.mapInArrow(_kernel(k, rank, element, exclude_self), "qid long, cid long, score double, grp string")
+    return top_per_group(scored.select("qid", "cid", "score", *groups), ["qid", *groups], [F.desc("score"), F.asc("cid")], k)
+
+
 def blocked_top_k(queries: DataFrame, candidates: DataFrame, k: int, *, rank: int,
                   query_id: str = "id", cand_id: str = "id", exclude: DataFrame | None = None,
                   exclude_self: bool = False, cosine: bool = False, group: str | None = None,
@@ -200,16 +208,13 @@ def blocked_top_k(queries: DataFrame, candidates: DataFrame, k: int, *, rank: in
     of the candidates, there are ``k`` for each of its values, returned as ``grp``.
     """
     if cosine:
-        queries, candidates = _normalise(queries), _normalise(candidates)
+        queries, candidates = unit_vectors(queries), unit_vectors(candidates)
     nq = queries.count()
     nc = candidates.count()
-    kept = ["qid", "cid", "score", *(["grp"] if group else [])]
     if nq == 0 or nc == 0:
         schema = "qid long, cid long, score double, " + ("grp string, " if group else "") + "rank int"
         return queries.sparkSession.createDataFrame([], schema)
     qb = max(1, math.ceil(nq / query_block_rows))
     cb = max(1, math.ceil(nc / cand_block_rows))
     cells = grid_cells(queries, candidates, qb, cb, "double" if cosine else "float", query_id, cand_id, exclude, group)
-    scored = cells.mapInArrow(_kernel(k, rank, "double" if cosine else "float", exclude_self),
-                              "qid long, cid long, score double, grp string").select(kept)
-    return top_per_group(scored, ["qid", "grp"] if group else ["qid"], [F.desc("score"), F.asc("cid")], k)
+    return best_in_cells(cells, k, rank, "double" if cosine else "float", exclude_self, ["grp"] if group else [])

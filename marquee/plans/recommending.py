@@ -49,6 +49,12 @@ def similar_by_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     return rec.similar_by_factors(mf, 10, DEFAULT_PARAMS.rank)
 
 
+def similar_by_factor_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest trained movies from an inverted-file index, for catalogues too large to compare all pairs."""
+    _, mf = trained_factors(spark, data_dir)
+    return rec.similar_by_factor_index(mf, 10, DEFAULT_PARAMS.rank)
+
+
 def similar_by_factors_for_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answers to the similar-movie requests: the ten catalogued movies closest to the seed by factor vectors."""
     _, mf = trained_factors(spark, data_dir)

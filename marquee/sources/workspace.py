@@ -17,7 +17,7 @@ from marquee.sources.files import file_status
 
 
 # Version of the stored-table layout; stores written under another layout are left alone.
-STORAGE_LAYOUT = "layout7"
+STORAGE_LAYOUT = "layout8"
 
 
 def checkpoint_root(spark: SparkSession) -> str:

@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from marquee.functions.columns import utc_date
 from marquee.operators import cleaning
+from marquee.sources.files import child_names
 from marquee.sources.keyed_store import BATCH_COLUMN, KeyedStore
 from marquee.sources.schemas import MOVIE_RATINGS
 from marquee.sources.tables import read_stream, table_path
@@ -15,18 +20,56 @@ from marquee.sources.workspace import stream_folder
 # A rating arriving more than this long after it was made is late.
 LATE_AFTER = "7 days"
 
+# Events that arrived within one such period share a folder.
+PERIOD_SECONDS = 30 * 24 * 3600
+
 DAY_SCHEMA = T.StructType([T.StructField("day", T.DateType()), T.StructField("n", T.LongType()),
                            T.StructField("s", T.DoubleType()), T.StructField("as_of", T.LongType())])
 
 
-def distinct_valid_events(feed: DataFrame) -> DataFrame:
-    """Valid rating events, each exact re-delivery counted once.
+class SeenEvents:
+    """Every distinct rating event so far, filed by the time of its arrival.
 
-    Re-deliveries are whole-row copies. Every event is remembered, since files
-    may arrive in any order and no valid event may be lost; on long-running
-    feeds keep that state in RocksDB (``spark.sql.streaming.stateStore.providerClass``).
+    A re-delivery copies the whole row, its arrival time included. So a batch is only
+    held against stored events of the same time span, however long the feed has run and
+    in whatever order its files come.
     """
-    return cleaning.valid_ratings(feed).dropDuplicates(["user_id", "movie_id", "rating", "ts", "loaded_at"])
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path
+
+    def _stored(self, first: int, last: int, below_batch: int) -> DataFrame:
+        """Events of earlier batches that arrived between two times, in microseconds."""
+        periods = range(first // 1_000_000 // PERIOD_SECONDS, last // 1_000_000 // PERIOD_SECONDS + 1)
+        folders = [f"{self.path}/{name}" for name in child_names(self.spark, self.path)
+                   if name.startswith("period=") and int(name.split("=")[1]) in periods]
+        schema = T.StructType([*MOVIE_RATINGS.fields, T.StructField("period", T.LongType()),
+                               T.StructField(BATCH_COLUMN, T.LongType())])
+        if not folders:
+            return self.spark.createDataFrame([], schema)
+        # rows are sorted by arrival, so the files skip what lies outside the span
+        return (self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
+                .filter((F.col(BATCH_COLUMN) < below_batch)
+                        & F.col("loaded_at").between(*(F.timestamp_micros(F.lit(t)) for t in (first, last)))))
+
+    def new_in(self, events: DataFrame, batch_id: int) -> DataFrame:
+        """The distinct events that no batch before ``batch_id`` held."""
+        arrived = F.unix_micros("loaded_at")
+        span = events.agg(F.min(arrived).alias("first"), F.max(arrived).alias("last")).first()
+        if span["first"] is None:
+            return events
+        names = MOVIE_RATINGS.fieldNames()
+        seen = self._stored(span["first"], span["last"], batch_id).select([F.col(n).alias(f"seen_{n}") for n in names])
+        same = reduce(and_, [F.col(n).eqNullSafe(F.col(f"seen_{n}")) for n in names])
+        return events.select(names).distinct().join(seen, same, "left_anti")
+
+    def add(self, events: DataFrame, batch_id: int) -> None:
+        """Store the new events of a batch. Storing them again changes nothing, as only their presence counts."""
+        (events.withColumn("period", F.floor(F.unix_seconds("loaded_at") / PERIOD_SECONDS))
+         .withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long")).hint("rebalance", "period")
+         .sortWithinPartitions("period", BATCH_COLUMN, "loaded_at")
+         .write.partitionBy("period", BATCH_COLUMN).mode("append").parquet(self.path))
 
 
 def is_late(loaded_at: F.Column, ts: F.Column) -> F.Column:
@@ -39,15 +82,17 @@ class DailyVolumeSinks:
         self.spark = spark
         self.folder = folder.rstrip("/")
         self.days = KeyedStore(spark, f"{self.folder}/days", DAY_SCHEMA, ["day"], ["as_of"])
+        self.seen = SeenEvents(spark, f"{self.folder}/seen")
         self.side_path = f"{self.folder}/late_or_untimed"
         self.checkpoint = f"{self.folder}/_checkpoint"
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        """Fold one batch of distinct valid events into the per-day totals (idempotent per id)."""
-        batch = batch.persist()
+        """Fold the new valid events of one batch of the feed into the per-day totals (idempotent per id)."""
+        batch = self.seen.new_in(cleaning.valid_ratings(batch).filter("loaded_at IS NOT NULL"), batch_id).persist()
+        self.seen.add(batch, batch_id)
         late = is_late(F.col("loaded_at"), F.col("ts"))
         KeyedStore(self.spark, self.side_path, MOVIE_RATINGS, [], []).write_batch(batch.filter(late), batch_id)
-        counted = batch.filter(~late).groupBy(F.to_date("ts").alias("day")).agg(
+        counted = batch.filter(~late).groupBy(utc_date(F.col("ts")).alias("day")).agg(
             F.count(F.lit(1)).alias("dn"), F.sum(F.col("rating").cast("double")).alias("ds"))
         before = self.days.current_for(counted, below_batch=batch_id)
         merged = counted.join(before, "day", "left").select(
@@ -67,8 +112,7 @@ class DailyVolumeSinks:
 def stream_daily_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily volume and mean by event time, late (over seven days) and untimed rows set aside."""
     sinks = DailyVolumeSinks(spark, stream_folder(spark, "daily_volume", table_path(data_dir, "movie_ratings")))
-    events = distinct_valid_events(read_stream(spark, data_dir, "movie_ratings"))
-    q = (events.writeStream.foreachBatch(sinks.apply).option("checkpointLocation", sinks.checkpoint)
+    q = (read_stream(spark, data_dir, "movie_ratings").writeStream.foreachBatch(sinks.apply).option("checkpointLocation", sinks.checkpoint)
          .trigger(availableNow=True).start())
     q.awaitTermination()
     return sinks.result()

@@ -94,8 +94,7 @@ def test_daily_volume_ignores_late_rows_and_redeliveries(spark, scratch):
     src = f"{scratch}/feed"
     write_parts(spark, feed, src, [T0 + dt.timedelta(days=1), T0 + dt.timedelta(days=4)])
     sinks = event_time.DailyVolumeSinks(spark, f"{scratch}/out")
-    events = event_time.distinct_valid_events(feed_stream(spark, src))
-    q = events.writeStream.foreachBatch(sinks.apply).option("checkpointLocation", sinks.checkpoint).trigger(availableNow=True).start()
+    q = feed_stream(spark, src).writeStream.foreachBatch(sinks.apply).option("checkpointLocation", sinks.checkpoint).trigger(availableNow=True).start()
     q.awaitTermination()
     got = sorted((r.day, r.ratings, r.avg_rating) for r in sinks.result().collect())
     d0, d2 = T0.date(), (T0 + dt.timedelta(days=2)).date()
@@ -103,6 +102,25 @@ def test_daily_volume_ignores_late_rows_and_redeliveries(spark, scratch):
     assert got == [(d0, 2, 4.0), (d2, 1, 4.0)]
     side = sorted((r.user_id, r.movie_id) for r in sinks.side_output().collect())
     assert side == [(1, 11), (2, 10), (2, 10), (3, 12)]
+    # the last batch runs again, and the whole feed is delivered once more
+    sinks.apply(feed.filter(F.col("loaded_at") >= T0 + dt.timedelta(days=4)), 2)
+    sinks.apply(feed, 3)
+    assert sorted((r.day, r.ratings, r.avg_rating) for r in sinks.result().collect()) == got
+    assert sinks.side_output().count() == len(side)
+
+
+def test_a_batch_reads_only_stored_events_of_its_own_time(spark, scratch):
+    # made-up events, a year of them stored before
+    def events(*days):
+        at = [T0 + dt.timedelta(days=d) for d in days]
+        return spark.createDataFrame([(d, 10, 4.0, t, t) for d, t in zip(days, at)], MOVIE_RATINGS)
+
+    seen = event_time.SeenEvents(spark, f"{scratch}/seen")
+    seen.add(seen.new_in(events(*range(365)), 0), 0)
+    new = seen.new_in(events(200, 201, 400), 1)
+    assert [r.user_id for r in new.collect()] == [400]
+    assert len(seen._stored(*[int((T0 + dt.timedelta(days=200)).replace(tzinfo=dt.timezone.utc).timestamp() * 1e6)] * 2, 1)
+               .inputFiles()) == 1
 
 
 def test_request_stream_answers_each_request_once(spark, scratch):
@@ -135,7 +153,7 @@ def test_daily_volume_keeps_events_of_files_that_arrive_out_of_order(spark, scra
         spark.createDataFrame(rows, MOVIE_RATINGS).coalesce(1).write.mode("append").parquet(src)
     stream = spark.readStream.schema(MOVIE_RATINGS).option("maxFilesPerTrigger", 1).parquet(src)
     sinks = event_time.DailyVolumeSinks(spark, f"{scratch}/out")
-    (event_time.distinct_valid_events(stream).writeStream.foreachBatch(sinks.apply)
+    (stream.writeStream.foreachBatch(sinks.apply)
      .option("checkpointLocation", sinks.checkpoint).trigger(availableNow=True).start().awaitTermination())
     assert sorted((r.day - T0.date()).days for r in sinks.result().collect()) == [0, 30, 60]
     assert sinks.side_output().count() == 3
