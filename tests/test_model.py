@@ -79,3 +79,18 @@ def test_scorer_lists_equal_mllib_lists(spark, data_root, fitted):
     theirs = {(r.user_id, r.movie_id): r.predicted_rating for r in rec.mllib_top_n(FITTED_MODEL["als"], prepared, items).collect()}
     assert ours.keys() == theirs.keys()
     assert all(abs(ours[k] - theirs[k]) < 1e-4 for k in ours)
+
+
+def test_implicit_user_vectors_solve_the_weighted_equations(spark):
+    # made-up counts of views: every pair counts as wanted or not, seen pairs with more weight
+    rng = np.random.default_rng(6)
+    views = {(u, i): float(rng.integers(1, 6)) for u in range(30) for i in range(20) if rng.random() < 0.3}
+    ratings = spark.createDataFrame([(u, i, r) for (u, i), r in views.items()], "user_id long, movie_id long, rating double")
+    _, uf, mf, _ = m.fit_prepared(m.prepare_als_input(ratings), m.AlsParams(rank=4, max_iter=5, implicit=True))
+    movies = {r.movie_id: np.array(r.features, np.float64) for r in mf.collect()}
+    every = np.stack(list(movies.values()))
+    for row in uf.collect():
+        seen = [(movies[i], r) for (u, i), r in views.items() if u == row.user_id]
+        left = every.T @ every + sum(r * np.outer(v, v) for v, r in seen) + 0.1 * len(seen) * np.eye(4)
+        want = np.linalg.solve(left, sum((1 + r) * v for v, r in seen))
+        assert np.allclose(row.features, want, atol=1e-3)

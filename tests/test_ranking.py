@@ -1,11 +1,14 @@
 """User vectors, popular lists and list quality against plain numpy and Python."""
 
 import math
+from pathlib import Path
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from marquee.operators import least_squares, ranking
+from marquee.operators.recommend import order_recs
 
 
 def table(spark, rows, schema):
@@ -56,3 +59,13 @@ def test_list_quality_equals_plain_counts(spark):
     none = ranking.list_quality(table(spark, [], "user_id long, rank int, movie_id long"),
                                 table(spark, [], "user_id long, movie_id long")).first()
     assert none.users == 0 and none.precision is None
+
+
+def test_lists_are_written_in_order_of_user_score_and_movie(spark, scratch):
+    # made-up scores with ties
+    rows = [(u, mv, float((u * mv) % 3)) for u in (3, 1, 2) for mv in (7, 5, 9, 4)]
+    lists = spark.createDataFrame(rows, "user_id long, movie_id long, predicted_rating double").repartition(5)
+    order_recs(lists).write.parquet(f"{scratch}/lists")
+    files = sorted(Path(f"{scratch}/lists").glob("part-*"))
+    written = [tuple(r.values()) for f in files for r in pq.read_table(f).to_pylist()]
+    assert written == sorted(rows, key=lambda r: (r[0], -r[2], r[1]))
