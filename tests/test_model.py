@@ -94,3 +94,8 @@ def test_implicit_user_vectors_solve_the_weighted_equations(spark):
         left = every.T @ every + sum(r * np.outer(v, v) for v, r in seen) + 0.1 * len(seen) * np.eye(4)
         want = np.linalg.solve(left, sum((1 + r) * v for v, r in seen))
         assert np.allclose(row.features, want, atol=1e-3)
+
+
+def test_blocks_follow_memory_so_that_shuffles_grow_with_the_input():
+    assert [m.als_blocks(n) for n in (0, 5_000, 250_000, 30_000_000, 200_000_000)] == [1, 1, 5, 6, 6]
+    assert m.als_blocks(10 ** 10) == 250
