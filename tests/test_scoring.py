@@ -94,3 +94,20 @@ def test_many_candidate_blocks_leave_k_rows_per_query(spark):
     want = brute({i: v.astype(np.float32).astype(float) for i, v in q.items()},
                  {i: v.astype(np.float32).astype(float) for i, v in c.items()}, 6)
     assert {i: [r.cid for r in sorted(got, key=lambda r: r["rank"]) if r.qid == i] for i in q} == want
+
+
+def test_only_candidates_of_high_value_are_kept_for_groups_with_a_penalty(spark):
+    rng = np.random.default_rng(4)
+    q, c = ({i: rng.normal(size=4).astype(np.float32).astype(float) for i in range(n)} for n in (20, 600))
+    named = spark.createDataFrame([(i, v.tolist(), f"g{i % 12}") for i, v in c.items()], "id long, features array<float>, kind string")
+
+    def best_values(rows):
+        values = {i: sorted((-(r.score - 0.3 * (r.rank - 1)), r.cid) for r in rows if r.qid == i)[:5] for i in q}
+        return {i: [cid for _, cid in v] for i, v in values.items()}
+
+    def top(**options):
+        return blocked_top_k(as_df(spark, q), named, 5, rank=4, group="kind", query_block_rows=8, cand_block_rows=50, **options)
+
+    every, few = top().collect(), top(penalty=0.3).collect()
+    assert best_values(few) == best_values(every)
+    assert len(every) == 20 * 12 * 5 and len(few) <= 20 * 5 * 2
