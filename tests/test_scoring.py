@@ -2,7 +2,7 @@
 
 import numpy as np
 
-from marquee.operators.scoring import blocked_top_k
+from marquee.operators.scoring import _contenders, _longest_first, blocked_top_k
 
 
 def brute(q, c, k, cosine=False, exclude=(), exclude_self=False):
@@ -111,3 +111,30 @@ def test_only_candidates_of_high_value_are_kept_for_groups_with_a_penalty(spark)
     every, few = top().collect(), top(penalty=0.3).collect()
     assert best_values(few) == best_values(every)
     assert len(every) == 20 * 12 * 5 and len(few) <= 20 * 5 * 2
+
+
+def test_vectors_of_very_different_lengths(spark):
+    rng = np.random.default_rng(8)
+    q, c = ({i: (rng.normal(size=5) * 10.0 ** rng.integers(-3, 3)).astype(np.float32).astype(float) for i in range(n)}
+            for n in (40, 900))
+    q[3], c[5] = np.zeros(5), np.zeros(5)
+    c |= {900 + i: -np.abs(v) for i, v in c.items()}
+    q[4] = np.abs(q[4])  # scores below zero with half of the candidates
+    exclude = {(i, j) for i in q for j in c if (i * j) % 5 == 1}
+    got = collect(blocked_top_k(as_df(spark, q), as_df(spark, c), 7, rank=5, query_block_rows=16, cand_block_rows=100,
+                                exclude=spark.createDataFrame(sorted(exclude), "qid long, cid long")))
+    assert got == brute(q, c, 7, exclude=exclude)
+
+
+def test_only_candidates_long_enough_to_enter_a_list_are_compared():
+    rng = np.random.default_rng(2)
+    q, c = rng.normal(size=(30, 4)), rng.normal(size=(500, 4)) * rng.uniform(0.01, 1, size=(500, 1))
+    ids, vectors = _longest_first(np.arange(500), c)
+    none = np.empty(0, np.int64), np.empty(0, np.int64)
+    scores = q @ vectors.T
+    least = np.sort(scores, axis=1)[:, -3]
+    rows, cols = _contenders(q, vectors, none, least, 3)
+    assert set(zip(*np.nonzero(scores >= least[:, None]))) <= set(zip(rows, cols))
+    assert len(rows) < 30 * 5
+    # no query can reach a score above the product of the lengths
+    assert len(_contenders(q, vectors, none, np.full(30, 100.0), 3)[0]) == 0
