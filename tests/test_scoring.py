@@ -1,8 +1,9 @@
 """The blocked top-k scorer against a brute-force numpy computation."""
 
 import numpy as np
+from pyspark.sql import functions as F
 
-from marquee.operators.scoring import _contenders, _longest_first, blocked_top_k
+from marquee.operators.scoring import _contenders, _longest_first, blocked_top_k, grid_cells
 
 
 def brute(q, c, k, cosine=False, exclude=(), exclude_self=False):
@@ -113,6 +114,13 @@ def test_only_candidates_of_high_value_are_kept_for_groups_with_a_penalty(spark)
     assert len(every) == 20 * 12 * 5 and len(few) <= 20 * 5 * 2
 
 
+def test_every_cell_is_a_task_of_its_own(spark):
+    vecs = spark.range(4_000).selectExpr("id", "array(1f, cast(id % 7 AS float)) AS features")
+    cells = grid_cells(vecs, vecs, 40, 70, "float", "id", "id")
+    placed = cells.groupBy(F.spark_partition_id().alias("task")).agg(F.count_distinct("cell").alias("n")).collect()
+    assert len(placed) == cells.rdd.getNumPartitions() and {r.n for r in placed} == {1}
+
+
 def test_vectors_of_very_different_lengths(spark):
     rng = np.random.default_rng(8)
     q, c = ({i: (rng.normal(size=5) * 10.0 ** rng.integers(-3, 3)).astype(np.float32).astype(float) for i in range(n)}
