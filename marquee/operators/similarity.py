@@ -8,11 +8,17 @@ popular seed from reaching one reducer as raw pairs.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.functions.columns import similarity_pct
 from marquee.operators.topk import top_per_group
+from marquee.sources.workspace import materialize
+
+# Pairs that one task forms and counts, at some 70 bytes of memory each.
+TASK_PAIRS = 2_000_000
 
 
 def item_audience(lists: DataFrame) -> DataFrame:
@@ -30,13 +36,17 @@ def co_recommended(lists: DataFrame, seeds: DataFrame | None = None) -> DataFram
 
     ``seeds`` (movie_id) restricts the seeds before any pair is built.
     """
+    lists = materialize(lists.select("user_id", "movie_id", "score", "title", "primary_genre"))
     seed_rows = lists.select("user_id", F.col("movie_id").alias("seed_movie_id"))
     if seeds is not None:
         seed_rows = seed_rows.join(seeds.select(F.col("movie_id").alias("seed_movie_id")).distinct(),
                                    "seed_movie_id", "left_semi")
     audience = seed_rows.groupBy("seed_movie_id").agg(F.count(F.lit(1)).alias("_n"))
-    others = lists.select("user_id", "movie_id", "score", "title", "primary_genre")
-    pairs = seed_rows.join(others, "user_id").filter(F.col("movie_id") != F.col("seed_movie_id"))
+    # a list forms many more pairs than it has rows, so tasks are sized by the pairs
+    size = F.col("count")
+    formed = lists.groupBy("user_id").count().agg(F.sum(size * (size - 1))).first()[0] or 0
+    tasks = max(lists.sparkSession.sparkContext.defaultParallelism, math.ceil(formed / TASK_PAIRS))
+    pairs = seed_rows.repartition(tasks, "user_id").join(lists.repartition(tasks, "user_id"), "user_id").filter(F.col("movie_id") != F.col("seed_movie_id"))
     co = pairs.groupBy("seed_movie_id", "movie_id").agg(
         F.count(F.lit(1)).alias("co_count"), F.avg("score").alias("avg_score"),
         F.any_value("title").alias("title"), F.any_value("primary_genre").alias("primary_genre"))
