@@ -8,6 +8,7 @@ from operator import and_
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from marquee.functions.columns import utc_date
 from marquee.operators import cleaning
@@ -139,13 +140,26 @@ def hourly_counts(feed: DataFrame, watermark: str = HOURLY_WATERMARK) -> DataFra
                          "movie_id", "ratings")
 
 
+def _start_with_state_on_disk(spark: SparkSession, query: DataStreamWriter) -> StreamingQuery:
+    """Start a stream that keeps its state in RocksDB, so that a long backlog of open windows may outgrow memory."""
+    provider = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(provider)
+    # a stream takes over the settings of its session when it starts
+    spark.conf.set(provider, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        return query.start()
+    finally:
+        spark.conf.set(provider, before)
+
+
 def stream_watermarked_hourly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Closed hourly windows per movie, appended to a Parquet sink and read back."""
     folder = stream_folder(spark, "hourly_counts", table_path(data_dir, "movie_ratings"))
-    q = (hourly_counts(read_stream(spark, data_dir, "movie_ratings")).writeStream
-         .format("parquet").outputMode("append")
-         .option("path", f"{folder}/windows").option("checkpointLocation", f"{folder}/_checkpoint")
-         .trigger(availableNow=True).start())
+    q = _start_with_state_on_disk(
+        spark, hourly_counts(read_stream(spark, data_dir, "movie_ratings")).writeStream
+        .format("parquet").outputMode("append")
+        .option("path", f"{folder}/windows").option("checkpointLocation", f"{folder}/_checkpoint")
+        .trigger(availableNow=True))
     q.awaitTermination()
     return spark.read.parquet(f"{folder}/windows")
 
@@ -184,9 +198,10 @@ def stream_genre_hourly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     items = materialize(common.items(spark, data_dir))
     folder = stream_folder(spark, "genre_hourly_counts", *(table_path(data_dir, t) for t in (
         "movie_ratings", "movie_catalog", "genre_names")))
-    q = (genre_hourly_counts(read_stream(spark, data_dir, "movie_ratings"), items).writeStream
-         .format("parquet").outputMode("append")
-         .option("path", f"{folder}/windows").option("checkpointLocation", f"{folder}/_checkpoint")
-         .trigger(availableNow=True).start())
+    q = _start_with_state_on_disk(
+        spark, genre_hourly_counts(read_stream(spark, data_dir, "movie_ratings"), items).writeStream
+        .format("parquet").outputMode("append")
+        .option("path", f"{folder}/windows").option("checkpointLocation", f"{folder}/_checkpoint")
+        .trigger(availableNow=True))
     q.awaitTermination()
     return spark.read.parquet(f"{folder}/windows")

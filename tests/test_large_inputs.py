@@ -3,6 +3,9 @@
 from pyspark.sql import functions as F
 
 from marquee.operators import similarity
+from marquee.sources.tables import table_path
+from marquee.sources.workspace import stream_folder
+from marquee.streaming.event_time import stream_watermarked_hourly_counts
 
 
 def test_tasks_that_count_pairs_are_sized_by_the_pairs(spark, monkeypatch):
@@ -14,3 +17,13 @@ def test_tasks_that_count_pairs_are_sized_by_the_pairs(spark, monkeypatch):
     tasks = max(45, spark.sparkContext.defaultParallelism)
     assert f", {tasks}), REPARTITION_BY_NUM" in co._jdf.queryExecution().toString()
     assert {(r.co_count, r.similarity_pct) for r in co.collect()} == {(50, 100)} and co.count() == 90
+
+
+def test_open_windows_are_kept_on_disk(spark, data_root):
+    provider = "spark.sql.streaming.stateStore.providerClass"
+    before, data = spark.conf.get(provider), f"{data_root}/sf0.001"
+    assert stream_watermarked_hourly_counts(spark, data).count() > 0
+    folder = stream_folder(spark, "hourly_counts", table_path(data, "movie_ratings"))
+    with open(f"{folder}/_checkpoint/offsets/0") as log:
+        assert "RocksDBStateStoreProvider" in log.read()
+    assert spark.conf.get(provider) == before
