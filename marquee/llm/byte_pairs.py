@@ -20,7 +20,9 @@ WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s
 # Pieces that are one word by that pattern, told without splitting them.
 PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ÿ]+$"
 VOCABULARY = "byte_bpe_50k.json"
-NO_RANK = np.iinfo(np.int64).max
+NO_RANK = np.iinfo(np.int32).max
+# Text encoded at a time: the arrays of its words and tokens take some twenty-five times as much memory.
+ENCODED_BYTES = 4 << 20
 
 
 def byte_characters() -> dict[int, str]:
@@ -37,7 +39,9 @@ def byte_characters() -> dict[int, str]:
 def take_ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The indices of consecutive ranges, one after the other."""
     ends = np.cumsum(lengths)
-    return np.repeat(starts - (ends - lengths), lengths) + np.arange(ends[-1] if len(ends) else 0)
+    places = np.repeat(starts - (ends - lengths), lengths)
+    places += np.arange(len(places))
+    return places
 
 
 def offsets(lengths: np.ndarray) -> np.ndarray:
@@ -98,9 +102,9 @@ class BytePairCoder:
         self.size = max([*vocab.values(), *self.special.values()]) + 1
         keys = np.array([vocab[a] * self.size + vocab[b] for a, b in pairs], np.int64)
         order = np.argsort(keys)
-        self.keys, self.ranks = keys[order], order
-        self.merged = np.array([vocab[a + b] for a, b in pairs], np.int64)
-        self.of_byte = np.array([vocab[c] for _, c in sorted(byte_characters().items())], np.int64)
+        self.keys, self.ranks = keys[order], order.astype(np.int32)
+        self.merged = np.array([vocab[a + b] for a, b in pairs], np.int32)
+        self.of_byte = np.array([vocab[c] for _, c in sorted(byte_characters().items())], np.int32)
         byte_of = {c: b for b, c in byte_characters().items()}
         spelled = [b""] * self.size
         for token, i in vocab.items():
@@ -115,7 +119,7 @@ class BytePairCoder:
 
     def pair_ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Merge rank of each pair by binary search over the sorted pair keys."""
-        pairs = left * self.size + right
+        pairs = left.astype(np.int64) * self.size + right
         place = np.minimum(np.searchsorted(self.keys, pairs), len(self.keys) - 1)
         return np.where(self.keys[place] == pairs, self.ranks[place], NO_RANK)
 
@@ -125,9 +129,9 @@ class BytePairCoder:
         Every round merges all occurrences of the lowest-ranked pair of each
         unfinished word, then looks up the pairs that have changed.
         """
-        symbols, word = self.of_byte[data], np.repeat(np.arange(len(sizes)), sizes)
+        symbols, word = self.of_byte[data], np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
         inner = np.append(word[:-1] == word[1:], False)[:len(word)]
-        rank = np.full(len(symbols), NO_RANK)
+        rank = np.full(len(symbols), NO_RANK, np.int32)
         rank[inner] = self.pair_ranks(symbols[inner], symbols[1:][inner[:-1]])
         done: list[tuple[np.ndarray, np.ndarray]] = [(word[:0], symbols[:0])]
         while len(symbols):
@@ -210,7 +214,7 @@ def encode_texts(docs: DataFrame, tokenizer_file: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         code = coder(definition.value)
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, limit=ENCODED_BYTES):
             ids, bounds = code.encode(pc.fill_null(batch.column("text"), ""))
             tokens = pa.Array.from_buffers(pa.binary(), batch.num_rows, [
                 None, pa.py_buffer((bounds * 4).astype(np.int32)), pa.py_buffer(ids.astype("<u4"))])

@@ -27,6 +27,8 @@ ROUNDS = 12
 ROUNDS_AFTER_DROP = 5
 #: Cost in log-likelihood of one more language, times the logarithm of the number of words.
 PENALTY = 1.5
+#: Text judged at a time: the likelihoods of its words take some forty times as much memory.
+TEXT_SLICE = 4 << 20
 
 
 @functools.cache
@@ -52,7 +54,7 @@ def word_trigrams(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def _count_trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     totals: dict[str, np.ndarray] = {}
-    for batch in text_slices(batches):
+    for batch in text_slices(batches, limit=TEXT_SLICE):
         words = Words(batch.column("text"))
         buckets, owner = word_trigrams(words.distinct)
         langs = batch.column("lang").dictionary_encode()
@@ -138,7 +140,7 @@ def identify_languages(docs: DataFrame, langs: list[str], model: np.ndarray) ->
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names, table = shared.value
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, limit=TEXT_SLICE):
             shares, known = mixtures(Words(batch.column("text")), table)
             known = known & bool(names)
             top = shares.argmax(axis=1) if names else np.zeros(len(known), int)
@@ -166,7 +168,7 @@ def keep_identified(docs: DataFrame, langs: list[str], model: np.ndarray) -> Dat
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names, table = shared.value
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, limit=TEXT_SLICE):
             shares, known = mixtures(Words(batch.column("text")), table)
             if names:
                 old, place = batch.column("lang"), batch.schema.get_field_index("lang")

@@ -5,13 +5,16 @@ import json
 import os
 import re
 import time
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from marquee.llm import byte_pairs, chat_format, language, repetition, secret_scan, token_shards, toxicity, url_filter
+from marquee.llm.words import Words, text_slices
 
 # Made up to try every kind of boundary: special tokens, control characters, several scripts, repeated and empty texts.
 ODD = ["", None, " ", "a  b", "x   <|endoftext|>  y <|endoftext|>", "<|ENDOFTEXT|>", "don't we'll  I'M", "\n\n x\t\ty \x1c z\x85q　 w",
@@ -38,6 +41,21 @@ def test_byte_pairs_equal_the_library_and_decode_to_the_text(docs):
     assert byte_pairs.encode_texts(docs.limit(0), path).count() == 0
 
 
+def test_encoding_and_language_take_little_memory_however_much_text_a_batch_holds():
+    draw = np.random.default_rng(0)
+    words = np.array(["".join(map(chr, draw.integers(97, 123, n))) for n in draw.integers(2, 10, 20_000)])
+    batch = pa.RecordBatch.from_pydict({"text": [" ".join(draw.choice(words, 400)) for _ in range(3500)]})
+    code, model = byte_pairs.coder(open(vocabulary("byte_bpe_50k.json")[0]).read()), np.zeros((5, language.BUCKETS), np.float32)
+    for limit, most, work in ((byte_pairs.ENCODED_BYTES, 75, lambda texts: code.encode(texts)),
+                              (language.TEXT_SLICE, 125, lambda texts: language.mixtures(Words(texts), model))):
+        tracemalloc.start()
+        for part in text_slices([batch], limit=limit):
+            work(part.column("text"))
+        peak = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        assert peak < most << 20
+
+
 def test_token_shards_hold_the_ids_in_order(spark, docs, scratch, monkeypatch):
     path, library = vocabulary("word_bpe_49k.json")
     monkeypatch.setattr(token_shards, "SHARD_TOKENS", 50)
